@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercurio import params
 from mercurio.operators import current_lines
-from mercurio.plans import sales
+from mercurio.plans import periods, sales
 from mercurio.sources import read_table
 
 
@@ -60,3 +60,71 @@ def top_sellers_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_rollup_by_department_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.net_rollup_by_department_city(_lines(spark, data_dir, "sold_at", "department", "city", "net"), params.YEAR)
+
+
+def ytd_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.ytd_by(_lines(spark, data_dir, "sold_at", "seller", "net"), "seller", params.AS_OF)
+
+
+def ytd_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.ytd_by(_lines(spark, data_dir, "sold_at", "city", "net"), "city", params.AS_OF)
+
+
+def ytd_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.ytd_by(_lines(spark, data_dir, "sold_at", "department", "net"), "department",
+                          params.AS_OF)
+
+
+def ytd_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.ytd_by(_lines(spark, data_dir, "sold_at", "product_line", "net"), "product_line",
+                          params.AS_OF)
+
+
+def ytd_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.ytd_by_item(_lines(spark, data_dir, "sold_at", "item", "net"), params.AS_OF)
+
+
+def weekly_sales_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.weekly_sales_matrix(_lines(spark, data_dir, "sold_at", "net"), params.AS_OF.date())
+
+
+def weekly_sales_matrix_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.weekly_sales_matrix_by_seller(_lines(spark, data_dir, "sold_at", "seller", "net"),
+                                                 params.AS_OF.date())
+
+
+def monthly_cumulative_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.monthly_cumulative_net(_lines(spark, data_dir, "sold_at", "net"))
+
+
+def yoy_monthly_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.yoy_monthly_by_city(_lines(spark, data_dir, "sold_at", "city", "net"), params.YEAR)
+
+
+def seller_monthly_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.seller_monthly_net(_lines(spark, data_dir, "sold_at", "seller", "net"))
+
+
+def seller_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.seller_active_months(_lines(spark, data_dir, "sold_at", "seller", "qty", "net"))
+
+
+def margin_by_product_line_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.margin_by_product_line_month(
+        _lines(spark, data_dir, "sold_at", "product_line", "net", "unit_cost", "qty"))
+
+
+def service_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.service_revenue_by_month(_lines(spark, data_dir, "sold_at", "item", "net"))
+
+
+def monthly_units_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.monthly_units_by_item(_lines(spark, data_dir, "sold_at", "item", "qty", "net"))
+
+
+def returns_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.returns_by_item(_lines(spark, data_dir, "item", "qty", "net"))
+
+
+def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.abc_classification(_lines(spark, data_dir, "sold_at", "item", "net"), params.YEAR)
