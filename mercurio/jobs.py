@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercurio import params
 from mercurio.operators import current_lines
-from mercurio.plans import periods, sales
+from mercurio.plans import inventory, periods, pricing, sales
 from mercurio.sources import read_table
 
 
@@ -128,3 +128,82 @@ def returns_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.abc_classification(_lines(spark, data_dir, "sold_at", "item", "net"), params.YEAR)
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def inventory_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.inventory_rotation(_lines(spark, data_dir, "sold_at", "item", "description", "qty"),
+                                        _table(spark, data_dir, "stock_rows"))
+
+
+def unsold_listed_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.unsold_listed_stock(
+        _lines(spark, data_dir, "sold_at", "item", "qty", distinct=False),
+        _table(spark, data_dir, "price_rows"), _table(spark, data_dir, "stock_rows"), params.YEAR)
+
+
+def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_valuation(_table(spark, data_dir, "stock_rows"), _table(spark, data_dir, "price_rows"))
+
+
+def stock_without_recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_without_recent_sales(
+        _lines(spark, data_dir, "sold_at", "item", "qty", distinct=False),
+        _table(spark, data_dir, "stock_rows"), params.AS_OF.date())
+
+
+def stock_cover_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_cover_by_item(_lines(spark, data_dir, "sold_at", "item", "qty"),
+                                         _table(spark, data_dir, "stock_rows"), params.AS_OF.date())
+
+
+def stock_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_code_conflicts(_table(spark, data_dir, "stock_rows"))
+
+
+_SALE_COLUMNS = ("sold_at", "item", "description", "qty", "net")
+
+
+def last_sale_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.last_sale_per_item(_lines(spark, data_dir, *_SALE_COLUMNS, "seller", distinct=False))
+
+
+def unlisted_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.unlisted_sold_items(_lines(spark, data_dir, *_SALE_COLUMNS, distinct=False),
+                                       _table(spark, data_dir, "price_rows"),
+                                       _table(spark, data_dir, "stock_rows"))
+
+
+def unlisted_sold_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.unlisted_sold_items(_lines(spark, data_dir, *_SALE_COLUMNS, distinct=False),
+                                       _table(spark, data_dir, "price_rows"),
+                                       _table(spark, data_dir, "stock_rows"), match_variants=True)
+
+
+def price_vs_list_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_vs_list_deviation(_lines(spark, data_dir, *_SALE_COLUMNS, distinct=False),
+                                           _table(spark, data_dir, "price_rows"))
+
+
+def price_list_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_list_current(_table(spark, data_dir, "price_rows"))
+
+
+def price_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_list_conflicts(_table(spark, data_dir, "price_rows"))
+
+
+def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.key_overlap(_table(spark, data_dir, "price_rows"), _table(spark, data_dir, "invoice_lines"))
+
+
+def item_key_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.item_key_forms(_table(spark, data_dir, "invoice_lines"),
+                                  _table(spark, data_dir, "stock_rows"), _table(spark, data_dir, "price_rows"))
+
+
+def price_text_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_text_parsing(_table(spark, data_dir, "price_rows"))
