@@ -22,8 +22,9 @@ def month_start(ts: Column | str) -> Column:
 
 
 def month_name(ts: Column | str) -> Column:
-    """Spanish name of the month of a timestamp."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_col(ts)))
+    """Spanish name of the month of a timestamp; NULL for a NULL timestamp."""
+    ts = _col(ts)
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(ts)))
 
 
 def week_of_month(ts: Column | str) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercurio import params
 from mercurio.operators import current_lines
-from mercurio.plans import inventory, periods, pricing, sales
+from mercurio.operators.current import LINE_COLUMNS
+from mercurio.plans import approx, inventory, periods, pricing, quality, sales
 from mercurio.sources import read_table
 
 
@@ -207,3 +208,37 @@ def item_key_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_text_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_text_parsing(_table(spark, data_dir, "price_rows"))
+
+
+def invoice_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invoice_current_lines(_table(spark, data_dir, "invoice_lines"))
+
+
+def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.clean_invoice_lines(_lines(spark, data_dir, *LINE_COLUMNS))
+
+
+def invoice_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invoice_quality_audit(
+        _lines(spark, data_dir, "sold_at", "item", "qty", "net", "unit_cost"))
+
+
+def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_line_audit(_table(spark, data_dir, "invoice_lines"))
+
+
+def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unit_price_outliers(_lines(spark, data_dir, "sold_at", "item", "qty", "net"))
+
+
+def approx_distinct_customers_by_seller_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_seller_month(
+        _lines(spark, data_dir, "sold_at", "seller", "customer_tax_id"))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unit_price_quantiles(_lines(spark, data_dir, "item", "qty", "net"))
+
+
+def approx_heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_items(_lines(spark, data_dir, "item"), params.HEAVY_HITTER_SHARE)
