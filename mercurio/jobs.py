@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mercurio import params
 from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
-from mercurio.plans import approx, inventory, periods, pricing, quality, sales
+from mercurio.functions import alnum_key, nonempty
+from mercurio.plans import approx, budget, inventory, periods, pricing, quality, sales
+from mercurio.sources import sheets, workbooks
 from mercurio.sources import read_table
 
 
@@ -242,3 +244,55 @@ def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_hitter_items(_lines(spark, data_dir, "item"), params.HEAVY_HITTER_SHARE)
+
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sheet_cells")
+
+
+def invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.invoice_ingest(_cells(spark, data_dir))
+
+
+def stock_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.stock_sheet_load(_cells(spark, data_dir))
+
+
+def budget_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.budget_sheet(_cells(spark, data_dir))
+
+
+def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budget.budget_vs_actual(_lines(spark, data_dir, "sold_at", "net"), _cells(spark, data_dir),
+                                   params.YEAR)
+
+
+def workbook_sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.workbook_sheet_catalog(_cells(spark, data_dir))
+
+
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.normalize_headers(_cells(spark, data_dir))
+
+
+def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.promote_header(_cells(spark, data_dir))
+
+
+def cell_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.cell_range(_cells(spark, data_dir))
+
+
+def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.map_columns(_cells(spark, data_dir))
+
+
+def sold_alnum_keys(stored: DataFrame) -> DataFrame:
+    """Distinct alphanumeric keys of stored lines that are real sales (any load)."""
+    return (pricing.real_sales(stored).select(nonempty(alnum_key("item")).alias("item"))
+            .where("item IS NOT NULL").distinct())
+
+
+def key_column_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.key_column_by_overlap(_cells(spark, data_dir),
+                                        sold_alnum_keys(_table(spark, data_dir, "invoice_lines")))
