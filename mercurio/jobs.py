@@ -15,7 +15,7 @@ from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.functions import alnum_key, nonempty
 from mercurio.plans import approx, budget, inventory, periods, pricing, quality, sales
-from mercurio.sources import sheets, workbooks
+from mercurio.sources import delimited, pdf_text, sheets, workbooks
 from mercurio.sources import read_table
 
 
@@ -296,3 +296,19 @@ def sold_alnum_keys(stored: DataFrame) -> DataFrame:
 def key_column_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.key_column_by_overlap(_cells(spark, data_dir),
                                         sold_alnum_keys(_table(spark, data_dir, "invoice_lines")))
+
+
+def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delimited.delimited_scan(_table(spark, data_dir, "list_text_lines"))
+
+
+def price_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pdf_text.price_lines_strict(_table(spark, data_dir, "price_pages"))
+
+
+def price_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pdf_text.price_lines_lenient(_table(spark, data_dir, "price_pages"))
+
+
+def first_nonempty_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pdf_text.first_nonempty_source(_table(spark, data_dir, "price_pages"))
