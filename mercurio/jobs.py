@@ -15,7 +15,7 @@ from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.functions import alnum_key, nonempty
 from mercurio.plans import approx, budget, inventory, periods, pricing, quality, sales
-from mercurio.sources import delimited, pdf_text, sheets, workbooks
+from mercurio.sources import delimited, pdf_text, price_lists, sheets, workbooks
 from mercurio.sources import read_table
 
 
@@ -312,3 +312,8 @@ def price_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_nonempty_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdf_text.first_nonempty_source(_table(spark, data_dir, "price_pages"))
+
+
+def price_list_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_lists.price_list_standardize(_table(spark, data_dir, "list_text_lines"),
+                                              _cells(spark, data_dir), _table(spark, data_dir, "price_pages"))
