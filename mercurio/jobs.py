@@ -14,7 +14,7 @@ from mercurio import params
 from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.functions import alnum_key, nonempty
-from mercurio.plans import approx, budget, inventory, periods, pricing, quality, sales
+from mercurio.plans import approx, budget, families, inventory, periods, pricing, quality, sales
 from mercurio.sources import delimited, pdf_text, price_lists, sheets, workbooks
 from mercurio.sources import read_table
 
@@ -317,3 +317,9 @@ def first_nonempty_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_list_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_lists.price_list_standardize(_table(spark, data_dir, "list_text_lines"),
                                               _cells(spark, data_dir), _table(spark, data_dir, "price_pages"))
+
+
+def code_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    return families.code_variant_families(_table(spark, data_dir, "invoice_lines"),
+                                          _table(spark, data_dir, "stock_rows"),
+                                          _table(spark, data_dir, "price_rows"))
