@@ -14,7 +14,8 @@ from mercurio import params
 from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.functions import alnum_key, nonempty
-from mercurio.plans import approx, budget, families, inventory, periods, pricing, quality, sales
+from mercurio.plans import (approx, budget, families, inventory, learning, periods, pricing, quality,
+                            sales)
 from mercurio.sources import delimited, pdf_text, price_lists, sheets, workbooks
 from mercurio.sources import read_table
 
@@ -323,3 +324,14 @@ def code_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.code_variant_families(_table(spark, data_dir, "invoice_lines"),
                                           _table(spark, data_dir, "stock_rows"),
                                           _table(spark, data_dir, "price_rows"))
+
+
+def product_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.product_line_classifier(
+        _lines(spark, data_dir, "sold_at", "item", "description", "product_line"), params.CLASSIFIER_CUTOFF)
+
+
+def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.monthly_demand_forecast(_lines(spark, data_dir, "sold_at", "item", "qty"),
+                                            _table(spark, data_dir, "stock_rows"), params.AS_OF.date(),
+                                            params.FORECAST_MONTHS)
