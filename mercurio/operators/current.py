@@ -58,7 +58,7 @@ def current_lines(lines: DataFrame, columns: Sequence[str] | None = None,
     (maxima, minima, distinct counts, semi and anti joins).
     """
     newest = bounded_broadcast(latest_loads(lines), broadcast_max_rows)
-    current = lines.join(newest, on=["source_file", "loaded_at"], how="left_semi")
+    current = lines.join(newest, on=["source_file", "loaded_at"], how="left_semi").select(*lines.columns)
     if columns is not None:
         keep = ["source_file", "row_no"] + [c for c in columns if c not in ("source_file", "row_no")]
         current = current.select(*keep)
