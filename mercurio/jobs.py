@@ -8,14 +8,17 @@ DataFrames, so they can equally run on a curated table such as the enriched line
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercurio import params
 from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.functions import alnum_key, nonempty
-from mercurio.plans import (approx, budget, families, inventory, learning, periods, pricing, quality,
-                            sales)
+from mercurio.plans import (approx, batch, budget, families, inventory, learning, periods, pricing,
+                            quality, sales)
+from mercurio.session import checkpoint_root
 from mercurio.sources import delimited, pdf_text, price_lists, sheets, workbooks
 from mercurio.sources import read_table
 
@@ -335,3 +338,21 @@ def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.monthly_demand_forecast(_lines(spark, data_dir, "sold_at", "item", "qty"),
                                             _table(spark, data_dir, "stock_rows"), params.AS_OF.date(),
                                             params.FORECAST_MONTHS)
+
+
+REPORTS_DIR_SETTING = "spark.mercurio.reports.dir"
+
+
+def report_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report catalogue for the default as-of date.
+
+    Results go to the folder named by the session setting ``spark.mercurio.reports.dir``,
+    or else to a new folder under the cluster's checkpoint folder.
+    """
+    out = spark.conf.get(REPORTS_DIR_SETTING, None)
+    if not out:
+        root = checkpoint_root(spark)
+        if not root:
+            raise ValueError(f"set {REPORTS_DIR_SETTING} or spark.checkpoint.dir")
+        out = f"{root.rstrip('/')}/reports-{uuid.uuid4().hex}"
+    return batch.run_report_catalogue(spark, data_dir, out, params.AS_OF)
