@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 # and every space, line and paragraph separator (category Z, which holds U+00A0).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x85\p{Z}]"
 OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters listed one by one, for trimming without a regular expression:
+# tab to carriage return, space, next-line, no-break space, ogham space mark, en quad to
+# hair space, line separator, paragraph separator, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # Variant suffixes that mark a colour or finish of a base product code.
 VARIANT_SUFFIXES = ("-C", "-N", "-D", "-LD", "-LN", "-SP")
@@ -30,7 +36,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs and non-breaking spaces too)."""
-    return F.regexp_replace(_col(c), OUTER_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def nonempty(c: Column | str) -> Column:

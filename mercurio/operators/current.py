@@ -29,14 +29,29 @@ LINE_COLUMNS = ("source_file", "row_no", "loaded_at", "invoice_no", "customer_ta
                 "product_line", "qty", "net", "unit_cost")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder, when one is set.
+
+    Used for small intermediate results that are read more than once (a size check and
+    a join, several joins): later reads come from the checkpoint instead of re-running
+    the aggregate over the large input. Without a checkpoint folder ``df`` is returned
+    as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int | None) -> DataFrame:
     """Mark ``small`` for broadcast only after counting that it holds at most ``max_rows``.
 
-    Beyond the bound the frame is returned unmarked and the join shuffles on its keys,
-    with adaptive execution splitting skewed partitions.
+    The frame is materialised first, so counting it does not cost a second pass over the
+    data it came from. Beyond the bound it is returned unmarked and the join shuffles on
+    its keys, with adaptive execution splitting skewed partitions.
     """
     if max_rows is None:
         return small
+    small = materialize(small)
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercurio.operators.current import bounded_broadcast
+from mercurio.operators.current import bounded_broadcast, materialize
 
 DEFAULT_ACCURACY = 10_000
 
@@ -38,15 +38,16 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, fraction: float
         F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_b"))
     stats = stats.select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
                          F.greatest(F.ceil(F.col("n") * F.lit(fraction)), F.lit(1)).cast("long").alias("_r"))
-    joined = values.join(bounded_broadcast(stats, broadcast_max_rows), keys)
+    stats = bounded_broadcast(materialize(stats), broadcast_max_rows)
+    joined = values.join(stats, keys)
     banded = joined.where(F.col("_v") <= F.col("_hi")).select(
         *keys, "n", "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"))
     hist = banded.groupBy(*keys, "n", "_r", "_bv").agg(F.count(F.lit(1)).alias("_c"))
     w = (Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_bv"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = hist.withColumn("_cum", F.sum("_c").over(w))
-    found = (cum.where(F.col("_bv").isNotNull() & (F.col("_cum") >= F.col("_r")))
-             .groupBy(*keys, "n").agg(F.min("_bv").alias("kth")))
+    found = materialize(cum.where(F.col("_bv").isNotNull() & (F.col("_cum") >= F.col("_r")))
+                        .groupBy(*keys, "n").agg(F.min("_bv").alias("kth")))
     # Keys whose bracket does not contain the target rank fall back to an exact window.
     missed = stats.join(found.select(*keys), keys, "left_anti").select(*keys, "n", "_r")
     ranked = values.join(missed, keys).withColumn(

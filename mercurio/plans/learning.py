@@ -30,14 +30,24 @@ def _features(lines: DataFrame) -> DataFrame:
         nonempty(F.upper(F.split(strip_ws("description"), r"[\t\n\x0B\f\r\x85\p{Z}]+").getItem(0))).alias("f_word"))
 
 
-def _majority(train: DataFrame, feature: str) -> DataFrame:
-    """Per value of ``feature``: the most frequent label, ties going to the smallest label."""
-    counts = (train.where(F.col(feature).isNotNull())
-              .groupBy(feature, "product_line").agg(F.count(F.lit(1)).alias("n")))
-    # One row per (value, label): the window per value holds at most one row per label.
+FEATURES = ("f_item", "f_prefix", "f_word")
+
+
+def fit_votes(train: DataFrame) -> DataFrame:
+    """``(feature, value, label)``: the most frequent label per value of every feature.
+
+    The three features are stacked into one column so a single aggregate counts them
+    all; ties go to the smallest label.
+    """
+    stacked = train.select("product_line", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])).alias("fv"))
+    counts = (stacked.where(F.col("fv.value").isNotNull())
+              .groupBy(F.col("fv.feature").alias("feature"), F.col("fv.value").alias("value"), "product_line")
+              .agg(F.count(F.lit(1)).alias("n")))
+    # One row per (feature, value, label): each window holds at most one row per label.
     ranked = counts.withColumn("_r", F.row_number().over(
-        Window.partitionBy(feature).orderBy(F.desc("n"), F.asc("product_line"))))
-    return ranked.where(F.col("_r") == 1).select(feature, F.col("product_line").alias(f"by_{feature}"))
+        Window.partitionBy("feature", "value").orderBy(F.desc("n"), F.asc("product_line"))))
+    return ranked.where(F.col("_r") == 1).select("feature", "value", F.col("product_line").alias("label"))
 
 
 def product_line_classifier(lines: DataFrame, cutoff: dt.date = params.CLASSIFIER_CUTOFF) -> DataFrame:
@@ -50,13 +60,13 @@ def product_line_classifier(lines: DataFrame, cutoff: dt.date = params.CLASSIFIE
     """
     feats = _features(lines)
     train = feats.where(F.col("product_line").isNotNull() & (F.col("sold_at") < ts_lit(cutoff)))
-    models = {f: bounded_broadcast(_majority(train, f), MODEL_BROADCAST_MAX_ROWS)
-              for f in ("f_item", "f_prefix", "f_word")}
+    votes = bounded_broadcast(fit_votes(train), MODEL_BROADCAST_MAX_ROWS)
     overall = train.groupBy("product_line").agg(F.count(F.lit(1)).alias("n"))
     top = overall.orderBy(F.desc("n"), "product_line").limit(1).select(F.col("product_line").alias("by_all"))
     holdout = F.col("product_line").isNotNull() & (F.col("sold_at") >= ts_lit(cutoff))
     targets = feats.where(F.col("product_line").isNull() | holdout).withColumn("labeled", holdout)
-    for f, model in models.items():
+    for f in FEATURES:
+        model = votes.where(F.col("feature") == f).select(F.col("value").alias(f), F.col("label").alias(f"by_{f}"))
         targets = targets.join(model, f, "left")
     # ``top`` is a single row, so broadcasting it is always safe.
     targets = targets.crossJoin(F.broadcast(top))
