@@ -15,6 +15,7 @@ map-side, a row stored millions of times never lands whole in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,16 +31,19 @@ LINE_COLUMNS = ("source_file", "row_no", "loaded_at", "invoice_no", "customer_ta
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder, when one is set.
+    """Compute ``df`` once into a Parquet table in the session's checkpoint folder.
 
-    Used for small intermediate results that are read more than once (a size check and
-    a join, several joins): later reads come from the checkpoint instead of re-running
-    the aggregate over the large input. Without a checkpoint folder ``df`` is returned
-    as it is.
+    Used for intermediate results read more than once (a size check and a join, several
+    passes): later reads scan the written table instead of re-running the plan over the
+    large input, and the lineage is cut, so a lost executor never forces a recompute
+    from the start. Without a checkpoint folder ``df`` is returned as it is.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    root = df.sparkSession.sparkContext.getCheckpointDir()
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/mercurio-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int | None) -> DataFrame:

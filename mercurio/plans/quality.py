@@ -9,7 +9,7 @@ from mercurio.functions import (alnum_key, is_service, line_cost, margin_pct, mo
                                 month_start, nonempty, strip_ws, trimmed_key, unit_price,
                                 week_of_month)
 from mercurio.operators import bounded_broadcast, current_lines
-from mercurio.operators.current import LINE_COLUMNS
+from mercurio.operators.current import LINE_COLUMNS, materialize
 from mercurio.operators.order_stats import kth_smallest
 from mercurio.plans import sql
 from mercurio.plans.inventory import keyed
@@ -80,6 +80,11 @@ def invoice_quality_audit(lines: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).alias("late"))
 
 
+def write_quarantine(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the lines set aside by :func:`quarantine_lines`, partitioned by workbook."""
+    quarantine_lines(lines).write.mode(mode).partitionBy("source_file").parquet(path)
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines no report can use (no sale time, item, quantity or net), with the reasons."""
     reasons = F.concat_ws(",",
@@ -115,7 +120,9 @@ def unit_price_outliers(lines: DataFrame, min_lines: int = 5, factor: float = 3.
     the item's median unit price (the ceil(n/2)-th smallest), for items with at least
     ``min_lines`` lines and a positive median.
     """
-    priced = keyed(real_sales(lines)).withColumn("unit_price", unit_price())
+    # The narrow priced lines are read three times (bracket, counts, outliers): compute once.
+    priced = materialize(keyed(real_sales(lines)).select(
+        "source_file", "row_no", "item", "sold_at", unit_price().alias("unit_price")))
     medians = kth_smallest(priced, ["item"], "unit_price", 0.5)
     medians = medians.where((F.col("n") >= min_lines) & (F.col("kth") > 0)).select(
         "item", F.col("kth").alias("median_price"))
