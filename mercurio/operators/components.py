@@ -3,8 +3,8 @@
 Every node starts with its own label; each round, every node takes the smallest label
 among itself and its neighbours. Rounds are joins and grouped minima, so a node with
 millions of neighbours is reduced map-side like any other aggregate. The label table is
-checkpointed every round to the session's checkpoint folder, which cuts the lineage and
-lets a lost executor resume from the last round.
+written every round to a table in the session's checkpoint folder, which cuts the
+lineage and lets a lost executor resume from the last round.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercurio.operators.current import materialize
+
 DEFAULT_MAX_ROUNDS = 50
 
 
@@ -25,14 +27,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame,
     own label. Raises if the labels have not settled after ``max_rounds`` rounds.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
     start = nodes if "label" in nodes.columns else nodes.withColumn("label", F.col("node"))
-    labels = start.select("node", "label").distinct().checkpoint(eager=True)
+    labels = materialize(start.select("node", "label").distinct())
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
-        updated = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-                   .checkpoint(eager=True))
+        updated = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
             ~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()
         labels = updated

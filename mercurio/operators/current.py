@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,26 +37,37 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for intermediate results read more than once (a size check and a join, several
     passes): later reads scan the written table instead of re-running the plan over the
     large input, and the lineage is cut, so a lost executor never forces a recompute
-    from the start. Without a checkpoint folder ``df`` is returned as it is.
+    from the start. Without a checkpoint folder the frame is persisted and computed once
+    instead (see :func:`keep`).
     """
     root = df.sparkSession.sparkContext.getCheckpointDir()
     if not root:
+        df = keep(df)
+        df.count()
         return df
     path = f"{root.rstrip('/')}/mercurio-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a small intermediate result (memory, spilling to disk) for repeated reads.
+
+    Unlike :func:`materialize` the lineage is kept: a lost executor recomputes its part.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int | None) -> DataFrame:
     """Mark ``small`` for broadcast only after counting that it holds at most ``max_rows``.
 
-    The frame is materialised first, so counting it does not cost a second pass over the
-    data it came from. Beyond the bound it is returned unmarked and the join shuffles on
-    its keys, with adaptive execution splitting skewed partitions.
+    The frame is persisted first, so the count and the join share one computation of
+    it. Beyond the bound it is returned unmarked and the join shuffles on its keys,
+    with adaptive execution splitting skewed partitions.
     """
     if max_rows is None:
         return small
-    small = materialize(small)
+    small = keep(small)
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

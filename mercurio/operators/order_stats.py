@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercurio.operators.current import bounded_broadcast, materialize
+from mercurio.operators.current import bounded_broadcast, keep, materialize
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_BAND_LIMIT = 200_000
@@ -59,12 +59,12 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, fraction: float
     lo_p, hi_p = max(0.0, fraction - margin), min(1.0, fraction + margin)
     sketch = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_b"))
-    state = materialize(sketch.select(
+    state = keep(sketch.select(
         *keys, "n", F.greatest(F.ceil(F.col("n") * F.lit(fraction)), F.lit(1)).cast("long").alias("_r"),
         F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")))
-    state = materialize(state.join(_band_counts(values, state, keys), keys))
+    state = keep(state.join(_band_counts(values, state, keys), keys))
     # A bracket that misses the target rank is widened to all of the key's values.
-    state = materialize(state.select(
+    state = keep(state.select(
         *keys, "n", "_r",
         *[F.when((F.col("_below") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_band_n")), F.col(c))
            .alias(c) for c in ("_lo", "_hi")],
@@ -84,7 +84,7 @@ def _narrow(values: DataFrame, state: DataFrame, wide: DataFrame, keys: list[str
     """One exact refinement round for keys whose bracket is still wide."""
     bounds = values.join(bounded_broadcast(wide.select(*keys, "_lo", "_hi"), KEYS_BROADCAST_MAX_ROWS), keys) \
         .where(_in_band()).groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    ranges = materialize(wide.join(bounds, keys))
+    ranges = keep(wide.join(bounds, keys))
     joined = values.join(bounded_broadcast(ranges, KEYS_BROADCAST_MAX_ROWS), keys).where(_in_band())
     width = (F.col("_max") - F.col("_min")) / F.lit(buckets)
     bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_min")) / width), F.lit(buckets - 1))) \

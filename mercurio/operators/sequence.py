@@ -3,7 +3,7 @@
 A window without PARTITION BY moves every row to a single task. Instead the rows are
 range-partitioned on the ordering, each partition numbers and sums its own rows, and a
 tiny table of per-partition counts and totals (one row per partition) gives every
-partition its offset. The range-partitioned frame is checkpointed first, so both uses
+partition its offset. The range-partitioned frame is written once first, so both uses
 read the same partition assignment even if a task is retried.
 """
 
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercurio.operators.current import materialize
+
 
 def ranked_running_sum(df: DataFrame, order: Sequence[Column], measure: str,
                        rank_col: str = "rank", running_col: str = "running",
@@ -26,7 +28,7 @@ def ranked_running_sum(df: DataFrame, order: Sequence[Column], measure: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id()))
-    parted = parted.checkpoint(eager=True)
+    parted = materialize(parted)
     local_w = Window.partitionBy("_part").orderBy(*order)
     local = (parted
              .withColumn("_local_rank", F.row_number().over(local_w))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercurio.functions import alnum_key, base_code, nonempty, trimmed_key
 from mercurio.operators.components import connected_components
+from mercurio.operators.current import materialize
 
 # Prefix of the hub node standing for one alphanumeric key; hubs carry no label of
 # their own, so a family is always named by a real code.
@@ -30,7 +31,7 @@ def code_nodes(*tables: DataFrame) -> DataFrame:
 
 def code_variant_families(*tables: DataFrame) -> DataFrame:
     """One row per code: its family (smallest code linked to it) and the family's size."""
-    nodes = code_nodes(*tables).checkpoint(eager=True)
+    nodes = materialize(code_nodes(*tables))
     hubs = nodes.select("node", F.concat(F.lit(_HUB), alnum_key("node")).alias("hub"))
     hub_nodes = hubs.select(F.col("hub").alias("node"), F.lit(None).cast("string").alias("label")).distinct()
     hub_edges = hubs.select(F.col("node").alias("src"), F.col("hub").alias("dst"))

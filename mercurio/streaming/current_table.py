@@ -8,9 +8,9 @@ current-lines table:
 * each batch touches only the partitions of the workbooks it carries: their stored rows
   are unioned with the batch, the newest load per workbook is kept (an older load never
   replaces a newer one) and repeated rows collapse;
-* the merged rows are checkpointed (reliable storage) before the touched partitions are
-  replaced with dynamic partition overwrite, so the write never reads the files it is
-  replacing.
+* the merged rows are first written to a table in the checkpoint folder, then the
+  touched partitions are replaced from it with dynamic partition overwrite, so the write
+  never reads the files it is replacing.
 
 The merge is idempotent: replaying a batch after a failure rewrites the same partitions
 with the same rows, and the stream's checkpoint makes a restart resume after the last
@@ -29,7 +29,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from pyspark.sql.utils import AnalysisException
 
 from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS
+from mercurio.operators.current import LINE_COLUMNS, materialize
 
 LINE_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("row_no", LongType()),
@@ -64,7 +64,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 def upsert_current_lines(batch: DataFrame, table_path: str) -> DataFrame:
     """Merge one batch of loaded lines into the current table; returns the touched rows.
 
-    The returned frame (checkpointed) holds the touched workbooks' rows from before the
+    The returned frame (materialised) holds the touched workbooks' rows from before the
     merge and after it, for refreshers to find what changed.
     """
     spark = batch.sparkSession
@@ -77,8 +77,8 @@ def upsert_current_lines(batch: DataFrame, table_path: str) -> DataFrame:
     else:
         before = None
         candidates = batch
-    merged = current_lines(candidates).select(*LINE_COLUMNS).checkpoint(eager=True)
-    changed = merged if before is None else merged.unionByName(before.checkpoint(eager=True))
+    merged = materialize(current_lines(candidates).select(*LINE_COLUMNS))
+    changed = merged if before is None else merged.unionByName(materialize(before))
     overwrite_partitions(merged, table_path, ["source_file"])
     return changed
 
