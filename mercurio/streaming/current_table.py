@@ -69,10 +69,12 @@ def upsert_current_lines(batch: DataFrame, table_path: str) -> DataFrame:
     """
     spark = batch.sparkSession
     batch = batch.select(*LINE_COLUMNS)
-    touched_files = batch.select("source_file").distinct()
+    # A micro-batch carries a bounded number of workbooks; naming them lets the read of
+    # the stored table prune to exactly their partitions.
+    touched = [r.source_file for r in batch.select("source_file").distinct().collect()]
     stored = read_current_table(spark, table_path)
     if stored is not None:
-        before = stored.join(touched_files, "source_file", "left_semi")
+        before = stored.where(F.col("source_file").isin(touched))
         candidates = before.unionByName(batch)
     else:
         before = None
