@@ -356,3 +356,13 @@ def report_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
             raise ValueError(f"set {REPORTS_DIR_SETTING} or spark.checkpoint.dir")
         out = f"{root.rstrip('/')}/reports-{uuid.uuid4().hex}"
     return batch.run_report_catalogue(spark, data_dir, out, params.AS_OF)
+
+
+def invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines no report can use (no sale time, item, quantity or net), with reasons."""
+    return quality.quarantine_lines(_lines(spark, data_dir, *LINE_COLUMNS))
+
+
+def invoice_sheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice sheets left out of loading, with each missing or repeated header."""
+    return workbooks.invoice_sheet_rejects(_cells(spark, data_dir))

@@ -195,3 +195,12 @@ SELECT k.source_file, k.row_no, k.item, k.sold_at, k.unit_price, m.median_price,
 FROM k JOIN med m ON k.item = m.item
 WHERE m.median_price > 0 AND (k.unit_price > 3 * m.median_price OR k.unit_price < m.median_price / 3)
 """
+
+INVOICE_QUARANTINE_SQL = f"""
+WITH {sql.CURRENT_LINES},
+r AS (SELECT *, concat_ws(',', CASE WHEN sold_at IS NULL THEN 'no_date' END,
+                          CASE WHEN item IS NULL OR {sql.strip_ws('item')} = '' THEN 'no_item' END,
+                          CASE WHEN qty IS NULL THEN 'no_qty' END, CASE WHEN net IS NULL THEN 'no_net' END) AS reason
+      FROM lines)
+SELECT * FROM r WHERE reason <> ''
+"""

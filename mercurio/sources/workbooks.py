@@ -224,3 +224,16 @@ SELECT file, row_no, month,
        {', '.join(f"{_cell_number_sql(f'c{c}', 'DOUBLE')} AS {n}" for c, n in BUDGET_RATIOS.items())}
 FROM w
 """
+
+INVOICE_SHEET_REJECTS_SQL = f"""
+WITH sheets AS (SELECT DISTINCT file, sheet_no FROM sheet_cells WHERE sheet = 'Facturacion'),
+heads AS (SELECT file, sheet_no, {_norm_header_sql('value')} AS name FROM sheet_cells
+          WHERE sheet = 'Facturacion' AND row_no = 1),
+req AS (SELECT unnest(['FECHA','ITEM','DESCRIPCION','VENDEDOR','CITY','DEPARTAMENTO','DESCLINEA','QTYSHIP',
+                       'NETO','COST']) AS header)
+SELECT s.file, s.sheet_no, r.header, 'missing' AS problem
+FROM sheets s, req r
+WHERE NOT EXISTS (SELECT 1 FROM heads h WHERE h.file = s.file AND h.sheet_no = s.sheet_no AND h.name = r.header)
+UNION ALL
+SELECT file, sheet_no, name, 'repeated' FROM heads GROUP BY file, sheet_no, name HAVING count(*) > 1
+"""

@@ -17,6 +17,7 @@ CASES = [
     (jobs.duplicate_line_audit, quality.DUPLICATE_LINE_AUDIT_SQL),
     (jobs.unit_price_outliers, quality.UNIT_PRICE_OUTLIERS_SQL),
     (jobs.approx_heavy_hitter_items, approx.APPROX_HEAVY_HITTER_ITEMS_SQL),
+    (jobs.invoice_quarantine, quality.INVOICE_QUARANTINE_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (jobs.cell_range, sheets.CELL_RANGE_SQL),
     (jobs.map_columns, sheets.MAP_COLUMNS_SQL),
     (jobs.key_column_by_overlap, sheets.KEY_COLUMN_BY_OVERLAP_SQL),
+    (jobs.invoice_sheet_rejects, workbooks.INVOICE_SHEET_REJECTS_SQL),
 ]
 
 
@@ -61,3 +62,17 @@ def test_ingest_resumes_without_loading_a_workbook_twice(spark, small_dir, tmp_p
     expected = workbooks.invoice_ingest(cells)
     assert loaded.count() == expected.count()
     assert loaded.select("file", "row_no").distinct().count() == loaded.count()
+
+
+def test_rejects_name_missing_and_repeated_headers(spark):
+    # Made-up sheets: one with every header, one missing COST and repeating ITEM.
+    heads = ["FECHA", "ITEM", "DESCRIPCION", "VENDEDOR", "CITY", "DEPARTAMENTO", "DESCLINEA", "QTYSHIP", "NETO", "COST"]
+    rows = [("libros/a.xlsx", "Facturacion", 1, 1, i + 1, h) for i, h in enumerate(heads)]
+    bad = heads[:-1] + [" item "]
+    rows += [("libros/b.xlsx", "Facturacion", 1, 1, i + 1, h) for i, h in enumerate(bad)]
+    rows += [("libros/b.xlsx", "Facturacion", 1, 2, 1, "2024-01-01"), ("libros/a.xlsx", "Facturacion", 1, 2, 2, "X")]
+    cells = _cells(spark, rows)
+    got = sorted(tuple(r) for r in workbooks.invoice_sheet_rejects(cells).collect())
+    assert got == [("libros/b.xlsx", 1, "COST", "missing"), ("libros/b.xlsx", 1, "ITEM", "repeated")]
+    loaded = workbooks.invoice_ingest(cells).collect()
+    assert [(r.file, r.row_no, r.item) for r in loaded] == [("libros/a.xlsx", 2, "X")]
