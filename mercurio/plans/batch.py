@@ -19,6 +19,7 @@ from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.plans import budget, inventory, periods, pricing, sales
 from mercurio.sources import read_table
+from mercurio.sources.sinks import write_report
 from mercurio.sources.workbooks import budget_sheet
 
 Report = Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
@@ -55,9 +56,7 @@ def catalogue(as_of: dt.datetime) -> dict[str, Report]:
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header line, also when it has no rows."""
-    if df.isEmpty():
-        df = df.sparkSession.createDataFrame([], df.schema).repartition(1)
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    write_report(df, path, "csv")
 
 
 def run_report_catalogue(spark: SparkSession, data_dir: str, out_dir: str,

@@ -28,3 +28,12 @@ def test_empty_report_keeps_its_header(spark, tmp_path):
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as fh:
         assert fh.read().strip() == "seller,net"
+
+
+def test_empty_parquet_report_keeps_its_schema(spark, tmp_path):
+    from mercurio.sources.sinks import write_report
+    df = spark.createDataFrame([], "item string, stock decimal(12,2)")
+    path = str(tmp_path / "empty_parquet")
+    write_report(df, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 0 and back.dtypes == [("item", "string"), ("stock", "decimal(12,2)")]

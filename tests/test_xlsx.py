@@ -9,6 +9,8 @@ REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relatio
 
 
 def _write_book(path):
+    # A made-up workbook: one budget sheet holding shared, inline, numeric, boolean,
+    # error and formula cells.
     sheet = (f'<worksheet {NS}><sheetData><row r="1">'
              '<c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
              '<c r="C1"><v>1234.5</v></c><c r="D1" t="b"><v>1</v></c></row>'
