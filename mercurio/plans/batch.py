@@ -61,12 +61,15 @@ def write_csv_with_header(df: DataFrame, path: str) -> None:
 
 def run_report_catalogue(spark: SparkSession, data_dir: str, out_dir: str,
                          as_of: dt.datetime) -> DataFrame:
-    """Write every catalogue report under ``out_dir/<name>``; returns (report, path, rows)."""
+    """Write every catalogue report under ``out_dir/<name>``; returns (report, path, rows).
+
+    ``out_dir`` should be a new folder per run: existing outputs are never replaced.
+    """
     out = out_dir.rstrip("/")
     lines_path = f"{out}/_current_lines"
     (current_lines(read_table(spark, data_dir, "invoice_lines"))
      .withColumn("sale_month", F.date_format("sold_at", "yyyy-MM"))
-     .repartition("sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(lines_path))
+     .repartition("sale_month").write.partitionBy("sale_month").parquet(lines_path))
     lines = spark.read.parquet(lines_path).select(*LINE_COLUMNS)
     tables = {n: read_table(spark, data_dir, n) for n in ("stock_rows", "price_rows", "sheet_cells")}
     summary = None

@@ -46,7 +46,7 @@ def clean_invoice_lines(lines: DataFrame) -> DataFrame:
         week_of_month("sold_at").alias("week_of_month"))
 
 
-def write_clean_lines(enriched: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clean_lines(enriched: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the enriched lines as Parquet partitioned by ``month_start``.
 
     Lines are clustered by month before writing so each month's folder gets few files.
@@ -80,7 +80,7 @@ def invoice_quality_audit(lines: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).alias("late"))
 
 
-def write_quarantine(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_quarantine(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the lines set aside by :func:`quarantine_lines`, partitioned by workbook."""
     quarantine_lines(lines).write.mode(mode).partitionBy("source_file").parquet(path)
 

@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write one named result to ``path`` as ``fmt`` ("parquet" or "csv")."""
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write one named result to ``path`` as ``fmt`` ("parquet" or "csv").
+
+    By default an existing output is never replaced; pass ``mode="overwrite"`` to
+    replace a result this job wrote before.
+    """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported report format {fmt!r}")
     if df.isEmpty():

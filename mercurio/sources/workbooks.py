@@ -120,7 +120,7 @@ def stock_sheet_load(cells: DataFrame, first_row: int = 7) -> DataFrame:
         read_cell_number(F.col("_stock"), "decimal(12,2)").alias("stock"))
 
 
-def write_stock_rows(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_stock_rows(cells: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the typed stock rows of every stock sheet as a Parquet table."""
     stock_sheet_load(cells).write.mode(mode).parquet(path)
 
