@@ -42,9 +42,10 @@ LINE_SCHEMA = StructType([
     StructField("unit_cost", DecimalType(18, 4)),
 ])
 
-# A refresher gets the session, the current table's path, and the rows the batch
-# touched before and after the merge (all columns), and updates its own results.
-Refresher = Callable[[SparkSession, str, DataFrame], None]
+# A refresher gets the session, the current table's path, the rows the batch touched
+# before and after the merge (all columns) and the micro-batch id, and updates its own
+# results.
+Refresher = Callable[[SparkSession, str, DataFrame, int], None]
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -104,7 +105,7 @@ def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path
             return
         changed = upsert_current_lines(batch, table_path)
         for refresh in refreshers:
-            refresh(spark, table_path, changed)
+            refresh(spark, table_path, changed, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

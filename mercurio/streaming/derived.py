@@ -9,8 +9,11 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from mercurio import params
 from mercurio.functions import nonempty, trimmed_key, unit_price
@@ -70,20 +73,61 @@ def month_of(c: str = "sold_at") -> F.Column:
     return F.date_format(c, "yyyy-MM")
 
 
-def refresh_daily_net_by_city(result_path: str, late_days: int = params.LATE_DAYS):
-    """Refresher of the daily city results, partitioned by sale month."""
-    def refresh(spark: SparkSession, table_path: str, changed: DataFrame) -> None:
+def refresh_daily_net_by_city(result_path: str, late_days: int = params.LATE_DAYS,
+                              final_path: str | None = None):
+    """Refresher of the daily city results, partitioned by sale month.
+
+    With ``final_path``, each sale day is also published there once it is final: when
+    the newest load seen is past the day's lateness deadline (end of day plus
+    ``late_days``), so any line still to come for it would count as late. Days are
+    published under the micro-batch that closed them, and a replayed batch rewrites the
+    same partition, so a restart never publishes a day twice.
+    """
+    def refresh(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int) -> None:
         months = _affected(changed, month_of(), "sale_month")
         current = _current(spark, table_path).withColumn("sale_month", month_of())
         scope = current.join(bounded_broadcast(months, AFFECTED_BROADCAST_MAX_ROWS), "sale_month", "left_semi")
         result = daily_net_by_city(scope, late_days).withColumn("sale_month", month_of("sale_date"))
         overwrite_partitions(_with_empty(result, months, "sale_month"), result_path, ["sale_month"])
+        if final_path:
+            _publish_final_days(spark, table_path, changed, batch_id, final_path, late_days)
     return refresh
 
 
+def _closed_through(spark: SparkSession, final_path: str, before_batch: int):
+    """Last sale day published by batches before ``before_batch`` (None if none)."""
+    try:
+        marks = spark.read.parquet(f"{final_path}/_marks").where(F.col("batch_id") < before_batch)
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("closed_through")).first()[0]
+
+
+def _publish_final_days(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int,
+                        final_path: str, late_days: int) -> None:
+    newest = changed.agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return
+    previous = _closed_through(spark, final_path, batch_id)
+    # A day is final once its deadline, end of day plus ``late_days``, has passed.
+    closed_through = newest.date() - dt.timedelta(days=late_days + 1)
+    if previous is not None and previous >= closed_through:
+        return
+    day = F.to_date("sold_at")
+    window = day <= F.lit(closed_through)
+    if previous is not None:
+        window = window & (day > F.lit(previous))
+    current = _current(spark, table_path)
+    days = daily_net_by_city(current.where(F.col("sold_at").isNotNull() & window), late_days)
+    overwrite_partitions(days.withColumn("closed_by_batch", F.lit(batch_id)), f"{final_path}/days",
+                         ["closed_by_batch"])
+    mark = spark.createDataFrame([(batch_id, closed_through)], "batch_id long, closed_through date")
+    overwrite_partitions(mark, f"{final_path}/_marks", ["batch_id"])
+
+
 def refresh_seller_running_net(result_path: str):
     """Refresher of the seller running totals, partitioned by year."""
-    def refresh(spark: SparkSession, table_path: str, changed: DataFrame) -> None:
+    def refresh(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int) -> None:
         years = _affected(changed, F.year("sold_at"), "sale_year")
         current = _current(spark, table_path).withColumn("sale_year", F.year("sold_at"))
         scope = current.join(bounded_broadcast(years, AFFECTED_BROADCAST_MAX_ROWS), "sale_year", "left_semi")
@@ -98,7 +142,7 @@ def _bucket(key: F.Column) -> F.Column:
 
 def refresh_last_price(result_path: str):
     """Refresher of the latest sale per item, partitioned by a hash bucket of the item key."""
-    def refresh(spark: SparkSession, table_path: str, changed: DataFrame) -> None:
+    def refresh(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int) -> None:
         buckets = _affected(changed, _bucket(nonempty(trimmed_key("item"))), "bucket")
         current = _current(spark, table_path).withColumn("bucket", _bucket(nonempty(trimmed_key("item"))))
         scope = current.join(F.broadcast(buckets), "bucket", "left_semi")
