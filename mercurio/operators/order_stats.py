@@ -48,13 +48,17 @@ def _band_counts(values: DataFrame, state: DataFrame, keys: list[str]) -> DataFr
 
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, fraction: float,
                  accuracy: int = DEFAULT_ACCURACY, band_limit: int = DEFAULT_BAND_LIMIT,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, input_materialized: bool = False) -> DataFrame:
     """Per key: ``n`` (non-NULL values) and ``kth``, the ``ceil(fraction * n)``-th smallest value.
 
-    Ranks start at 1; ``fraction`` 0.5 gives the lower median.
+    Ranks start at 1; ``fraction`` 0.5 gives the lower median. The values are read
+    several times, so they are written once first unless ``input_materialized`` says
+    ``df`` is already a written table.
     """
     keys = list(keys)
-    values = materialize(df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()))
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if not input_materialized:
+        values = materialize(values)
     margin = 3.0 / accuracy
     lo_p, hi_p = max(0.0, fraction - margin), min(1.0, fraction + margin)
     sketch = values.groupBy(*keys).agg(

@@ -123,7 +123,7 @@ def unit_price_outliers(lines: DataFrame, min_lines: int = 5, factor: float = 3.
     # The narrow priced lines are read three times (bracket, counts, outliers): compute once.
     priced = materialize(keyed(real_sales(lines)).select(
         "source_file", "row_no", "item", "sold_at", unit_price().alias("unit_price")))
-    medians = kth_smallest(priced, ["item"], "unit_price", 0.5)
+    medians = kth_smallest(priced, ["item"], "unit_price", 0.5, input_materialized=True)
     medians = medians.where((F.col("n") >= min_lines) & (F.col("kth") > 0)).select(
         "item", F.col("kth").alias("median_price"))
     joined = priced.join(bounded_broadcast(medians, 1_000_000), "item")
