@@ -56,7 +56,8 @@ def file_delimiters(lines: DataFrame) -> DataFrame:
 def delimited_scan(lines: DataFrame) -> DataFrame:
     """One row per field of each non-empty line after the header: position, header, value."""
     per_file = bounded_broadcast(file_delimiters(lines), FILE_BROADCAST_MAX_ROWS)
-    body = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(per_file, "file")
+    # A file without a line 1 has no header and no delimiter: each line is one field.
+    body = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(per_file, "file", "left")
     fields = body.select("file", "line_no", "header_fields",
                          F.posexplode(_split(F.col("line"), F.col("delimiter"))).alias("pos", "raw"))
     return fields.select(

@@ -73,3 +73,9 @@ def test_delimited_scan_quotes_and_odd_headers(spark):
     assert got == sorted([("a.csv", 2, 1, "ITEM", "X1"), ("a.csv", 2, 2, "PRECIO", "1.234,5"),
                           ("a.csv", 4, 1, "ITEM", 'say "hi"'), ("a.csv", 4, 2, "PRECIO", "2"),
                           ("a.csv", 4, 3, None, "extra"), ("b.csv", 2, 1, "ITEM", "T1,5")])
+
+
+def test_file_without_header_line_keeps_its_lines(spark):
+    # A made-up file whose first stored line is line 2.
+    df = spark.createDataFrame([("c.csv", 2, "A;1")], "file string, line_no long, line string")
+    assert [tuple(r) for r in delimited.delimited_scan(df).collect()] == [("c.csv", 2, 1, None, "A;1")]
