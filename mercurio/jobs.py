@@ -319,8 +319,10 @@ def first_nonempty_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_list_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_lists.price_list_standardize(_table(spark, data_dir, "list_text_lines"),
-                                              _cells(spark, data_dir), _table(spark, data_dir, "price_pages"))
+    """Standard price table; workbook code columns are chosen by overlap with sales."""
+    return price_lists.price_list_standardize(
+        _table(spark, data_dir, "list_text_lines"), _cells(spark, data_dir), _table(spark, data_dir, "price_pages"),
+        sold_keys=sold_alnum_keys(_table(spark, data_dir, "invoice_lines")))
 
 
 def code_variant_families(spark: SparkSession, data_dir: str) -> DataFrame:

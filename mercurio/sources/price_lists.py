@@ -20,7 +20,8 @@ from mercurio.operators import bounded_broadcast, first_per_key
 from mercurio.sources.delimited import delimited_scan
 from mercurio.sources.pdf_text import first_nonempty_source
 from mercurio.sources.sheets import (CODE_SYNONYMS, DESCRIPTION_SYNONYMS, HEADER_BROADCAST_MAX_ROWS,
-                                     PRICE_LIST_PREFIX, PRICE_SYNONYMS, map_columns)
+                                     PRICE_LIST_PREFIX, PRICE_SYNONYMS, key_column_by_overlap,
+                                     map_columns)
 
 STANDARD_COLUMNS = ["source_kind", "source", "position", "item", "description", "list_price"]
 
@@ -76,9 +77,13 @@ def _from_delimited(list_lines: DataFrame, reading: str) -> DataFrame:
                        price_from_text(F.col("price_text"), reading).alias("list_price"))
 
 
-def _from_sheets(cells: DataFrame, reading: str) -> DataFrame:
+def _from_sheets(cells: DataFrame, reading: str, sold_keys: DataFrame | None) -> DataFrame:
     lists = cells.where(F.col("file").startswith(PRICE_LIST_PREFIX))
     roles = map_columns(cells)
+    if sold_keys is not None:
+        by_overlap = key_column_by_overlap(cells, sold_keys).select("file", "sheet_no", F.col("code_col").alias("_oc"))
+        roles = roles.join(by_overlap, ["file", "sheet_no"], "left").select(
+            "file", "sheet_no", F.coalesce("_oc", "code_col").alias("code_col"), "price_col", "description_col")
     body = lists.where(F.col("row_no") > 1).join(bounded_broadcast(roles, HEADER_BROADCAST_MAX_ROWS),
                                                  ["file", "sheet_no"])
     rows = body.groupBy("file", "sheet_no", "row_no").agg(
@@ -101,9 +106,14 @@ def _from_pages(pages: DataFrame) -> DataFrame:
 
 
 def price_list_standardize(list_lines: DataFrame, cells: DataFrame, pages: DataFrame,
-                           reading: str = "auto") -> DataFrame:
-    """Standard price rows of every list, the first row per (source, item key)."""
-    rows = (_from_delimited(list_lines, reading).unionByName(_from_sheets(cells, reading))
+                           reading: str = "auto", sold_keys: DataFrame | None = None) -> DataFrame:
+    """Standard price rows of every list, the first row per (source, item key).
+
+    With ``sold_keys`` (one column ``item`` of alphanumeric keys of sold items), the code
+    column of each workbook sheet is the candidate sharing most codes with sales;
+    otherwise it is found by header synonyms alone.
+    """
+    rows = (_from_delimited(list_lines, reading).unionByName(_from_sheets(cells, reading, sold_keys))
             .unionByName(_from_pages(pages)))
     keyed = rows.withColumn("item", nonempty(trimmed_key("code"))).where(F.col("item").isNotNull())
     keyed = keyed.withColumn("description", strip_ws("description"))
