@@ -50,12 +50,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_KEPT: list[DataFrame] = []
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Persist a small intermediate result (memory, spilling to disk) for repeated reads.
 
     Unlike :func:`materialize` the lineage is kept: a lost executor recomputes its part.
+    Long-running callers free these with :func:`release_kept`.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(kept)
+    return kept
+
+
+def release_kept() -> None:
+    """Unpersist every intermediate result persisted by :func:`keep` so far."""
+    while _KEPT:
+        _KEPT.pop().unpersist()
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int | None) -> DataFrame:

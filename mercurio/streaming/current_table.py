@@ -29,7 +29,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from pyspark.sql.utils import AnalysisException
 
 from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS, materialize
+from mercurio.operators.current import LINE_COLUMNS, materialize, release_kept
 
 LINE_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("row_no", LongType()),
@@ -103,9 +103,13 @@ def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        changed = upsert_current_lines(batch, table_path)
-        for refresh in refreshers:
-            refresh(spark, table_path, changed, batch_id)
+        try:
+            changed = upsert_current_lines(batch, table_path)
+            for refresh in refreshers:
+                refresh(spark, table_path, changed, batch_id)
+        finally:
+            # Small sides persisted for this batch's joins are not needed by the next one.
+            release_kept()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
