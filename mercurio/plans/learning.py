@@ -16,6 +16,7 @@ from mercurio.functions import nonempty, strip_ws, trimmed_key, ts_lit
 from mercurio.functions.calendar import months_before
 from mercurio.functions.measures import sum_or_zero
 from mercurio.operators import bounded_broadcast
+from mercurio.operators.current import materialize
 from mercurio.plans.inventory import keyed
 
 MODEL_BROADCAST_MAX_ROWS = 2_000_000
@@ -27,7 +28,10 @@ def _features(lines: DataFrame) -> DataFrame:
     return lines.select(
         "*", key.alias("f_item"),
         nonempty(F.regexp_extract(key, "^[A-Z]+", 0)).alias("f_prefix"),
-        nonempty(F.upper(F.split(strip_ws("description"), r"[\t\n\x0B\f\r\x85\p{Z}]+").getItem(0))).alias("f_word"))
+        # The first word: cut at the first plain space (a byte search), then at any other
+        # whitespace, so long descriptions are never decoded whole.
+        nonempty(F.upper(F.regexp_extract(F.substring_index(strip_ws("description"), " ", 1),
+                                          r"^[^\t\n\x0B\f\r\x85\p{Z}]+", 0))).alias("f_word"))
 
 
 FEATURES = ("f_item", "f_prefix", "f_word")
@@ -58,7 +62,8 @@ def product_line_classifier(lines: DataFrame, cutoff: dt.date = params.CLASSIFIE
     of the description, then to the overall most frequent line. ``labeled`` marks the
     held-out lines whose true product line is known.
     """
-    feats = _features(lines)
+    # Lines with their three features, written once: the model and the predictions both read them.
+    feats = materialize(_features(lines).select("source_file", "row_no", "sold_at", "product_line", *FEATURES))
     train = feats.where(F.col("product_line").isNotNull() & (F.col("sold_at") < ts_lit(cutoff)))
     votes = bounded_broadcast(fit_votes(train), MODEL_BROADCAST_MAX_ROWS)
     overall = train.groupBy("product_line").agg(F.count(F.lit(1)).alias("n"))
