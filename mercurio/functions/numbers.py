@@ -57,5 +57,5 @@ def digits_price(c: Column | str) -> Column:
 
 
 def truncate_long(c: Column | str) -> Column:
-    """Truncate toward zero to a long; NULL stays NULL."""
+    """Truncate toward zero to a long; NULL, and a value beyond the long range, give NULL."""
     return _col(c).try_cast("long")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mercurio import params
 from mercurio.functions import in_years, ratio
 from mercurio.functions.measures import sum_or_zero
+from mercurio.functions.numbers import truncate_long
 from mercurio.plans import sql
 from mercurio.sources.workbooks import budget_by_month
 
@@ -36,7 +37,7 @@ def budget_vs_actual(lines: DataFrame, cells: DataFrame, year: int) -> DataFrame
     amounts = ["prior", "prior_cum", "budget", "budget_cum", "actual", "actual_cum"]
     return cum.select(
         F.lit(year).cast("int").alias("yr"), "mon",
-        *[F.col(c).try_cast("long").alias(c) for c in amounts],
+        *[truncate_long(c).alias(c) for c in amounts],
         ratio(F.col("actual"), F.col("budget")).alias("attainment"),
         ratio(F.col("actual_cum"), F.col("prior_cum")).alias("cum_vs_prior"),
         ratio(F.col("actual_cum"), F.col("budget_cum")).alias("cum_vs_budget"))

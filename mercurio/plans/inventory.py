@@ -16,6 +16,7 @@ from mercurio import params
 from mercurio.functions import (clean_price, month_start, nonempty, strip_ws, trimmed_key,
                                 ts_lit)
 from mercurio.functions.calendar import months_before
+from mercurio.functions.numbers import truncate_long
 from mercurio.functions.measures import sum_or_zero
 from mercurio.operators import first_per_key
 from mercurio.plans import sql
@@ -53,10 +54,10 @@ def inventory_rotation(lines: DataFrame, stock_rows: DataFrame) -> DataFrame:
     cover = F.when(per_month != 0, stock_d / per_month).otherwise(F.lit(0.0))
     return joined.select(
         "item", "description", "stock_row_no", "active_months",
-        F.col("units").try_cast("long").alias("units_sold"),
-        per_month.try_cast("long").alias("units_per_month"),
-        F.coalesce(F.col("stock"), F.lit(0)).try_cast("long").alias("stock"),
-        cover.try_cast("long").alias("months_of_cover"))
+        truncate_long("units").alias("units_sold"),
+        truncate_long(per_month).alias("units_per_month"),
+        truncate_long(F.coalesce(F.col("stock"), F.lit(0))).alias("stock"),
+        truncate_long(cover).alias("months_of_cover"))
 
 
 def unsold_listed_stock(lines: DataFrame, price_rows: DataFrame, stock_rows: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mercurio import params
 from mercurio.functions import (alnum_key, base_alnum, base_code, clean_price,
                                 comma_price, nonempty, strip_ws, trimmed_key, unit_price)
+from mercurio.functions.numbers import truncate_long
 from mercurio.operators import first_per_key, latest_per_key
 from mercurio.plans import sql
 from mercurio.plans.inventory import keyed, price_list_version
@@ -75,7 +76,7 @@ def unlisted_sold_items(lines: DataFrame, price_rows: DataFrame, stock_rows: Dat
     return with_stock.select(
         "item", strip_ws("description").alias("description"),
         F.col("sold_at").alias("last_sold_at"), unit_price().alias("last_unit_price"),
-        F.coalesce(F.col("_stock"), F.lit(0)).try_cast("long").alias("stock"))
+        truncate_long(F.coalesce(F.col("_stock"), F.lit(0))).alias("stock"))
 
 
 def price_vs_list_deviation(lines: DataFrame, price_rows: DataFrame,

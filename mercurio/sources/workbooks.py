@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from mercurio.functions import read_cell_number, strip_ws
+from mercurio.functions.numbers import truncate_long
 from mercurio.operators import bounded_broadcast
 from mercurio.sources.sheets import HEADER_BROADCAST_MAX_ROWS, SHEET, header_cells, pivot_columns
 
@@ -137,7 +138,7 @@ def budget_sheet(cells: DataFrame) -> DataFrame:
     block = sheet.where(F.col("row_no").between(7, 18) & F.col("col_no").between(4, 13))
     wide = pivot_columns(block, {4: "month", **{c: f"_{n}" for c, n in {**BUDGET_AMOUNTS, **BUDGET_RATIOS}.items()}})
     joined = spine.join(wide, [*SHEET, "row_no"], "left")
-    amounts = [F.coalesce(read_cell_number(F.col(f"_{n}"), "decimal(38,6)"), F.lit(0)).try_cast("long").alias(n)
+    amounts = [truncate_long(F.coalesce(read_cell_number(F.col(f"_{n}"), "decimal(38,6)"), F.lit(0))).alias(n)
                for n in BUDGET_AMOUNTS.values()]
     ratios = [read_cell_number(F.col(f"_{n}"), "double").alias(n) for n in BUDGET_RATIOS.values()]
     return joined.select("file", "row_no", "month", *amounts, *ratios)
