@@ -75,7 +75,9 @@ def month_of(c: str = "sold_at") -> F.Column:
 
 def refresh_daily_net_by_city(result_path: str, late_days: int = params.LATE_DAYS,
                               final_path: str | None = None):
-    """Refresher of the daily city results, partitioned by sale month.
+    """Refresher of the daily city results, partitioned by sale month and a city hash bucket.
+
+    Only the (month, bucket) partitions holding rows the batch touched are recomputed.
 
     With ``final_path``, each sale day is also published there once it is final: when
     the newest load seen is past the day's lateness deadline (end of day plus
@@ -84,11 +86,14 @@ def refresh_daily_net_by_city(result_path: str, late_days: int = params.LATE_DAY
     same partition, so a restart never publishes a day twice.
     """
     def refresh(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int) -> None:
-        months = _affected(changed, month_of(), "sale_month")
-        current = _current(spark, table_path).withColumn("sale_month", month_of())
-        scope = current.join(bounded_broadcast(months, AFFECTED_BROADCAST_MAX_ROWS), "sale_month", "left_semi")
-        result = daily_net_by_city(scope, late_days).withColumn("sale_month", month_of("sale_date"))
-        overwrite_partitions(_with_empty(result, months, "sale_month"), result_path, ["sale_month"])
+        parts = ["sale_month", "city_bucket"]
+        touched = _affected_parts(changed, {"sale_month": month_of(), "city_bucket": _bucket(F.col("city"))})
+        current = (_current(spark, table_path).withColumn("sale_month", month_of())
+                   .withColumn("city_bucket", _bucket(F.col("city"))))
+        scope = current.join(bounded_broadcast(touched, AFFECTED_BROADCAST_MAX_ROWS), parts, "left_semi")
+        result = (daily_net_by_city(scope, late_days).withColumn("sale_month", month_of("sale_date"))
+                  .withColumn("city_bucket", _bucket(F.col("city"))))
+        overwrite_partitions(_with_empty(result, touched, parts), result_path, parts)
         if final_path:
             _publish_final_days(spark, table_path, changed, batch_id, final_path, late_days)
     return refresh
@@ -126,13 +131,20 @@ def _publish_final_days(spark: SparkSession, table_path: str, changed: DataFrame
 
 
 def refresh_seller_running_net(result_path: str):
-    """Refresher of the seller running totals, partitioned by year."""
+    """Refresher of the seller running totals, partitioned by year and a seller hash bucket.
+
+    A seller's running total depends only on that seller's lines of the year, so only the
+    (year, bucket) partitions holding rows the batch touched are recomputed.
+    """
     def refresh(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int) -> None:
-        years = _affected(changed, F.year("sold_at"), "sale_year")
-        current = _current(spark, table_path).withColumn("sale_year", F.year("sold_at"))
-        scope = current.join(bounded_broadcast(years, AFFECTED_BROADCAST_MAX_ROWS), "sale_year", "left_semi")
-        result = seller_running_net(scope).withColumn("sale_year", F.year("sale_date"))
-        overwrite_partitions(_with_empty(result, years, "sale_year"), result_path, ["sale_year"])
+        parts = ["sale_year", "seller_bucket"]
+        touched = _affected_parts(changed, {"sale_year": F.year("sold_at"), "seller_bucket": _bucket(F.col("seller"))})
+        current = (_current(spark, table_path).withColumn("sale_year", F.year("sold_at"))
+                   .withColumn("seller_bucket", _bucket(F.col("seller"))))
+        scope = current.join(bounded_broadcast(touched, AFFECTED_BROADCAST_MAX_ROWS), parts, "left_semi")
+        result = (seller_running_net(scope).withColumn("sale_year", F.year("sale_date"))
+                  .withColumn("seller_bucket", _bucket(F.col("seller"))))
+        overwrite_partitions(_with_empty(result, touched, parts), result_path, parts)
     return refresh
 
 
@@ -151,16 +163,26 @@ def refresh_last_price(result_path: str):
     return refresh
 
 
-def _with_empty(result: DataFrame, parts: DataFrame, col: str) -> DataFrame:
+def _with_empty(result: DataFrame, parts: DataFrame, cols) -> DataFrame:
     """Dynamic overwrite only replaces partitions that receive rows; a partition whose
-    rows all disappeared keeps its old files. Such partitions get one all-NULL marker row
-    (except the partition column), dropped again by :func:`read_result`."""
-    empty = parts.join(result.select(col).distinct(), col, "left_anti")
-    markers = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != col else F.col(col)
+    rows all disappeared keeps its old files. Such partitions get one marker row, NULL
+    except for the partition columns, dropped again by :func:`read_result`."""
+    cols = [cols] if isinstance(cols, str) else list(cols)
+    empty = parts.select(*cols).join(result.select(*cols).distinct(), cols, "left_anti")
+    markers = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in cols else F.col(f.name)
                              for f in result.schema.fields])
     return result.unionByName(markers)
 
 
+def _affected_parts(changed: DataFrame, exprs: dict) -> DataFrame:
+    """Distinct partition values of the touched rows, rows with a NULL value left out."""
+    cols = [e.alias(n) for n, e in exprs.items()]
+    cond = F.lit(True)
+    for n in exprs:
+        cond = cond & F.col(n).isNotNull()
+    return changed.select(*cols).where(cond).distinct()
+
+
 def read_result(spark: SparkSession, result_path: str, key: str, columns: list[str]) -> DataFrame:
     """A refreshed result table without its partition column and marker rows."""
     return spark.read.parquet(result_path).where(F.col(key).isNotNull()).select(*columns)
