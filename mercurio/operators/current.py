@@ -16,6 +16,7 @@ map-side, a row stored millions of times never lands whole in one task.
 from __future__ import annotations
 
 import uuid
+import weakref
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -47,12 +48,27 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     path = f"{root.rstrip('/')}/mercurio-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[written] = path
+    return written
 
 
+# Folder of every frame that materialize() wrote and nobody has discarded yet.
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _KEPT: list[DataFrame] = []
 
 
+def discard(written: DataFrame) -> None:
+    """Free what :func:`materialize` made for ``written``; call it once nothing reads it."""
+    path = _WRITTEN.pop(written, None)
+    if path is None:
+        written.unpersist()
+        return
+    jvm = written.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(written.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Persist a small intermediate result (memory, spilling to disk) for repeated reads.
 

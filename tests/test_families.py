@@ -58,3 +58,10 @@ def test_chains_link_transitively(spark):
     df = spark.createDataFrame([("A-C-N",), ("a-c",), ("A",), (" AC ",), ("B-X",), ("",), (None,)], "item string")
     got = {r.item: (r.family, r.family_size) for r in families.code_variant_families(df).collect()}
     assert got == {"A-C-N": ("A", 4), "A-C": ("A", 4), "A": ("A", 4), "AC": ("A", 4), "B-X": ("B-X", 1)}
+
+
+def test_a_chain_of_a_thousand_suffixes_is_one_family(spark):
+    # Made-up codes: each adds one more suffix to the one before.
+    codes = spark.range(1000).selectExpr("concat('A', repeat('-C', cast(id as int))) as item")
+    got = families.code_variant_families(codes).select("family", "family_size").distinct().collect()
+    assert [tuple(r) for r in got] == [("A", 1000)]
