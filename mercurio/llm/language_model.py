@@ -2,13 +2,14 @@
 
 Tokens are words in lower case (A to Z only), then one end per text. The ``KNOWN_WORDS`` most
 frequent words, the end and an escape each have a Huffman code; a text is a row of binary
-choices along these codes. Several predictors state the odds of each choice: how often it fell
-either way in training overall, after the last very common word (which tells the language), and
-after the previous token. The last two keep their counts in hashed tables of ``2 ** TABLE_BITS``
-slots. Their log odds are summed with weights that a gate picks by how much each context has
-been seen, which is logistic mixing. The weights are learned online in every task over all
-training texts, each choice predicted without its own count, and averaged. While a text is
-scored its own weights are refined after each stretch, from what came before only.
+choices along these codes. Choices that few tokens pass follow their counts. For all others several
+predictors state the odds: how often the choice fell either way in training overall, after the
+last very common word (which tells the language), and after the previous token. The last two keep
+their counts in hashed tables of ``2 ** TABLE_BITS`` slots. Their log odds are summed with weights
+that a gate picks by how much each context has been seen, which is logistic mixing. The weights are
+learned online: every task reads its training texts once, predicts each stretch from the counts so
+far and corrects its weights; counts are then added up and weights averaged over all tasks. While
+a text is scored its own weights are refined after each stretch, from what came before only.
 
 After an escape a word costs its share of the escaped training words, from exact counts that are
 joined in; a word never seen counts as one more word with one occurrence, as in the unigram base.
@@ -34,16 +35,18 @@ from mercurio.operators.current import materialize
 
 KNOWN_WORDS = 1 << 17
 COMMON_WORDS = 256
-TABLE_BITS = 20
+TABLE_BITS = 19
+LEAST_SHARE = 1 / 4096  # of all tokens that pass a choice for contexts to matter to it
 SEGMENTS = 64
 TEXTS_AT_ONCE = 500
-TOKENS_AT_ONCE = 40_000
+TOKENS_AT_ONCE = 20_000
 COUNTED_AT_ONCE = 300_000
 FIRST_STRETCH = 64
 PRIOR = 0.4           # added to both counts of a choice
 GATES = 16
 INPUTS = 4            # three predictors and a constant
 STIFFNESS = 50.0      # how slowly weights leave their start
+SMALLEST = 1e-6       # probability that any choice keeps
 END, ESCAPE = 0, 1    # symbols before those of known words
 
 
@@ -52,28 +55,38 @@ def tokenize(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def huffman_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, nodes, bits): symbol i chooses ``bits`` at inner ``nodes`` from ``starts[i]`` on."""
+def huffman_codes(counts: np.ndarray, least_share: float = 0.0):
+    """(starts, nodes, bits, rest) of a Huffman code, symbol by symbol.
+
+    Symbol i chooses ``bits`` at inner ``nodes`` from ``starts[i]`` to ``starts[i + 1]``. Only nodes
+    that ``least_share`` of all tokens pass are listed, numbered from 0; ``rest`` is the log
+    probability, by counts alone, of the choices below them.
+    """
     heap = [(int(c), i) for i, c in enumerate(counts)]
     heapq.heapify(heap)
+    mass = [int(c) for c in counts]
     parent = [0] * (2 * len(counts) - 1)
     side = [0] * len(parent)
-    made = len(counts)
     while len(heap) > 1:
         (a, x), (b, y) = heapq.heappop(heap), heapq.heappop(heap)
-        parent[x] = parent[y] = made
+        parent[x] = parent[y] = len(mass)
         side[y] = 1
-        heapq.heappush(heap, (a + b, made))
-        made += 1
-    starts, nodes, bits = [0], [], []
+        heapq.heappush(heap, (a + b, len(mass)))
+        mass.append(a + b)
+    root, least = len(mass) - 1, least_share * mass[-1]
+    number: dict[int, int] = {}
+    starts, nodes, bits, rest = [0], [], [], []
     for symbol in range(len(counts)):
         at = symbol
-        while at != made - 1:
-            nodes.append(parent[at] - len(counts))
+        while at != root and mass[parent[at]] < least:
+            at = parent[at]
+        rest.append(math.log(mass[symbol] / mass[at]))
+        while at != root:
+            nodes.append(number.setdefault(parent[at], len(number)))
             bits.append(side[at])
             at = parent[at]
         starts.append(len(nodes))
-    return np.array(starts), np.array(nodes, np.int32), np.array(bits, np.int8)
+    return np.array(starts), np.array(nodes, np.int64), np.array(bits, np.int8), np.array(rest)
 
 
 class Codes:
@@ -82,8 +95,8 @@ class Codes:
     def __init__(self, words: list[bytes], counts: list[int], ends: int, escapes: int):
         self.symbol = {w: i + 2 for i, w in enumerate(words)}
         self.counts = np.array([ends, 0, *counts], np.int64)
-        self.starts, self.nodes, self.bits = huffman_codes(np.array([ends + 1, escapes + 1, *counts]))
-        self.inner = len(words) + 1
+        self.starts, self.nodes, self.bits, self.rest = huffman_codes(np.array([ends + 1, escapes + 1, *counts]), LEAST_SHARE)
+        self.mark = np.random.default_rng(0).integers(0, 1 << TABLE_BITS, len(words) + 2)  # spreads nodes over slots
 
     def symbols(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(symbols, text of each, place in its text) of all tokens, ends included."""
@@ -94,21 +107,21 @@ class Codes:
         return flat, owner, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
     def contexts(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """For each token the last very common word before it and the previous token."""
+        """For each token, hashes of the last very common word before it and of the previous token."""
         before = np.concatenate([[END], symbols[:-1]])
         before[place == 0] = END
         marks = (before < COMMON_WORDS + 2) & (before != ESCAPE)
         common = before[np.maximum.accumulate(np.where(marks, np.arange(len(before)), 0))]
-        return np.stack([common, before]).astype(np.int64)
+        mixed = np.stack([common + 1, before + 1]).astype(np.int64) * 0x1E3779B97F4A7C15
+        return (mixed >> 40) & ((1 << TABLE_BITS) - 1)
 
     def choices(self, symbols: np.ndarray, contexts: np.ndarray):
-        """(token, node, bit, slots) of every choice; slots in the tables of both contexts."""
+        """(choices of each token, keys, bits): keys are the nodes and the slots of both contexts."""
         count = self.starts[symbols + 1] - self.starts[symbols]
-        token = np.repeat(np.arange(len(symbols)), count)
-        at = np.arange(len(token)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(self.starts[symbols], count)
-        node = self.nodes[at].astype(np.int64)
-        mixed = (contexts[:, token] * 0x1E3779B97F4A7C15 + node) * 0x2545F4914F6CDD1D
-        return token, node, self.bits[at], (mixed >> 30 ^ mixed >> 7) & ((1 << TABLE_BITS) - 1)
+        at = np.arange(count.sum()) + np.repeat(self.starts[symbols] - np.cumsum(count) + count, count)
+        node = self.nodes[at]
+        mark = self.mark[node]
+        return count, (node, np.repeat(contexts[0], count) ^ mark, np.repeat(contexts[1], count) ^ mark), self.bits[at]
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -132,108 +145,126 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _tally(shared):
-    """Counts of all choices of a task: per node, and per slot of both tables, in segments."""
+def _learn(shared):
+    """One online pass of a task: predict each stretch from the counts so far, correct the
+    weights, then count it. Returns the weights and, in segments, the counts per node and slot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = shared.value
-        size = 1 << TABLE_BITS
-        tables = np.zeros((3, 2 * max(size, codes.inner)), np.uint32)
+        tables = np.zeros((3, 1 << TABLE_BITS, 2), np.uint32)
+        weights, choices = first_weights(), 0
         for _, texts in _texts(batches, 0):
             symbols, _, place = codes.symbols(texts)
             contexts = codes.contexts(symbols, place)
             for at in range(0, len(symbols), TOKENS_AT_ONCE):
                 part = slice(at, at + TOKENS_AT_ONCE)
-                _, node, bit, slots = codes.choices(symbols[part], contexts[:, part])
-                for table, key in zip(tables, (node, *slots)):
-                    key, n = np.unique(2 * key + bit, return_counts=True)
-                    table[key] += n.astype(np.uint32)
-        for number, segment in enumerate(np.split(tables.reshape(-1), 3 * SEGMENTS)):
-            yield pa.record_batch([pa.array([number]), pa.array([segment.tobytes()])], ["segment", "counts"])
+                _, keys, bit = codes.choices(symbols[part], contexts[:, part])
+                learn_stretch(weights, tables, keys, bit)
+                choices += len(bit)
+        rows = [(-1, weights.astype(float).tobytes())] + [
+            (number, segment.tobytes()) for number, segment in enumerate(np.split(tables.reshape(-1), 3 * SEGMENTS))]
+        for number, values in rows:
+            yield pa.record_batch([pa.array([number]), pa.array([choices]), pa.array([values])], ["segment", "n", "counts"])
     return run
 
 
 def _add_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the segments of all tasks, one running sum per segment in memory."""
+    """Sums of the counts and the mean of the weights of all tasks, one running sum per segment."""
     sums: dict[int, np.ndarray] = {}
+    weight = 0
     for batch in batches:
-        for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts = np.frombuffer(counts.as_py(), np.uint32).astype(np.float64)
-            sums[number] = sums[number] + counts if number in sums else counts
-    for number, counts in sums.items():
-        yield pa.record_batch([pa.array([number]), pa.array([counts.astype(np.float32).tobytes()])], ["segment", "counts"])
+        for number, n, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            values = np.frombuffer(values.as_py(), np.uint32 if number >= 0 else float)
+            if number < 0:
+                values, weight = values * n, weight + n
+            sums[number] = sums[number] + values if number in sums else values.astype(float)
+    for number, values in sums.items():
+        values = values if number >= 0 else values / max(weight, 1)
+        yield pa.record_batch([pa.array([number]), pa.array([values.astype(np.float32).tobytes()])], ["segment", "counts"])
+
+
+def _logistic(z: np.ndarray) -> np.ndarray:
+    """Probability of a 1, kept off 0 and 1 by a fixed margin so that both choices stay possible."""
+    p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    return p * np.float32(1 - 2 * SMALLEST) + np.float32(SMALLEST)
+
+
+def first_weights() -> np.ndarray:
+    """Weights to start from: one row per input, one column per gate."""
+    return np.repeat(np.array([[0.3], [0.4], [0.4], [0.0]], np.float32), GATES, axis=1)
+
+
+def mix(weights: np.ndarray, x: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
+    """Weighted sum of the log odds; the last weight is added as it is."""
+    z = weights[-1][gate]
+    for w, odds in zip(weights, x):
+        z += w[gate] * odds
+    return z
+
+
+def learn_stretch(weights: np.ndarray, tables: np.ndarray, keys: tuple[np.ndarray, ...], bit: np.ndarray) -> None:
+    """Predict choices from the counts so far, move the weights by a damped Newton step per gate
+    and input, then add the choices to the counts."""
+    x, gate = [], np.zeros(len(bit), np.uint8)
+    for k, key in enumerate(keys):
+        flat = tables[k].reshape(-1)
+        zeros, ones = flat[2 * key].astype(np.float32), flat[2 * key + 1].astype(np.float32)
+        x.append(np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR))))
+        if k:
+            zeros += ones
+            gate = 4 * gate + (zeros > 0) + (zeros > 8) + (zeros > 100)
+        np.add.at(flat, 2 * key + bit, np.uint32(1))
+    p = _logistic(mix(weights, x, gate))
+    miss, spread = bit - p, p * (1 - p)
+    for k, odds in enumerate([*x, np.float32(1)]):
+        pull, steep = np.bincount(gate, miss * odds, GATES), np.bincount(gate, spread * odds * odds, GATES)
+        weights[k] += (0.3 * pull / (steep + STIFFNESS)).astype(np.float32)
 
 
 class Mixer:
-    """The predictors' counts and the weights that combine them."""
+    """Scores texts from the log odds of all contexts and the weights that combine them."""
 
-    def __init__(self, codes: Codes, tables: np.ndarray):
-        self.codes, self.tables = codes, tables  # three tables of (count of 0, count of 1)
-        self.weights = np.tile(np.array([0.3, 0.4, 0.4, 0.0], np.float32), (GATES, 1))
+    def __init__(self, codes: Codes, tables: np.ndarray, weights: np.ndarray):
+        self.codes, self.weights = codes, weights
+        smoothed = tables + np.float32(PRIOR)
+        self.odds = np.log(smoothed[:, :, 1] / smoothed[:, :, 0])
+        seen = tables[1:].sum(axis=2)
+        self.seen = (seen > 0).astype(np.uint8) + (seen > 8) + (seen > 100)
 
-    def inputs(self, node: np.ndarray, bit: np.ndarray, slots: np.ndarray, without_own: bool):
+    def inputs(self, keys: tuple[np.ndarray, ...]) -> tuple[list[np.ndarray], np.ndarray]:
         """Log odds of a 1 by each predictor, and the gate: how often both contexts were seen."""
-        x = np.ones((INPUTS, len(node)), np.float32)
-        gate = np.zeros(len(node), np.int64)
-        for k, (table, key) in enumerate(zip(self.tables, (node, *slots))):
-            pair = table[key]
-            zeros, ones = pair[:, 0], pair[:, 1]
-            if without_own:
-                zeros, ones = zeros - (bit == 0), ones - (bit == 1)
-            x[k] = np.log((np.maximum(ones, 0) + PRIOR) / (np.maximum(zeros, 0) + PRIOR))
-            if k:
-                seen = zeros + ones
-                gate = 4 * gate + (seen > 0) + (seen > 8) + (seen > 100)
-        return x, gate
-
-    def learn(self, texts: list[list[bytes]]) -> int:
-        """One online pass: after each stretch, a damped Newton step per gate and input."""
-        symbols, _, place = self.codes.symbols(texts)
-        contexts = self.codes.contexts(symbols, place)
-        for at in range(0, len(symbols), TOKENS_AT_ONCE):
-            part = slice(at, at + TOKENS_AT_ONCE)
-            _, node, bit, slots = self.codes.choices(symbols[part], contexts[:, part])
-            x, gate = self.inputs(node, bit, slots, True)
-            p = 1 / (1 + np.exp(-(self.weights[gate].T * x).sum(axis=0)))
-            for k in range(INPUTS):
-                pull = np.bincount(gate, (bit - p) * x[k], GATES)
-                steep = np.bincount(gate, p * (1 - p) * x[k] ** 2, GATES)
-                self.weights[:, k] += (0.3 * pull / (steep + STIFFNESS)).astype(np.float32)
-        return len(symbols)
+        return [odds[key] for odds, key in zip(self.odds, keys)], 4 * self.seen[0][keys[1]] + self.seen[1][keys[2]]
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """Natural log probability of each text's symbols, its weights refined as it is read."""
         symbols, owner, place = self.codes.symbols(texts)
         contexts = self.codes.contexts(symbols, place)
-        total = np.zeros(len(texts))
+        total = np.bincount(owner, self.codes.rest[symbols], len(texts))
         own = np.zeros((INPUTS, len(texts)), np.float32)
         pull, steep = np.zeros((INPUTS, len(texts))), np.zeros((INPUTS, len(texts)))
         stretch = np.log2(place // FIRST_STRETCH + 1).astype(np.int8)
-        for number in range(stretch.max() + 1):
+        last = stretch.max()
+        for number in range(last + 1):
             tokens = np.flatnonzero(stretch == number)
             for at in range(0, len(tokens), TOKENS_AT_ONCE):
                 some = tokens[at:at + TOKENS_AT_ONCE]
-                token, node, bit, slots = self.codes.choices(symbols[some], contexts[:, some])
-                text = owner[some][token]
-                x, gate = self.inputs(node, bit, slots, False)
-                z = ((self.weights[gate].T + own[:, text]) * x).sum(axis=0)
-                total -= np.bincount(text, np.logaddexp(0, np.where(bit == 1, -z, z)), len(texts))
-                p = 1 / (1 + np.exp(-z))
-                for k in range(INPUTS):
-                    pull[k] += np.bincount(text, (bit - p) * x[k], len(texts))
-                    steep[k] += np.bincount(text, p * (1 - p) * x[k] ** 2, len(texts))
+                count, keys, bit = self.codes.choices(symbols[some], contexts[:, some])
+                text = np.repeat(owner[some], count)
+                x, gate = self.inputs(keys)
+                z = mix(self.weights, x, gate)
+                if number:
+                    z += mix(own, x, text)
+                p = _logistic(z)
+                total += np.bincount(text, np.log(np.where(bit, p, 1 - p)), len(texts))
+                if number < last:
+                    miss, spread = bit - p, p * (1 - p)
+                    for k, odds in enumerate([*x, np.float32(1)]):
+                        pull[k] += np.bincount(text, miss * odds, len(texts))
+                        steep[k] += np.bincount(text, spread * odds * odds, len(texts))
             own = (own + 0.3 * pull / (steep + STIFFNESS)).astype(np.float32)
             pull[:] = 0
         return total
 
 
-def _learn(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(*shared.value)
-        seen = sum(mixer.learn(texts) for _, texts in _texts(batches, 0))
-        yield pa.record_batch([pa.array([seen]), pa.array([mixer.weights.astype(float).ravel().tolist()])], ["n", "weights"])
-    return run
-
-
 _SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, n_known long, n_rare long, "
            "log_counts double, log_p double, rare array<long>")
 
@@ -242,9 +273,8 @@ def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
-        codes, tables, weights = shared.value
-        mixer = Mixer(codes, tables)
-        mixer.weights = weights
+        mixer = Mixer(*shared.value)
+        codes = mixer.codes
         log_count = np.log10(codes.counts + 1.0)
         row = TaskContext.get().partitionId() << 33
         for batch, texts in _texts(batches, 2):
@@ -289,18 +319,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
     rare_tokens = tokens - sum(r["n"] for r in top)
     codes = Codes([bytes(r["word"]) for r in top], [r["n"] for r in top], ends, rare_tokens)
-    shared_codes = context.broadcast(codes)
-
-    tallies = training.mapInArrow(_tally(shared_codes), "segment long, counts binary").repartition("segment")
-    segments = sorted(tallies.mapInArrow(_add_segments, "segment long, counts binary").collect())
-    size = 2 * max(1 << TABLE_BITS, codes.inner)
+    learned = training.mapInArrow(_learn(context.broadcast(codes)), "segment long, n long, counts binary")
+    weights, *segments = sorted(learned.repartition("segment").mapInArrow(
+        _add_segments, "segment long, counts binary").collect()) or [None]
     tables = (np.concatenate([np.frombuffer(s["counts"], np.float32) for s in segments]) if segments
-              else np.zeros(3 * size, np.float32)).reshape(3, -1, 2)
-    shared_tables = context.broadcast((codes, tables))
-    learned = training.mapInArrow(_learn(shared_tables), "n long, weights array<double>").where("n > 0").select(
-        "n", F.posexplode("weights").alias("k", "w")).groupBy("k").agg((F.sum(F.col("n") * F.col("w")) / F.sum("n")).alias("w"))
-    weights = np.array([r["w"] for r in learned.orderBy("k").collect()], np.float32).reshape(-1, INPUTS)
-    shared = context.broadcast((codes, tables, weights if len(weights) else Mixer(codes, tables).weights))
+              else np.zeros(6 * 1 << TABLE_BITS, np.float32)).reshape(3, -1, 2)
+    weights = np.frombuffer(weights["counts"], np.float32).reshape(INPUTS, GATES) if segments else first_weights()
+    shared = context.broadcast((codes, tables, weights))
 
     scored = materialize(rows.mapInArrow(_score(shared), _SCORED))
     rare_counts = counts.mapInArrow(_hash_words, "word long, c long")

@@ -46,18 +46,18 @@ def test_base_counts_are_exact_and_the_model_beats_them(spark, monkeypatch):
 def test_symbol_probabilities_add_up_to_one():
     codes = lm.Codes([b"a", b"b", b"c", b"d"], [9, 5, 2, 1], 4, 3)
     tables = np.random.default_rng(0).integers(0, 9, (3, 1 << lm.TABLE_BITS, 2)).astype(np.float32)
-    mixer = lm.Mixer(codes, tables)
+    mixer = lm.Mixer(codes, tables, lm.first_weights())
     whole = sum(math.exp(_second(mixer, codes, symbol)) for symbol in range(6))
-    assert whole == pytest.approx(1)
+    assert whole == pytest.approx(1, abs=1e-5)
 
 
 def _second(mixer, codes, symbol):
     """Log probability of ``symbol`` after the word ``a``."""
-    symbols, contexts = np.array([symbol]), np.array([[2], [2]])
-    _, node, bit, slots = codes.choices(symbols, contexts)
-    x, gate = mixer.inputs(node, bit, slots, False)
-    z = (mixer.weights[gate].T * x).sum(axis=0)
-    return -np.logaddexp(0, np.where(bit == 1, -z, z)).sum()
+    symbols = np.array([2, symbol])
+    contexts = codes.contexts(symbols, np.arange(2))
+    _, keys, bit = codes.choices(symbols[1:], contexts[:, 1:])
+    p = lm._logistic(lm.mix(mixer.weights, *mixer.inputs(keys)))
+    return np.log(np.where(bit, p, 1 - p)).sum() + codes.rest[symbols[1]]
 
 
 def test_empty_table_and_no_training_texts(spark):
