@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from mercurio.operators.current import materialize
 
 VOCABULARY = 8_192
-LEAST_CHI_SQUARE = 30.0
+LEAST_CHI_SQUARE = 60.0
+LEAST_TOXIC_SHARE = 0.5  # of the texts with a term, for the term to count as a sign
 STEM_LETTERS = 5
 EXAMPLES = 4_096
 CALIBRATION_TEXTS = 4_096
@@ -182,7 +183,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     rate = toxic / total
     chi = F.pow(F.col("a") - F.col("n") * rate, F.lit(2.0)) / (F.col("n") * max(rate * (1 - rate), 1e-9)) / (
         F.lit(1 + 1e-9) - F.col("n") / total)
-    chosen = counts.withColumn("chi", chi).where((F.col("chi") >= LEAST_CHI_SQUARE) & (F.col("a") > F.col("n") * rate)).orderBy(
+    chosen = counts.withColumn("chi", chi).where((F.col("chi") >= LEAST_CHI_SQUARE) & (F.col("a") >= F.col("n") * LEAST_TOXIC_SHARE)).orderBy(
         F.desc("chi"), "term").limit(VOCABULARY).select("term", "n").collect()
     vocabulary = Vocabulary([r["term"] for r in chosen], [r["n"] for r in chosen], total)
 
