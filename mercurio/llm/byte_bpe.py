@@ -15,6 +15,7 @@ table gives no rows.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import os
@@ -142,12 +143,18 @@ class ByteBpe:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@functools.cache
+def worker_bpe(path: str) -> ByteBpe:
+    """The encoder of this worker process; tasks that follow each other share its words."""
+    return ByteBpe(path)
+
+
 TEXTS_AT_ONCE = 1000
 
 
 def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(path)
+        bpe = worker_bpe(path)
         for whole in batches:
             for at in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
@@ -160,7 +167,7 @@ def _encode(path: str):
 
 def _decode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(path)
+        bpe = worker_bpe(path)
         for whole in batches:
             for at in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)

@@ -36,7 +36,7 @@ from mercurio.operators.current import materialize
 KNOWN_WORDS = 1 << 17
 COMMON_WORDS = 256
 TABLE_BITS = 19
-LEAST_SHARE = 1 / 4096  # of all tokens that pass a choice for contexts to matter to it
+LEAST_SHARE = 1 / 2048  # of all tokens that pass a choice for contexts to matter to it
 SEGMENTS = 64
 TEXTS_AT_ONCE = 500
 TOKENS_AT_ONCE = 20_000

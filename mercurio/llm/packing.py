@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercurio.llm.word_tokens import WordTokens, default_tokenizer_path
+from mercurio.llm.word_tokens import default_tokenizer_path, worker_tokens
 
 SEQUENCE_IDS = 4096
 END_ID = 2
@@ -150,7 +150,7 @@ def _pack(tokenizer_path: str, end_id: int, size: int):
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], _COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_path)
+        words = worker_tokens(tokenizer_path)
         number = TaskContext.get().partitionId() * TASK_SEQUENCES
         documents: dict[int, tuple[int | None, bytes]] = {}
         pieces: list[Piece] = []

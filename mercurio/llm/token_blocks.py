@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercurio.llm.word_tokens import WordTokens, default_tokenizer_path
+from mercurio.llm.word_tokens import default_tokenizer_path, worker_tokens
 
 BLOCK = 256
 WORDS = BLOCK // 64
@@ -129,7 +129,7 @@ def _write_segments(tokenizer_path: str, end_id: int):
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_path)
+        words = worker_tokens(tokenizer_path)
         part = TaskContext.get().partitionId()
         number = first = waiting = 0
         documents: list[tuple[int | None, bytes]] = []

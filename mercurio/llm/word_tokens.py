@@ -9,10 +9,10 @@ and never changes a result.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
-
-import numpy as np
+from array import array
 
 MAX_KNOWN_WORDS = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -45,7 +45,7 @@ class _Pieces(dict):
             spelled = "".join(map(self.letters.__getitem__, piece))
         else:
             spelled = piece
-        ids = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
+        ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         if len(self) >= MAX_KNOWN_WORDS:
             self.clear()
         self[piece] = ids
@@ -68,7 +68,7 @@ class WordTokens(dict):
         if _SIMPLE.fullmatch(word) and "<|" not in word:
             ids = b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower())))
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
@@ -79,3 +79,9 @@ class WordTokens(dict):
         if len(self) >= MAX_KNOWN_WORDS:
             self.clear()
         return b"".join(map(self.__getitem__, text.split(" ") if "\n" not in text else text.replace("\n", " ").split(" ")))
+
+
+@functools.cache
+def worker_tokens(path: str) -> WordTokens:
+    """The words that this worker process knows; tasks that follow each other share them."""
+    return WordTokens(path)
