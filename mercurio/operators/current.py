@@ -86,6 +86,14 @@ def release_kept() -> None:
         _KEPT.pop().unpersist()
 
 
+def clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows with equal values of ``columns`` together, for writing partitioned tables.
+
+    Adaptive execution splits values too large for one task and joins small ones.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int | None) -> DataFrame:
     """Mark ``small`` for broadcast only after counting that it holds at most ``max_rows``.
 

@@ -15,8 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS
+from mercurio.operators.current import LINE_COLUMNS, clustered, current_lines
 from mercurio.plans import budget, inventory, periods, pricing, sales
 from mercurio.sources import read_table
 from mercurio.sources.sinks import write_report
@@ -67,9 +66,9 @@ def run_report_catalogue(spark: SparkSession, data_dir: str, out_dir: str,
     """
     out = out_dir.rstrip("/")
     lines_path = f"{out}/_current_lines"
-    (current_lines(read_table(spark, data_dir, "invoice_lines"))
-     .withColumn("sale_month", F.date_format("sold_at", "yyyy-MM"))
-     .repartition("sale_month").write.partitionBy("sale_month").parquet(lines_path))
+    by_month = current_lines(read_table(spark, data_dir, "invoice_lines")).withColumn(
+        "sale_month", F.date_format("sold_at", "yyyy-MM"))
+    (clustered(by_month, "sale_month").write.partitionBy("sale_month").parquet(lines_path))
     lines = spark.read.parquet(lines_path).select(*LINE_COLUMNS)
     tables = {n: read_table(spark, data_dir, n) for n in ("stock_rows", "price_rows", "sheet_cells")}
     summary = None

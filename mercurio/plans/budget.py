@@ -55,7 +55,7 @@ books AS (SELECT DISTINCT file, sheet_no FROM sheet_cells
           WHERE sheet = 'Ppto año' AND row_no = 3 AND col_no = 4 AND {sql.strip_ws('value')} = '{params.YEAR}'),
 b AS (SELECT c.row_no - 6 AS mon,
              sum(coalesce(CASE WHEN regexp_matches({sql.strip_ws('c.value')}, '{_NUM}')
-                               THEN TRY_CAST({sql.strip_ws('c.value')} AS DECIMAL(38,6)) END, 0)) AS budget
+                               THEN TRY_CAST({sql.strip_ws('c.value')} AS DECIMAL(38,18)) END, 0)) AS budget
       FROM sheet_cells c JOIN books k ON c.file = k.file AND c.sheet_no = k.sheet_no
       WHERE c.sheet = 'Ppto año' AND c.col_no = 7 AND c.row_no BETWEEN 7 AND 18 GROUP BY 1),
 m AS (SELECT CAST(r AS INTEGER) AS mon FROM range(1, 13) t(r)),

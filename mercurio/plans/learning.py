@@ -81,19 +81,18 @@ def product_line_classifier(lines: DataFrame, cutoff: dt.date = params.CLASSIFIE
 
 
 def monthly_demand_forecast(lines: DataFrame, stock_rows: DataFrame, as_of: dt.date,
-                            horizon: int = params.FORECAST_MONTHS, alpha: float = 0.3,
-                            history_months: int = 24) -> DataFrame:
+                            horizon: int = params.FORECAST_MONTHS, alpha: float = 0.3) -> DataFrame:
     """Units forecast per item for the ``horizon`` months from ``as_of``'s month, with stock cover.
 
     The forecast is simple exponential smoothing of the complete months before
     ``as_of`` (months without sales count 0), written in closed form: a weighted mean
     of the monthly units with weight ``alpha * (1 - alpha) ** age``. It is one grouped
-    aggregate per item, so a long history never runs through a sequential loop. The
-    forecast is flat over the horizon; ``months_of_cover`` divides total stock by it.
+    aggregate per item over its whole history, so a long one never runs through a
+    sequential loop. The forecast is flat over the horizon and never below 0, also where
+    returns exceed sales; ``months_of_cover`` divides total stock by it.
     """
     s = dt.date(as_of.year, as_of.month, 1)
-    start = months_before(s, history_months)
-    kept = keyed(lines.where((F.col("sold_at") >= ts_lit(start)) & (F.col("sold_at") < ts_lit(s))))
+    kept = keyed(lines.where(F.col("sold_at") < ts_lit(s)))
     monthly = kept.groupBy("item", F.trunc(F.to_date("sold_at"), "month").alias("m")).agg(
         sum_or_zero("qty").alias("units"))
     first = monthly.groupBy("item").agg(F.min("m").alias("first_m"))
@@ -104,7 +103,7 @@ def monthly_demand_forecast(lines: DataFrame, stock_rows: DataFrame, as_of: dt.d
     age = F.months_between(last_m, F.col("m")).cast("int")
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), age)
     fitted = series.groupBy("item").agg(
-        (F.sum(weight * F.col("units")) / F.sum(weight)).alias("level"),
+        F.greatest(F.lit(0.0), F.sum(weight * F.col("units")) / F.sum(weight)).alias("level"),
         F.count(F.lit(1)).alias("history_months"),
         F.sum(F.when(age < 12, F.col("units"))).alias("units_last_12m"))
     stock = keyed(stock_rows).groupBy("item").agg(sum_or_zero("stock").alias("stock"))

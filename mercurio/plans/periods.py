@@ -16,6 +16,7 @@ from mercurio.functions import (MONTH_NAMES, in_year, in_years, is_service, line
                                 month_start, nonempty, one_year_earlier, ratio,
                                 trimmed_key, ts_lit, week_of_month)
 from mercurio.functions.measures import sum_or_zero
+from mercurio.operators.current import materialize
 from mercurio.operators.sequence import ranked_running_sum
 from mercurio.plans import sql
 
@@ -194,6 +195,7 @@ def abc_classification(lines: DataFrame, year: int) -> DataFrame:
     kept = (lines.where(in_year("sold_at", year))
             .withColumn("item", nonempty(trimmed_key("item"))).where(F.col("item").isNotNull()))
     per_item = kept.groupBy("item").agg(sum_or_zero("net").alias("net")).where(F.col("net") > 0)
+    per_item = materialize(per_item)  # read for the total and for the ranking
     total = per_item.agg(F.sum("net").alias("_total"))
     ranked = ranked_running_sum(per_item, [F.desc("net"), F.asc("item")], "net")
     # ``total`` is a single row, so broadcasting it is always safe.

@@ -110,11 +110,13 @@ def merge_price_version(current: DataFrame, version_rows: DataFrame) -> DataFram
     """Merge one newly published list version into a current price table.
 
     ``current`` has the columns of :func:`price_list_current`; ``version_rows`` are raw
-    price rows. Codes in the new version take its first row; the others keep theirs.
+    price rows. Codes in the new version take its first row, unless their current price is of
+    a newer version, as when an older one arrives late; the others keep theirs.
     """
-    fresh = price_list_current(version_rows)
-    kept = current.join(fresh.select("list_name", "item"), ["list_name", "item"], "left_anti")
-    return kept.unionByName(fresh)
+    both = current.withColumn("_fresh", F.lit(0)).unionByName(
+        price_list_current(version_rows).withColumn("_fresh", F.lit(1)))
+    return latest_per_key(both, ["list_name", "item"], ["valid_from", "_fresh"],
+                          ["description", "row_no", "list_price"]).select(*current.columns)
 
 
 def price_list_conflicts(price_rows: DataFrame) -> DataFrame:

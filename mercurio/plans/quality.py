@@ -9,7 +9,7 @@ from mercurio.functions import (alnum_key, is_service, line_cost, margin_pct, mo
                                 month_start, nonempty, strip_ws, trimmed_key, unit_price,
                                 week_of_month)
 from mercurio.operators import bounded_broadcast, current_lines
-from mercurio.operators.current import LINE_COLUMNS, materialize
+from mercurio.operators.current import LINE_COLUMNS, clustered, materialize
 from mercurio.operators.order_stats import kth_smallest
 from mercurio.plans import sql
 from mercurio.plans.inventory import keyed
@@ -49,9 +49,10 @@ def clean_invoice_lines(lines: DataFrame) -> DataFrame:
 def write_clean_lines(enriched: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the enriched lines as Parquet partitioned by ``month_start``.
 
-    Lines are clustered by month before writing so each month's folder gets few files.
+    Lines are clustered by month before writing, so a month's folder gets few files, and a
+    month too large for one task is split among several.
     """
-    (enriched.repartition("month_start").write.mode(mode)
+    (clustered(enriched, "month_start").write.mode(mode)
      .partitionBy("month_start").parquet(path))
 
 
@@ -82,7 +83,7 @@ def invoice_quality_audit(lines: DataFrame) -> DataFrame:
 
 def write_quarantine(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the lines set aside by :func:`quarantine_lines`, partitioned by workbook."""
-    quarantine_lines(lines).write.mode(mode).partitionBy("source_file").parquet(path)
+    clustered(quarantine_lines(lines), "source_file").write.mode(mode).partitionBy("source_file").parquet(path)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

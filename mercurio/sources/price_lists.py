@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercurio.functions import clean_price, comma_price, nonempty, strip_ws, trimmed_key
+from mercurio.functions import clean_price, comma_price, nonempty, normalize_header, strip_ws, trimmed_key
 from mercurio.operators import bounded_broadcast, first_per_key
 from mercurio.sources.delimited import delimited_scan
 from mercurio.sources.pdf_text import first_nonempty_source
@@ -23,7 +23,7 @@ from mercurio.sources.sheets import (CODE_SYNONYMS, DESCRIPTION_SYNONYMS, HEADER
                                      PRICE_LIST_PREFIX, PRICE_SYNONYMS, key_column_by_overlap,
                                      map_columns)
 
-STANDARD_COLUMNS = ["source_kind", "source", "position", "item", "description", "list_price"]
+STANDARD_COLUMNS = ["source_kind", "source", "page", "position", "item", "description", "list_price"]
 
 # Thousands grouped with points, optional decimal comma: '12.500', '1.234,56'; or a bare
 # decimal comma: '99,50'.
@@ -49,8 +49,7 @@ def price_from_text(text: F.Column, reading: str = "auto") -> F.Column:
 
 def _roles_from_headers(fields: DataFrame, keys: list[str]) -> DataFrame:
     """Pick code, price and description positions from header names (see map_columns)."""
-    name = F.regexp_replace(F.upper(strip_ws("header")), " ", "")
-    named = fields.withColumn("name", name)
+    named = fields.withColumn("name", normalize_header("header"))
     aggs = []
     for role, syn in (("code", CODE_SYNONYMS), ("price", PRICE_SYNONYMS), ("description", DESCRIPTION_SYNONYMS)):
         contains = F.lit(False)
@@ -73,7 +72,7 @@ def _from_delimited(list_lines: DataFrame, reading: str) -> DataFrame:
         F.max(F.when(F.col("col_no") == F.col("price_col"), F.col("value"))).alias("price_text"),
         F.max(F.when(F.col("col_no") == F.col("description_col"), F.col("value"))).alias("description"))
     return rows.select(F.lit("delimited").alias("source_kind"), F.col("file").alias("source"),
-                       F.col("line_no").alias("position"), "code", "description",
+                       F.lit(1).cast("long").alias("page"), F.col("line_no").alias("position"), "code", "description",
                        price_from_text(F.col("price_text"), reading).alias("list_price"))
 
 
@@ -92,7 +91,7 @@ def _from_sheets(cells: DataFrame, reading: str, sold_keys: DataFrame | None) ->
         F.max(F.when(F.col("col_no") == F.col("description_col"), F.col("value"))).alias("description"))
     return rows.select(F.lit("workbook").alias("source_kind"),
                        F.concat_ws("#", "file", F.col("sheet_no").cast("string")).alias("source"),
-                       F.col("row_no").alias("position"), "code", "description",
+                       F.lit(1).cast("long").alias("page"), F.col("row_no").alias("position"), "code", "description",
                        price_from_text(F.col("price_text"), reading).alias("list_price"))
 
 
@@ -100,7 +99,7 @@ def _from_pages(pages: DataFrame) -> DataFrame:
     rows = first_nonempty_source(pages)
     return rows.select(F.lit("pdf").alias("source_kind"),
                        F.concat(F.lit("doc-"), F.col("doc_id").cast("string")).alias("source"),
-                       (F.col("page_no") * F.lit(1_000_000) + F.col("line_no")).alias("position"),
+                       F.col("page_no").alias("page"), F.col("line_no").alias("position"),
                        F.col("item").alias("code"), "description",
                        F.col("price").cast("decimal(18,4)").alias("list_price"))
 
@@ -117,5 +116,5 @@ def price_list_standardize(list_lines: DataFrame, cells: DataFrame, pages: DataF
             .unionByName(_from_pages(pages)))
     keyed = rows.withColumn("item", nonempty(trimmed_key("code"))).where(F.col("item").isNotNull())
     keyed = keyed.withColumn("description", strip_ws("description"))
-    first = first_per_key(keyed, ["source_kind", "source", "item"], ["position"], ["description", "list_price"])
+    first = first_per_key(keyed, ["source_kind", "source", "item"], ["page", "position"], ["description", "list_price"])
     return first.select(*STANDARD_COLUMNS)

@@ -24,6 +24,9 @@ INVOICE_HEADERS = {"FECHA": "sold_at", "ITEM": "item", "DESCRIPCION": "descripti
                    "VENDEDOR": "seller", "CITY": "city", "DEPARTAMENTO": "department",
                    "DESCLINEA": "product_line", "QTYSHIP": "qty", "NETO": "net", "COST": "unit_cost"}
 
+# Budget amounts keep their decimals until they are truncated or summed.
+AMOUNT = "decimal(38,18)"
+
 # Budget block D7:M18: sheet column number and the field it holds.
 BUDGET_AMOUNTS = {5: "prior", 6: "prior_cum", 7: "budget", 8: "budget_cum", 9: "actual",
                   10: "actual_cum"}
@@ -33,10 +36,9 @@ BUDGET_RATIOS = {11: "attainment", 12: "cum_vs_prior", 13: "cum_vs_budget"}
 def read_cell_timestamp(c) -> F.Column:
     """A date or date-time cell (``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``) as timestamp_ntz."""
     text = strip_ws(c)
-    parsed = F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
-                        F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
     shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
-    return F.when(shaped, parsed.cast("timestamp_ntz"))
+    # Read without a time zone, so hours that daylight saving skips stay as written.
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
 
 
 def _invoice_headers(cells: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def budget_sheet(cells: DataFrame) -> DataFrame:
     block = sheet.where(F.col("row_no").between(7, 18) & F.col("col_no").between(4, 13))
     wide = pivot_columns(block, {4: "month", **{c: f"_{n}" for c, n in {**BUDGET_AMOUNTS, **BUDGET_RATIOS}.items()}})
     joined = spine.join(wide, [*SHEET, "row_no"], "left")
-    amounts = [truncate_long(F.coalesce(read_cell_number(F.col(f"_{n}"), "decimal(38,6)"), F.lit(0))).alias(n)
+    amounts = [truncate_long(F.coalesce(read_cell_number(F.col(f"_{n}"), AMOUNT), F.lit(0))).alias(n)
                for n in BUDGET_AMOUNTS.values()]
     ratios = [read_cell_number(F.col(f"_{n}"), "double").alias(n) for n in BUDGET_RATIOS.values()]
     return joined.select("file", "row_no", "month", *amounts, *ratios)
@@ -156,7 +158,7 @@ def budget_by_month(cells: DataFrame, year: int) -> DataFrame:
     g = (sheet.where((F.col("col_no") == 7) & F.col("row_no").between(7, 18))
          .join(for_year, SHEET, "left_semi"))
     return g.groupBy((F.col("row_no") - 6).cast("int").alias("mon")).agg(
-        F.sum(F.coalesce(read_cell_number("value", "decimal(38,6)"), F.lit(0))).alias("budget"))
+        F.sum(F.coalesce(read_cell_number("value", AMOUNT), F.lit(0))).alias("budget"))
 
 
 _NUM = "^-?[0-9]+(\\.[0-9]+)?$"
@@ -220,7 +222,7 @@ w AS (SELECT s.file, s.row_no,
       FROM spine s LEFT JOIN b ON b.file = s.file AND b.sheet_no = s.sheet_no AND b.row_no = s.row_no
       GROUP BY s.file, s.sheet_no, s.row_no)
 SELECT file, row_no, month,
-       {', '.join(f"CAST(trunc(coalesce({_cell_number_sql(f'c{c}', 'DECIMAL(38,6)')}, 0)) AS BIGINT) AS {n}"
+       {', '.join(f"CAST(trunc(coalesce({_cell_number_sql(f'c{c}', AMOUNT.upper())}, 0)) AS BIGINT) AS {n}"
                   for c, n in BUDGET_AMOUNTS.items())},
        {', '.join(f"{_cell_number_sql(f'c{c}', 'DOUBLE')} AS {n}" for c, n in BUDGET_RATIOS.items())}
 FROM w

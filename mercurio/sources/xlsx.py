@@ -2,16 +2,19 @@
 
 Workbooks are read with Spark's ``binaryFile`` source; each task decodes whole files
 with a small reader over the zip container and its XML parts (shared strings, inline
-strings, numbers, booleans, errors and cached formula results, kept as stored text).
+strings, numbers, booleans, errors and cached formula results, kept as stored text). Numbers
+in a date format are rendered as ISO text, as the loaders of invoice sheets expect.
 A workbook cannot be split, so the parallelism is one task per group of files. Sheets
-that cannot be parsed are skipped when asked, otherwise they fail the job.
+and files that cannot be read are skipped when asked, otherwise they fail the job.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -24,6 +27,11 @@ CELL_SCHEMA = "file string, sheet string, sheet_no int, row_no long, col_no int,
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Built-in number formats that show dates or times.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# What a format shows literally: quoted text, escaped characters, colours and locales.
+_LITERAL = re.compile(r'"[^"]*"|\\.|\[[^]]*]')
+_UNREADABLE = (KeyError, ValueError, IndexError, ET.ParseError, zlib.error, zipfile.BadZipFile, EOFError, OverflowError)
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
@@ -62,7 +70,33 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in root.iter(f"{_MAIN}si")]
 
 
-def _cells(data: bytes, shared: list[str]) -> Iterator[tuple[int, int, str]]:
+def _date_styles(book: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show dates."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    root = ET.fromstring(book.read("xl/styles.xml"))
+    dates = {str(n) for n in _DATE_FORMATS}
+    for fmt in root.iter(f"{_MAIN}numFmt"):
+        if re.search("[dmyhs]", _LITERAL.sub("", fmt.get("formatCode", "")), re.IGNORECASE):
+            dates.add(fmt.get("numFmtId"))
+    styles = root.find(f"{_MAIN}cellXfs")
+    return {str(n) for n, xf in enumerate(styles if styles is not None else ()) if xf.get("numFmtId") in dates}
+
+
+def _first_day(book: zipfile.ZipFile) -> dt.datetime:
+    """Day 0 of the workbook's date numbers; some count from 1904."""
+    properties = ET.fromstring(book.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    since_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+
+
+def date_text(number: str, first_day: dt.datetime) -> str:
+    """A stored date number as ``yyyy-MM-dd``, with the time to the second if it has one."""
+    moment = first_day + dt.timedelta(seconds=round(float(number) * 86_400))
+    return moment.isoformat(" ") if moment.time() != dt.time() else moment.date().isoformat()
+
+
+def _cells(data: bytes, shared: list[str], date_styles: set[str], first_day: dt.datetime) -> Iterator[tuple[int, int, str]]:
     """(row, column, text) of every non-empty cell of one sheet part."""
     for c in ET.fromstring(data).iter(f"{_MAIN}c"):
         m = _REF.match(c.get("r", ""))
@@ -78,6 +112,8 @@ def _cells(data: bytes, shared: list[str]) -> Iterator[tuple[int, int, str]]:
             value = "TRUE" if v is not None and v.text == "1" else "FALSE"
         else:
             value = v.text if v is not None and v.text is not None else ""
+            if kind == "n" and value and c.get("s", "0") in date_styles:
+                value = date_text(value, first_day)
         if value != "":
             yield int(m.group(2)), column_number(m.group(1)), value
 
@@ -85,16 +121,20 @@ def _cells(data: bytes, shared: list[str]) -> Iterator[tuple[int, int, str]]:
 def decode_workbook(name: str, content: bytes, skip_unreadable: bool = False) -> list[tuple]:
     """Rows ``(file, sheet, sheet_no, row_no, col_no, value)`` of one workbook's bytes."""
     rows = []
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        shared = _shared_strings(book)
-        for sheet_no, (sheet, part) in enumerate(_sheets(book), start=1):
-            try:
-                cells = list(_cells(book.read(part), shared))
-            except (KeyError, ValueError, IndexError, ET.ParseError):
-                if skip_unreadable:
-                    continue
-                raise
-            rows.extend((name, sheet, sheet_no, r, c, v) for r, c, v in cells)
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as book:
+            shared, date_styles, first_day = _shared_strings(book), _date_styles(book), _first_day(book)
+            for sheet_no, (sheet, part) in enumerate(_sheets(book), start=1):
+                try:
+                    cells = list(_cells(book.read(part), shared, date_styles, first_day))
+                except _UNREADABLE:
+                    if skip_unreadable:
+                        continue
+                    raise
+                rows.extend((name, sheet, sheet_no, r, c, v) for r, c, v in cells)
+    except _UNREADABLE:
+        if not skip_unreadable:
+            raise
     return rows
 
 
@@ -106,11 +146,10 @@ def workbook_decode(spark: SparkSession, directory: str, skip_unreadable: bool =
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for path, content in zip(batch["path"], batch["content"]):
                 name = path.split(root + "/", 1)[-1] if (root + "/") in path else path
-                rows.extend(decode_workbook(name, bytes(content), skip_unreadable))
-            yield pd.DataFrame(rows, columns=["file", "sheet", "sheet_no", "row_no", "col_no", "value"])
+                rows = decode_workbook(name, bytes(content), skip_unreadable)
+                yield pd.DataFrame(rows, columns=["file", "sheet", "sheet_no", "row_no", "col_no", "value"])
 
     return files.mapInPandas(decode, CELL_SCHEMA).select(
         "file", "sheet", F.col("sheet_no").cast("int"), F.col("row_no").cast("long"),

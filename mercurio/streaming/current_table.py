@@ -29,7 +29,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from pyspark.sql.utils import AnalysisException
 
 from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS, materialize, release_kept
+from mercurio.operators.current import LINE_COLUMNS, clustered, materialize, release_kept
 
 LINE_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("row_no", LongType()),
@@ -58,7 +58,7 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
