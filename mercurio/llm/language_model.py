@@ -24,6 +24,7 @@ import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +40,13 @@ TABLE_BITS = 19
 LEAST_SHARE = 1 / 2048  # of all tokens that pass a choice for contexts to matter to it
 SEGMENTS = 64
 TEXTS_AT_ONCE = 500
-TOKENS_AT_ONCE = 20_000
+TOKENS_AT_ONCE = 2_500  # so that a stretch's arrays stay in the processor's cache
 COUNTED_AT_ONCE = 300_000
 FIRST_STRETCH = 64
 PRIOR = 0.4           # added to both counts of a choice
 GATES = 16
 INPUTS = 4            # three predictors and a constant
+LEARNING_STEP = 0.05
 STIFFNESS = 50.0      # how slowly weights leave their start
 SMALLEST = 1e-6       # probability that any choice keeps
 END, ESCAPE = 0, 1    # symbols before those of known words
@@ -101,10 +103,13 @@ class Codes:
     def symbols(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(symbols, text of each, place in its text) of all tokens, ends included."""
         lengths = np.array([len(t) + 1 for t in texts])
-        find = self.symbol.get
-        flat = np.fromiter((s for t in texts for s in (*(find(w, ESCAPE) for w in t), END)), np.int32, lengths.sum())
+        stops = np.cumsum(lengths)
+        words = np.ones(lengths.sum(), bool)
+        words[stops - 1] = False
+        flat = np.full(len(words), END, np.int64)
+        flat[words] = np.fromiter(map(self.symbol.get, chain.from_iterable(texts), repeat(ESCAPE)), np.int64, len(words) - len(texts))
         owner = np.repeat(np.arange(len(texts)), lengths)
-        return flat, owner, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        return flat, owner, np.arange(len(flat)) - np.repeat(stops - lengths, lengths)
 
     def contexts(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
         """For each token, hashes of the last very common word before it and of the previous token."""
@@ -117,11 +122,13 @@ class Codes:
 
     def choices(self, symbols: np.ndarray, contexts: np.ndarray):
         """(choices of each token, keys, bits): keys are the nodes and the slots of both contexts."""
-        count = self.starts[symbols + 1] - self.starts[symbols]
-        at = np.arange(count.sum()) + np.repeat(self.starts[symbols] - np.cumsum(count) + count, count)
-        node = self.nodes[at]
-        mark = self.mark[node]
-        return count, (node, np.repeat(contexts[0], count) ^ mark, np.repeat(contexts[1], count) ^ mark), self.bits[at]
+        first = self.starts.take(symbols)
+        count = self.starts.take(symbols + 1) - first
+        ends = np.cumsum(count)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)
+        node = self.nodes.take(at)
+        mark = self.mark.take(node)
+        return count, (node, np.repeat(contexts[0], count) ^ mark, np.repeat(contexts[1], count) ^ mark), self.bits.take(at)
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -189,15 +196,20 @@ def _logistic(z: np.ndarray) -> np.ndarray:
 
 
 def first_weights() -> np.ndarray:
-    """Weights to start from: one row per input, one column per gate."""
-    return np.repeat(np.array([[0.3], [0.4], [0.4], [0.0]], np.float32), GATES, axis=1)
+    """Weights to start from: one row per gate, one column per input."""
+    return np.repeat(np.array([[0.3, 0.4, 0.4, 0.0]], np.float32), GATES, axis=0)
 
 
-def mix(weights: np.ndarray, x: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
-    """Weighted sum of the log odds; the last weight is added as it is."""
-    z = weights[-1][gate]
-    for w, odds in zip(weights, x):
-        z += w[gate] * odds
+def how_often(seen: np.ndarray) -> np.ndarray:
+    """0 to 3: never, seldom, sometimes and often seen."""
+    return (seen > 0).view(np.uint8) + (seen > 8) + (seen > 100)
+
+
+def mix(weights: np.ndarray, x: list[np.ndarray]) -> np.ndarray:
+    """Weighted sum of the log odds, one row of weights per choice; the last weight is added as it is."""
+    z = weights[:, -1].copy()
+    for k, odds in enumerate(x):
+        z += weights[:, k] * odds
     return z
 
 
@@ -206,18 +218,17 @@ def learn_stretch(weights: np.ndarray, tables: np.ndarray, keys: tuple[np.ndarra
     and input, then add the choices to the counts."""
     x, gate = [], np.zeros(len(bit), np.uint8)
     for k, key in enumerate(keys):
-        flat = tables[k].reshape(-1)
-        zeros, ones = flat[2 * key].astype(np.float32), flat[2 * key + 1].astype(np.float32)
+        zeros, ones = tables[k].take(key, axis=0).astype(np.float32).T
         x.append(np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR))))
         if k:
-            zeros += ones
-            gate = 4 * gate + (zeros > 0) + (zeros > 8) + (zeros > 100)
-        np.add.at(flat, 2 * key + bit, np.uint32(1))
-    p = _logistic(mix(weights, x, gate))
+            gate = 4 * gate + how_often(zeros + ones)
+        np.add.at(tables[k].reshape(-1), 2 * key + bit, np.uint32(1))
+    p = _logistic(mix(weights.take(gate, axis=0), x))
     miss, spread = bit - p, p * (1 - p)
+    gate = gate.astype(np.int64)
     for k, odds in enumerate([*x, np.float32(1)]):
         pull, steep = np.bincount(gate, miss * odds, GATES), np.bincount(gate, spread * odds * odds, GATES)
-        weights[k] += (0.3 * pull / (steep + STIFFNESS)).astype(np.float32)
+        weights[:, k] += (LEARNING_STEP * pull / (steep + STIFFNESS)).astype(np.float32)
 
 
 class Mixer:
@@ -227,20 +238,19 @@ class Mixer:
         self.codes, self.weights = codes, weights
         smoothed = tables + np.float32(PRIOR)
         self.odds = np.log(smoothed[:, :, 1] / smoothed[:, :, 0])
-        seen = tables[1:].sum(axis=2)
-        self.seen = (seen > 0).astype(np.uint8) + (seen > 8) + (seen > 100)
+        self.seen = how_often(tables[1:].sum(axis=2))
 
     def inputs(self, keys: tuple[np.ndarray, ...]) -> tuple[list[np.ndarray], np.ndarray]:
         """Log odds of a 1 by each predictor, and the gate: how often both contexts were seen."""
-        return [odds[key] for odds, key in zip(self.odds, keys)], 4 * self.seen[0][keys[1]] + self.seen[1][keys[2]]
+        return [odds.take(key) for odds, key in zip(self.odds, keys)], 4 * self.seen[0].take(keys[1]) + self.seen[1].take(keys[2])
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """Natural log probability of each text's symbols, its weights refined as it is read."""
         symbols, owner, place = self.codes.symbols(texts)
         contexts = self.codes.contexts(symbols, place)
         total = np.bincount(owner, self.codes.rest[symbols], len(texts))
-        own = np.zeros((INPUTS, len(texts)), np.float32)
-        pull, steep = np.zeros((INPUTS, len(texts))), np.zeros((INPUTS, len(texts)))
+        own = np.zeros((len(texts), INPUTS), np.float32)
+        pull, steep = np.zeros((len(texts), INPUTS)), np.zeros((len(texts), INPUTS))
         stretch = np.log2(place // FIRST_STRETCH + 1).astype(np.int8)
         last = stretch.max()
         for number in range(last + 1):
@@ -248,18 +258,20 @@ class Mixer:
             for at in range(0, len(tokens), TOKENS_AT_ONCE):
                 some = tokens[at:at + TOKENS_AT_ONCE]
                 count, keys, bit = self.codes.choices(symbols[some], contexts[:, some])
-                text = np.repeat(owner[some], count)
+                # Choices of a text are neighbours, at least one per token: sums per text are sums of runs.
+                first = np.flatnonzero(np.diff(owner[some], prepend=-1))
+                texts_here, runs = owner[some[first]], (np.cumsum(count) - count)[first]
                 x, gate = self.inputs(keys)
-                z = mix(self.weights, x, gate)
+                weights = self.weights.take(gate, axis=0)
                 if number:
-                    z += mix(own, x, text)
-                p = _logistic(z)
-                total += np.bincount(text, np.log(np.where(bit, p, 1 - p)), len(texts))
+                    weights += np.repeat(own[texts_here], np.diff(runs, append=len(bit)), axis=0)
+                p = _logistic(mix(weights, x))
+                total[texts_here] += np.add.reduceat(np.log(np.where(bit, p, 1 - p)), runs, dtype=float)
                 if number < last:
                     miss, spread = bit - p, p * (1 - p)
                     for k, odds in enumerate([*x, np.float32(1)]):
-                        pull[k] += np.bincount(text, miss * odds, len(texts))
-                        steep[k] += np.bincount(text, spread * odds * odds, len(texts))
+                        pull[texts_here, k] += np.add.reduceat(miss * odds, runs)
+                        steep[texts_here, k] += np.add.reduceat(spread * odds * odds, runs)
             own = (own + 0.3 * pull / (steep + STIFFNESS)).astype(np.float32)
             pull[:] = 0
         return total
@@ -278,10 +290,13 @@ def _score(shared):
         log_count = np.log10(codes.counts + 1.0)
         row = TaskContext.get().partitionId() << 33
         for batch, texts in _texts(batches, 2):
-            symbols, owner, _ = codes.symbols(texts)
+            symbols, owner, place = codes.symbols(texts)
             n = len(texts)
             known = symbols != ESCAPE
-            rare = [[xxh64_intdigest(w) - (1 << 63) for w in words if w not in codes.symbol] for words in texts]
+            rare: list[list[int]] = [[] for _ in texts]
+            escaped = np.flatnonzero(~known)
+            for text, at in zip(owner[escaped].tolist(), place[escaped].tolist()):
+                rare[text].append(xxh64_intdigest(texts[text][at]) - (1 << 63))
             yield pa.record_batch([
                 pa.array(np.arange(row, row + n)), batch.column(0), batch.column(1), pa.array(np.bincount(owner, minlength=n)),
                 pa.array([sum(map(len, words)) + len(words) for words in texts], pa.int64()),
@@ -324,7 +339,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         _add_segments, "segment long, counts binary").collect()) or [None]
     tables = (np.concatenate([np.frombuffer(s["counts"], np.float32) for s in segments]) if segments
               else np.zeros(6 * 1 << TABLE_BITS, np.float32)).reshape(3, -1, 2)
-    weights = np.frombuffer(weights["counts"], np.float32).reshape(INPUTS, GATES) if segments else first_weights()
+    weights = np.frombuffer(weights["counts"], np.float32).reshape(GATES, INPUTS) if segments else first_weights()
     shared = context.broadcast((codes, tables, weights))
 
     scored = materialize(rows.mapInArrow(_score(shared), _SCORED))

@@ -56,7 +56,8 @@ def _second(mixer, codes, symbol):
     symbols = np.array([2, symbol])
     contexts = codes.contexts(symbols, np.arange(2))
     _, keys, bit = codes.choices(symbols[1:], contexts[:, 1:])
-    p = lm._logistic(lm.mix(mixer.weights, *mixer.inputs(keys)))
+    x, gate = mixer.inputs(keys)
+    p = lm._logistic(lm.mix(mixer.weights[gate], x))
     return np.log(np.where(bit, p, 1 - p)).sum() + codes.rest[symbols[1]]
 
 
