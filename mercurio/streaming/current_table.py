@@ -14,7 +14,8 @@ current-lines table:
 
 The merge is idempotent: replaying a batch after a failure rewrites the same partitions
 with the same rows, and the stream's checkpoint makes a restart resume after the last
-committed batch. Refreshers run after each upsert to bring derived result tables up to
+committed batch. The rows that a batch replaces are first saved beside that checkpoint, so a
+replay still knows which results the removed rows belonged to. Refreshers run after each upsert to bring derived result tables up to
 date for the rows the batch touched.
 """
 
@@ -62,49 +63,52 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*partition_cols).parquet(path))
 
 
-def upsert_current_lines(batch: DataFrame, table_path: str) -> DataFrame:
+def _is_written(spark: SparkSession, folder: str) -> bool:
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
+def upsert_current_lines(batch: DataFrame, table_path: str, replaced_path: str) -> DataFrame:
     """Merge one batch of loaded lines into the current table; returns the touched rows.
 
-    The returned frame (materialised) holds the touched workbooks' rows from before the
-    merge and after it, for refreshers to find what changed.
+    The returned frame (read from written tables) holds the touched workbooks' rows from before
+    the merge and after it, for refreshers to find what changed. The rows from before are saved
+    in ``replaced_path``, a folder of this batch alone; when the batch is replayed they are taken
+    from there, as the table may already hold the merged rows.
     """
     spark = batch.sparkSession
     batch = batch.select(*LINE_COLUMNS)
-    # A micro-batch carries a bounded number of workbooks; naming them lets the read of
-    # the stored table prune to exactly their partitions.
-    touched = [r.source_file for r in batch.select("source_file").distinct().collect()]
-    stored = read_current_table(spark, table_path)
-    if stored is not None:
-        before = stored.where(F.col("source_file").isin(touched))
-        candidates = before.unionByName(batch)
-    else:
-        before = None
-        candidates = batch
-    merged = materialize(current_lines(candidates).select(*LINE_COLUMNS))
-    changed = merged if before is None else merged.unionByName(materialize(before))
+    if not _is_written(spark, replaced_path):
+        # A micro-batch carries a bounded number of workbooks; naming them lets the read of
+        # the stored table prune to exactly their partitions.
+        touched = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        stored = read_current_table(spark, table_path)
+        before = batch.limit(0) if stored is None else stored.where(F.col("source_file").isin(touched))
+        # Appending to what an interrupted attempt left is safe: repeated rows collapse in the merge.
+        before.write.mode("append").parquet(replaced_path)
+    before = spark.read.schema(LINE_SCHEMA).parquet(replaced_path)
+    merged = materialize(current_lines(before.unionByName(batch)).select(*LINE_COLUMNS))
     overwrite_partitions(merged, table_path, ["source_file"])
-    return changed
+    return merged.unionByName(before)
 
 
 def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path: str,
                                checkpoint_dir: str, refreshers: Sequence[Refresher] = (),
-                               max_files_per_trigger: int | None = None,
+                               max_files_per_trigger: int = 1_000,
                                available_now: bool = True):
     """Start the stream that keeps ``table_path`` current; returns the StreamingQuery.
 
     Landing files are read in arrival order; ``max_files_per_trigger`` bounds a batch.
     With ``available_now`` the query processes what has landed and stops.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing_dir)
+    stream = (spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(landing_dir))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         try:
-            changed = upsert_current_lines(batch, table_path)
+            changed = upsert_current_lines(batch, table_path, f"{checkpoint_dir}/replaced_rows/{batch_id}")
             for refresh in refreshers:
                 refresh(spark, table_path, changed, batch_id)
         finally:
