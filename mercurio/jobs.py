@@ -16,7 +16,7 @@ from mercurio import params
 from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.functions import alnum_key, nonempty
-from mercurio.plans import (approx, batch, budget, families, inventory, learning, periods, pricing,
+from mercurio.plans import (approx, batch, budget, customers, families, inventory, learning, periods, pricing,
                             quality, sales)
 from mercurio.session import checkpoint_root
 from mercurio.sources import delimited, pdf_text, price_lists, sheets, workbooks
@@ -360,6 +360,11 @@ def report_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.run_report_catalogue(spark, data_dir, out, params.AS_OF)
 
 
+def lost_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who used to buy regularly and have stopped."""
+    return customers.lost_customers(_lines(spark, data_dir, "sold_at", "customer_tax_id", "seller", "qty", "net"))
+
+
 def invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines no report can use (no sale time, item, quantity or net), with reasons."""
     return quality.quarantine_lines(_lines(spark, data_dir, *LINE_COLUMNS))

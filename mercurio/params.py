@@ -24,3 +24,6 @@ LATE_DAYS = 45
 HEAVY_HITTER_SHARE = 0.01
 CLASSIFIER_CUTOFF = dt.date(2025, 7, 1)
 FORECAST_MONTHS = 3
+CUSTOMERS_AS_OF = dt.date(2026, 1, 1)
+QUIET_MONTHS = 3
+ACTIVE_MONTHS = 3
