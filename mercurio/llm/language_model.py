@@ -2,9 +2,9 @@
 
 Tokens are words in lower case (A to Z only), then one end per text. The ``KNOWN_WORDS`` most
 frequent words, the end and an escape each have a Huffman code; a text is a row of binary
-choices along these codes. Choices that few tokens pass follow their counts. For all others several
-predictors state the odds: how often the choice fell either way in training overall, after the
-last very common word (which tells the language), and after the previous token. The last two keep
+choices along these codes. For each choice several predictors state the odds: how often it fell
+either way in training overall, after the last very common word (which tells the language), and
+after the previous token. The last two keep
 their counts in hashed tables of ``2 ** TABLE_BITS`` slots. Their log odds are summed with weights
 that a gate picks by how much each context has been seen, which is logistic mixing. The weights are
 learned online: every task reads its training texts once, predicts each stretch from the counts so
@@ -37,7 +37,6 @@ from mercurio.operators.current import materialize
 KNOWN_WORDS = 1 << 17
 COMMON_WORDS = 256
 TABLE_BITS = 19
-LEAST_SHARE = 1 / 2048  # of all tokens that pass a choice for contexts to matter to it
 SEGMENTS = 64
 TEXTS_AT_ONCE = 500
 TOKENS_AT_ONCE = 2_500  # so that a stretch's arrays stay in the processor's cache
@@ -57,12 +56,10 @@ def tokenize(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def huffman_codes(counts: np.ndarray, least_share: float = 0.0):
-    """(starts, nodes, bits, rest) of a Huffman code, symbol by symbol.
+def huffman_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, nodes, bits) of a Huffman code, symbol by symbol.
 
-    Symbol i chooses ``bits`` at inner ``nodes`` from ``starts[i]`` to ``starts[i + 1]``. Only nodes
-    that ``least_share`` of all tokens pass are listed, numbered from 0; ``rest`` is the log
-    probability, by counts alone, of the choices below them.
+    Symbol i chooses ``bits`` at inner ``nodes``, numbered from 0, from ``starts[i]`` to ``starts[i + 1]``.
     """
     heap = [(int(c), i) for i, c in enumerate(counts)]
     heapq.heapify(heap)
@@ -75,20 +72,16 @@ def huffman_codes(counts: np.ndarray, least_share: float = 0.0):
         side[y] = 1
         heapq.heappush(heap, (a + b, len(mass)))
         mass.append(a + b)
-    root, least = len(mass) - 1, least_share * mass[-1]
-    number: dict[int, int] = {}
-    starts, nodes, bits, rest = [0], [], [], []
+    root = len(mass) - 1
+    starts, nodes, bits = [0], [], []
     for symbol in range(len(counts)):
         at = symbol
-        while at != root and mass[parent[at]] < least:
-            at = parent[at]
-        rest.append(math.log(mass[symbol] / mass[at]))
         while at != root:
-            nodes.append(number.setdefault(parent[at], len(number)))
+            nodes.append(parent[at] - len(counts))
             bits.append(side[at])
             at = parent[at]
         starts.append(len(nodes))
-    return np.array(starts), np.array(nodes, np.int64), np.array(bits, np.int8), np.array(rest)
+    return np.array(starts), np.array(nodes, np.int64), np.array(bits, np.int8)
 
 
 class Codes:
@@ -97,7 +90,7 @@ class Codes:
     def __init__(self, words: list[bytes], counts: list[int], ends: int, escapes: int):
         self.symbol = {w: i + 2 for i, w in enumerate(words)}
         self.counts = np.array([ends, 0, *counts], np.int64)
-        self.starts, self.nodes, self.bits, self.rest = huffman_codes(np.array([ends + 1, escapes + 1, *counts]), LEAST_SHARE)
+        self.starts, self.nodes, self.bits = huffman_codes(np.array([ends + 1, escapes + 1, *counts]))
         self.mark = np.random.default_rng(0).integers(0, 1 << TABLE_BITS, len(words) + 2)  # spreads nodes over slots
 
     def symbols(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,7 +241,7 @@ class Mixer:
         """Natural log probability of each text's symbols, its weights refined as it is read."""
         symbols, owner, place = self.codes.symbols(texts)
         contexts = self.codes.contexts(symbols, place)
-        total = np.bincount(owner, self.codes.rest[symbols], len(texts))
+        total = np.zeros(len(texts))
         own = np.zeros((len(texts), INPUTS), np.float32)
         pull, steep = np.zeros((len(texts), INPUTS)), np.zeros((len(texts), INPUTS))
         stretch = np.log2(place // FIRST_STRETCH + 1).astype(np.int8)

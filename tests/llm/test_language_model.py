@@ -58,7 +58,20 @@ def _second(mixer, codes, symbol):
     _, keys, bit = codes.choices(symbols[1:], contexts[:, 1:])
     x, gate = mixer.inputs(keys)
     p = lm._logistic(lm.mix(mixer.weights[gate], x))
-    return np.log(np.where(bit, p, 1 - p)).sum() + codes.rest[symbols[1]]
+    return np.log(np.where(bit, p, 1 - p)).sum()
+
+
+def test_rare_words_are_predicted_from_the_word_before():
+    names = [b"w%d" % i for i in range(10_000)]
+    codes = lm.Codes(names, [20] * len(names), 20, 0)
+    tables, weights = np.zeros((3, 1 << lm.TABLE_BITS, 2), np.uint32), lm.first_weights()
+    symbols, _, place = codes.symbols([names] * 20)
+    _, keys, bit = codes.choices(symbols, codes.contexts(symbols, place))
+    lm.learn_stretch(weights, tables, keys, bit)
+    mixer = lm.Mixer(codes, tables.astype(np.float32), weights)
+    scores = np.array([_second(mixer, codes, symbol) for symbol in range(2, 10_002)])
+    second, best = np.argsort(scores)[-2:]
+    assert best == 1 and scores[best] > scores[second] + 1
 
 
 def test_empty_table_and_no_training_texts(spark):
