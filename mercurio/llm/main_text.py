@@ -3,9 +3,10 @@
 A page is read once as a stream of parser events. Each block element is a line: its text, the
 number of tags in it, and the elements around it. A line's density is its text length by its
 tags. The densities are smoothed with a Gaussian window and split by a threshold, their standard
-deviation, into a dense and a thin cluster. The content region is the innermost element that
-holds nearly all text of the dense lines; every line in it is returned in page order, so short
-paragraphs stay. Elements that never hold an article's text (navigation, headers, footers, asides,
+deviation, into a dense and a thin cluster. The innermost element that holds nearly all text of
+the dense lines is widened to the article or main element around it, or else to the outermost
+element that adds no line made of links. Every line in it is returned in page order, so headings,
+leads and short paragraphs stay. Elements that never hold an article's text (navigation, headers, footers, asides,
 forms, scripts, styles) and elements whose class, id or role names a menu, an advert, a notice or
 comments are left out wherever they are.
 
@@ -42,20 +43,23 @@ BESIDE = re.compile(
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, elements around it) of every block."""
+    """Collects (text, tags, elements around it) of every block, and which lines are mostly links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # name, number, left out
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.text: list[str] = []
-        self.tags = self.made = 0
+        self.content: set[int] = set()  # article and main elements
+        self.menu_like: list[bool] = []
+        self.tags = self.made = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.lines.append((text, self.tags, tuple(n for name, n, _ in self.open if name in BLOCKS)))
-        self.text, self.tags = [], 0
+            self.menu_like.append(2 * self.linked > len(text))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS or tag in SKIPPED:
@@ -74,6 +78,8 @@ class _Lines(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         beside = tag in SKIPPED or bool(named and tag not in ("html", "body", *CONTENT) and BESIDE.search(named))
         self.made += 1
+        if tag in CONTENT:
+            self.content.add(self.made)
         self.open.append((tag, self.made, beside or bool(self.open) and self.open[-1][2]))
 
     def leave(self, level: int) -> None:
@@ -91,6 +97,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
+            if any(name == "a" for name, _, _ in self.open):
+                self.linked += len(data.strip())
 
 
 def smooth(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
@@ -101,6 +109,21 @@ def smooth(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
     return np.convolve(values, window)[reach:reach + len(values)] / weight
 
 
+def _widened(region: int, parser: _Lines) -> int:
+    """The article or main element around a region, or the outermost element that adds no menu-like line."""
+    around = next(around for _, _, around in parser.lines if region in around)
+    outward = around[around.index(region)::-1]
+    content = next((element for element in outward if element in parser.content), None)
+    if content is not None:
+        return content
+    for element in outward[1:]:
+        if any(menu and element in around and region not in around
+               for (_, _, around), menu in zip(parser.lines, parser.menu_like)):
+            break
+        region = element
+    return region
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line, white space in a block turned into single spaces."""
     parser = _Lines()
@@ -122,6 +145,8 @@ def main_text(html: str | None) -> str:
         # The region is one block: its parent holds the short blocks beside it.
         around = next(around for _, _, around in lines if region in around)
         region = around[around.index(region) - 1] if around.index(region) else region
+    if region is not None:
+        region = _widened(region, parser)
     return "\n".join(text for text, _, around in lines if region is None or region in around)
 
 

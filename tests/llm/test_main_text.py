@@ -22,6 +22,10 @@ def page(article: str, before: str = "", after: str = "") -> str:
           f'<div class="comments"><p>{LONG}</p></div><aside><p>{LONG}</p></aside><form><p>{LONG}</p></form>'),
      f"H\n{LONG.strip()}\n{LONG.strip()}"),
     (page("<article><p>Tiny.</p></article>"), "Tiny."),
+    (page(f"<article><h1>T</h1><p>Lead.</p><div><p>{LONG}</p><p>{LONG}</p></div><p>End.</p></article>", "<div><a href=/c>Other</a></div>"),
+     f"T\nLead.\n{LONG.strip()}\n{LONG.strip()}\nEnd."),
+    (page(f"<div><h1>T</h1><p>Lead.</p><ul><li>{LONG}<li>{LONG}</ul></div>", "<div><a href=/c>Other</a></div>"),
+     f"T\nLead.\n{LONG.strip()}\n{LONG.strip()}"),
     (None, ""), ("", ""), ("<p>", ""), ("plain text", "plain text"), (page(""), ""),
 ])
 def test_article_is_whole_and_alone(html, text):
