@@ -8,7 +8,8 @@ the dense lines is widened to the article or main element around it, or else to
 element that adds no line made of links. Every line in it is returned in page order, so headings,
 leads and short paragraphs stay. Elements that never hold an article's text (navigation, headers, footers, asides,
 forms, scripts, styles) and elements whose class, id or role names a menu, an advert, a notice or
-comments are left out wherever they are.
+comments are left out wherever they are. Such a name does not count on an element around the page's
+article or around most of its text, as in a wrapper called ``with-sidebar``.
 
 Null and empty pages, and pages without content, give the empty text. Rows that repeat are each
 returned; an empty table gives no rows.
@@ -45,9 +46,13 @@ BESIDE = re.compile(
 class _Lines(HTMLParser):
     """Collects (text, tags, elements around it) of every block, and which lines are mostly links."""
 
-    def __init__(self):
+    def __init__(self, ignored: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.ignored = ignored  # elements whose class, id and role do not count
         self.open: list[tuple[str, int, bool]] = []  # name, number, left out
+        self.named: list[int] = []  # open elements named like something beside the article
+        self.named_text: Counter = Counter()  # characters by the named elements around them
+        self.articles: list[tuple[bool, tuple[int, ...]]] = []  # whether main, named elements around it
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.content: set[int] = set()  # article and main elements
@@ -76,13 +81,19 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        beside = tag in SKIPPED or bool(named and tag not in ("html", "body", *CONTENT) and BESIDE.search(named))
         self.made += 1
+        beside = bool(named and tag not in ("html", "body", *CONTENT) and BESIDE.search(named)) and self.made not in self.ignored
         if tag in CONTENT:
             self.content.add(self.made)
+            self.articles.append((tag == "main", tuple(self.named)))
+        if beside and tag not in SKIPPED:
+            self.named.append(self.made)
+        beside = beside or tag in SKIPPED
         self.open.append((tag, self.made, beside or bool(self.open) and self.open[-1][2]))
 
     def leave(self, level: int) -> None:
+        while self.named and self.named[-1] >= self.open[level][1]:
+            self.named.pop()
         del self.open[level:]
 
     def handle_endtag(self, tag):
@@ -95,6 +106,8 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if not any(name in SKIPPED for name, _, _ in self.open):
+            self.named_text[tuple(self.named)] += len(data.strip())
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
             if any(name == "a" for name, _, _ in self.open):
@@ -109,6 +122,20 @@ def smooth(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
     return np.convolve(values, window)[reach:reach + len(values)] / weight
 
 
+def _wrappers(parser: _Lines) -> frozenset[int]:
+    """Named elements around the article that has the fewest of them, or around most of the text."""
+    total = sum(parser.named_text.values())
+    held: Counter = Counter()
+    for named, n in parser.named_text.items():
+        held.update(dict.fromkeys(named, n))
+    most = [element for element, n in held.items() if 2 * n > total]
+    if not parser.articles:
+        return frozenset(most)
+    is_main, around = min(parser.articles, key=lambda a: (not a[0], len(a[1])))
+    # Without a main element, articles beside a longer text can be comments.
+    return frozenset(around if is_main or 2 * parser.named_text[()] <= total else ())
+
+
 def _widened(region: int, parser: _Lines) -> int:
     """The article or main element around a region, or the outermost element that adds no menu-like line."""
     around = next(around for _, _, around in parser.lines if region in around)
@@ -124,12 +151,20 @@ def _widened(region: int, parser: _Lines) -> int:
     return region
 
 
-def main_text(html: str | None) -> str:
-    """The article's blocks, one per line, white space in a block turned into single spaces."""
-    parser = _Lines()
-    parser.feed(html or "")
+def _read(html: str, ignored: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(ignored)
+    parser.feed(html)
     HTMLParser.close(parser)
     parser.end_line()
+    return parser
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks, one per line, white space in a block turned into single spaces."""
+    parser = _read(html or "")
+    wrappers = _wrappers(parser) if parser.named_text.keys() - {()} else None
+    if wrappers:
+        parser = _read(html or "", wrappers)
     lines = parser.lines
     if not lines:
         return ""

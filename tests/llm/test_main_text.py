@@ -26,6 +26,9 @@ def page(article: str, before: str = "", after: str = "") -> str:
      f"T\nLead.\n{LONG.strip()}\n{LONG.strip()}\nEnd."),
     (page(f"<div><h1>T</h1><p>Lead.</p><ul><li>{LONG}<li>{LONG}</ul></div>", "<div><a href=/c>Other</a></div>"),
      f"T\nLead.\n{LONG.strip()}\n{LONG.strip()}"),
+    (page(f'<div class="with-sidebar"><article><p>{LONG}</p></article><div class="sidebar"><p>Other.</p></div></div>'), LONG.strip()),
+    (page(f'<div id="no-sidebar"><div><h1>T</h1><p>{LONG}</p></div><div class="comments"><p>Nice.</p></div></div>'), f"T\n{LONG.strip()}"),
+    (page(f"<article><p>{LONG}</p></article>", after=f'<div class="comments">{f"<article><p>{LONG}</p></article>" * 5}</div>'), LONG.strip()),
     (None, ""), ("", ""), ("<p>", ""), ("plain text", "plain text"), (page(""), ""),
 ])
 def test_article_is_whole_and_alone(html, text):
