@@ -1,16 +1,16 @@
 """Toxicity scores by the nearest labelled examples.
 
-Terms are words, and the first letters of longer words, which catch inflected forms. From all
-labelled texts Spark counts in how many toxic and other texts each term occurs; the terms that
-tell the labels apart best are the vocabulary. Texts are TF-IDF vectors over it. At most
-``EXAMPLES`` labelled texts are examples, in an inverted index cut into blocks of ``BLOCK``
-examples that stores each term's greatest weight per block. A search adds these up to a bound on
-the cosine of any example in a block, takes blocks in descending order of the bound, and stops
-when no other block can hold a nearer example: the neighbours are the exact nearest ones.
-
-Neighbours vote with their cosine, and the vote is calibrated: labelled texts that are not
+Terms are words, and the first letters of longer words, which catch inflected forms. Texts are
+TF-IDF vectors of all their terms. From all labelled texts Spark counts in how many toxic and
+other texts each term occurs; a term whose share differs between them weighs more, none is left
+out. Up to ``EXAMPLES`` distinct labelled texts are examples in an inverted index, in which a
+search adds up the cosines of all examples that share a term: the neighbours are the exact nearest.
+Terms of no example change no neighbour and no score; in a text's length they count as never seen.
+
+Neighbours vote with their cosine, and the vote is calibrated: distinct labelled texts that are not
 examples are put in order of their vote, and a monotone step function gives the share of toxic
-ones. A text without any term of the vocabulary takes the share among labelled texts without any.
+ones, each text counted as often as it occurs. A text without neighbours takes the share among
+such texts, or among all if there is none.
 
 Null and empty texts have no terms. Texts labelled more than once count each time; null labels
 are left out. Rows that repeat are each scored. An empty table gives no rows; without labels
@@ -29,15 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercurio.operators.current import materialize
-
-VOCABULARY = 8_192
-LEAST_CHI_SQUARE = 60.0
-LEAST_TOXIC_SHARE = 0.5  # of the texts with a term, for the term to count as a sign
 STEM_LETTERS = 5
 EXAMPLES = 4_096
 CALIBRATION_TEXTS = 4_096
-BLOCK = 64
+COMMON_SHARE = 1 / 8   # of the examples; terms of more have a row of weights for all
+SMOOTHING = 2.0        # texts added to both counts of a term
 NEIGHBOURS = 15
 TOXIC_FROM = 0.7
 COUNTED_AT_ONCE = 300_000
@@ -78,95 +74,109 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary:
-    """Terms with their inverse document frequency; turns texts into unit vectors."""
+    """Weights of terms from the toxic texts and all texts they occur in; turns texts into unit vectors."""
 
-    def __init__(self, names: list[str], texts: list[int], total: int):
+    def __init__(self, names: list[str], toxic: list[int], texts: list[int], total_toxic: int, total: int):
         self.place = {t: i for i, t in enumerate(names)}
-        self.idf = np.log((1 + total) / (1 + np.array(texts, float)))
-
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """(places, weights), of length one; both empty for a text without known terms."""
-        found = [(self.place[t], n) for t, n in terms(text).items() if t in self.place]
-        if not found:
+        a, n = np.array(toxic, float), np.array(texts, float)
+        rate = (total_toxic + 1) / (total + 2)
+        told = np.log2((a + SMOOTHING * rate) / (n - a + SMOOTHING * (1 - rate)) * (1 - rate) / rate)
+        self.weight = np.log((2 + total) / (1 + n)) * (1 + np.abs(told))
+        self.unseen = math.log(2 + total)
+
+    def vector(self, found: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """(places, weights) of the known terms, of length one together with the unknown ones."""
+        known = [(self.place[t], n) for t, n in found.items() if t in self.place]
+        if not known:
             return np.zeros(0, int), np.zeros(0)
-        places, counts = np.array(found).T
-        weights = (1 + np.log(counts)) * self.idf[places]
-        length = math.sqrt((weights ** 2).sum())
-        return (places, weights / length) if length else (places[:0], weights[:0])
+        places, counts = np.array(known).T
+        weights = (1 + np.log(counts)) * self.weight[places]
+        others = sum((1 + math.log(n)) ** 2 for t, n in found.items() if t not in self.place)
+        return places, weights / math.sqrt((weights ** 2).sum() + others * self.unseen ** 2)
 
 
-class BlockMaxIndex:
-    """Inverted index of unit vectors with each term's greatest weight in each block."""
+class ExampleIndex:
+    """Inverted index of unit vectors; terms of many examples are rows of a full matrix."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], size: int):
         self.count = len(vectors)
-        self.blocks = -(-self.count // BLOCK)
-        self.greatest = np.zeros((size, self.blocks), np.float64)
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for row, (places, weights) in enumerate(vectors):
-            block, within = divmod(row, BLOCK)
-            np.maximum.at(self.greatest, (places, block), weights)
-            for place, weight in zip(places.tolist(), weights.tolist()):
-                postings.setdefault((block, place), []).append((within, weight))
-        self.postings = {k: (np.array([r for r, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
+        places = np.concatenate([np.zeros(0, int), *(p for p, _ in vectors)])
+        weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
+        rows = np.repeat(np.arange(self.count), [len(p) for p, _ in vectors])
+        held = np.bincount(places, minlength=size)
+        common = held > COMMON_SHARE * self.count
+        self.full_row = np.where(common, np.cumsum(common) - 1, -1)
+        self.full = np.zeros((int(common.sum()), self.count))
+        often = common[places]
+        self.full[self.full_row[places[often]], rows[often]] = weights[often]
+        order = np.argsort(places[~often], kind="stable")
+        self.rows, self.weights = rows[~often][order], weights[~often][order]
+        self.starts = np.concatenate([[0], np.cumsum(np.where(common, 0, held))])
 
     def nearest(self, places: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """(rows, cosines) of the k nearest examples with a cosine above 0; ties by row."""
-        bound = weights @ self.greatest[places] if len(places) else np.zeros(self.blocks)
-        rows, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(cosines) == k and bound[block] < cosines[-1] - 1e-9:
-                break
-            found = np.zeros(BLOCK)
-            for place, weight in zip(places.tolist(), weights.tolist()):
-                listed = self.postings.get((block, place))
-                if listed:
-                    found[listed[0]] += weight * listed[1]
-            some = np.flatnonzero(found > 0)
-            rows = np.concatenate([rows, block * BLOCK + some])
-            cosines = np.concatenate([cosines, found[some]])
-            best = np.lexsort((rows, -np.round(cosines, 9)))[:k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-
-def monotone_steps(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(vote, share of toxic texts) of the best rising step function: neighbours that fall are pooled."""
+        if not self.count or not len(places):
+            return np.zeros(0, int), np.zeros(0)
+        first = self.starts[places]
+        listed = self.starts[places + 1] - first
+        ends = np.cumsum(listed)
+        at = np.arange(ends[-1]) + np.repeat(first - ends + listed, listed)
+        found = np.bincount(self.rows[at], np.repeat(weights, listed) * self.weights[at], self.count).astype(float)
+        full = self.full_row[places]
+        common = np.zeros(len(self.full))
+        common[full[full >= 0]] = weights[full >= 0]
+        found += common @ self.full
+        least = np.partition(found, -k)[-k] - 1e-9 if self.count > k else 0
+        rows = np.flatnonzero((found > 0) & (found >= least))
+        rows = rows[np.lexsort((rows, -np.round(found[rows], 9)))[:k]]
+        return rows, found[rows]
+
+
+def monotone_steps(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(vote, share of toxic texts) of the best rising step function: neighbours that fall are pooled.
+
+    ``labels`` are toxic shares of ``texts`` equal texts each, one if not given.
+    """
     order = np.argsort(votes, kind="stable")
-    pools: list[list[float]] = []  # sum of labels, texts, greatest vote
-    for vote, label in zip(votes[order].tolist(), labels[order].tolist()):
-        pools.append([label, 1, vote])
+    texts = np.ones(len(votes)) if texts is None else texts
+    pools: list[list[float]] = []  # toxic texts, texts, greatest vote
+    for vote, label, n in zip(votes[order].tolist(), labels[order].tolist(), texts[order].tolist()):
+        pools.append([label * n, n, vote])
         while len(pools) > 1 and (pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1] or pools[-2][2] == pools[-1][2]):
-            label_sum, texts, greatest = pools.pop()
-            pools[-1] = [pools[-1][0] + label_sum, pools[-1][1] + texts, greatest]
+            label_sum, pooled, greatest = pools.pop()
+            pools[-1] = [pools[-1][0] + label_sum, pools[-1][1] + pooled, greatest]
     return np.array([p[2] for p in pools]), np.array([p[0] / p[1] for p in pools])
 
 
 class ToxicityModel:
-    """Vocabulary, index, labels of the examples, and calibration of their votes."""
-
-    def __init__(self, vocabulary: Vocabulary, examples: list[tuple], calibration: list[tuple], without_terms: float):
-        self.vocabulary, self.without_terms = vocabulary, without_terms
-        usable = [(name, toxic, v) for name, text, toxic in examples if len((v := vocabulary.vector(text))[0])]
-        self.names = [name for name, _, _ in usable]
-        self.labels = np.array([toxic for _, toxic, _ in usable], float)
-        self.index = BlockMaxIndex([v for _, _, v in usable], len(vocabulary.idf))
-        voted = [(vote, toxic) for _, text, toxic in calibration if (vote := self.vote(text)[0]) is not None]
-        self.votes, self.shares = monotone_steps(*np.array(voted, float).reshape(-1, 2).T)
-
-    def vote(self, text: str | None) -> tuple[float | None, np.ndarray, np.ndarray]:
+    """Vocabulary, index, labels of the examples, and calibration of their votes.
+
+    ``examples`` and ``calibration`` hold (id, terms with counts, toxic share, equal texts) of distinct texts.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, examples: list[tuple], calibration: list[tuple], toxic_share: float):
+        self.vocabulary = vocabulary
+        self.names = [name for name, *_ in examples]
+        self.labels = np.array([toxic for _, _, toxic, _ in examples], float)
+        self.index = ExampleIndex([vocabulary.vector(found) for _, found, _, _ in examples], len(vocabulary.place))
+        votes = [(self._vote(found)[0], toxic, n) for _, found, toxic, n in calibration]
+        self.votes, self.shares = monotone_steps(*np.array([v for v in votes if v[0] is not None], float).reshape(-1, 3).T)
+        alone = [(toxic * n, n) for vote, toxic, n in votes if vote is None]
+        self.without_terms = sum(t for t, _ in alone) / sum(n for _, n in alone) if alone else toxic_share
+
+    def _vote(self, found: dict[str, int]) -> tuple[float | None, np.ndarray, np.ndarray]:
         """Cosine-weighted share of toxic neighbours (None without any), and the neighbours."""
-        rows, cosines = self.index.nearest(*self.vocabulary.vector(text))
+        rows, cosines = self.index.nearest(*self.vocabulary.vector(found))
         return (float(cosines @ self.labels[rows] / cosines.sum()) if len(rows) else None), rows, cosines
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Calibrated score from 0 to 1, and the neighbours as evidence."""
-        vote, rows, cosines = self.vote(text)
+        vote, rows, cosines = self._vote(terms(text))
         if vote is None:
             return self.without_terms, []
         # Between two steps the score rises evenly, so that better votes keep better scores.
         score = float(np.interp(vote, self.votes, self.shares)) if len(self.votes) else vote
-        return score, [{"doc_id": self.names[r], "cosine": float(c), "toxic": int(self.labels[r])}
+        return score, [{"doc_id": self.names[r], "cosine": float(c), "toxic": int(self.labels[r] >= 0.5)}
                        for r, c in zip(rows.tolist(), cosines.tolist())]
 
 
@@ -176,36 +186,34 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
         F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("toxic") > 0).cast("int").alias("toxic"))
     total, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
-        return ToxicityModel(Vocabulary([], [], 0), [], [], 0.0)
+        return ToxicityModel(Vocabulary([], [], [], 0, 0), [], [], 0.0)
+    # Equal texts are one, however many there are, so that they neither crowd out others nor meet themselves.
+    distinct = labelled.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).agg(
+        F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    chosen = distinct.orderBy("digest").limit(EXAMPLES + CALIBRATION_TEXTS).collect()
+    digests = labelled.sparkSession.createDataFrame([(r["digest"], r["doc_id"]) for r in chosen], "chosen string, chosen_id long")
+    texts = labelled.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256)).join(
+        F.broadcast(digests), (F.col("digest") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
+    found = {r["digest"]: dict(zip(r["names"], r["counts"])) for r in texts.select("digest", "text").mapInArrow(
+        _list_terms, "digest string, names array<string>, counts array<long>").collect()}
+    sample = [(r["doc_id"], found[r["digest"]], r["toxic"], r["n"]) for r in chosen]
+    examples, calibration = sample[::2], sample[1::2]
+
+    names = sorted({t for _, listed, _, _ in examples for t in listed})
     counts = labelled.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, texts long").groupBy(
         "term").agg(F.sum("toxic").alias("a"), F.sum("texts").alias("n"))
-    # Chi-square of a term's texts against all: how far its toxic share is from the overall one.
-    rate = toxic / total
-    chi = F.pow(F.col("a") - F.col("n") * rate, F.lit(2.0)) / (F.col("n") * max(rate * (1 - rate), 1e-9)) / (
-        F.lit(1 + 1e-9) - F.col("n") / total)
-    chosen = counts.withColumn("chi", chi).where((F.col("chi") >= LEAST_CHI_SQUARE) & (F.col("a") >= F.col("n") * LEAST_TOXIC_SHARE)).orderBy(
-        F.desc("chi"), "term").limit(VOCABULARY).select("term", "n").collect()
-    vocabulary = Vocabulary([r["term"] for r in chosen], [r["n"] for r in chosen], total)
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            some = [len(vocabulary.vector(t.as_py())[0]) > 0 for t in batch.column(1)]
-            yield pa.record_batch([*batch.columns, pa.array(some)], [*batch.schema.names, "known"])
-    marked = materialize(labelled.mapInArrow(known, "doc_id long, text string, toxic int, known boolean"))
-    none = marked.where(~F.col("known")).agg(F.avg("toxic")).first()[0] or 0.0
-    sample = [tuple(r) for r in marked.where("known").orderBy(F.xxhash64("text"), "doc_id").limit(
-        EXAMPLES + CALIBRATION_TEXTS).select("doc_id", _key_terms(vocabulary)("text").alias("text"), "toxic").collect()]
-    return ToxicityModel(vocabulary, sample[::2], sample[1::2], none)
-
-
-def _key_terms(vocabulary: Vocabulary):
-    """Reduces a text to the words that matter to its vector, so that samples stay small."""
-    known = vocabulary.place
-
-    @F.pandas_udf("string")
-    def reduce(texts):
-        return texts.map(lambda t: " ".join(w for w in _WORDS((t or "").lower()) if w in known or w[:STEM_LETTERS] + "*" in known))
-    return reduce
+    wanted = labelled.sparkSession.createDataFrame(pa.table({"term": pa.array(names, pa.string())}))
+    known = counts.join(F.broadcast(wanted), "term").orderBy("term").collect()
+    vocabulary = Vocabulary([r["term"] for r in known], [r["a"] for r in known], [r["n"] for r in known], toxic, total)
+    return ToxicityModel(vocabulary, examples, calibration, toxic / total)
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(digest, terms, counts) of each text, so that long texts stay small."""
+    for batch in batches:
+        found = [terms(t.as_py()) for t in batch.column(1)]
+        yield pa.record_batch([batch.column(0), pa.array([list(f) for f in found], pa.list_(pa.string())),
+                               pa.array([list(f.values()) for f in found], pa.list_(pa.int64()))], ["digest", "names", "counts"])
 
 
 _EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))

@@ -7,7 +7,7 @@ import numpy as np
 from mercurio.llm import toxicity as tx
 
 
-def test_block_search_finds_the_exact_nearest():
+def test_search_finds_the_exact_nearest():
     rng = np.random.default_rng(0)
     rows = []
     for _ in range(500):
@@ -17,7 +17,7 @@ def test_block_search_finds_the_exact_nearest():
     dense = np.zeros((500, 60))
     for i, (p, w) in enumerate(rows):
         dense[i, p] = w
-    index = tx.BlockMaxIndex(rows, 60)
+    index = tx.ExampleIndex(rows, 60)
     for p, w in rows[:100]:
         found, cosines = index.nearest(p, w)
         want = np.sort((dense @ dense[[i for i, r in enumerate(rows) if r[0] is p][0]]))[::-1][:tx.NEIGHBOURS]
@@ -57,6 +57,19 @@ def test_held_out_texts_are_told_apart(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, r in got.items() if not r.predicted}
 
 
+def test_every_text_meets_examples_and_copies_take_one_place(spark, monkeypatch):
+    """Few texts, none with a frequent sign, and one text that would fill the sample; all made up for the test."""
+    monkeypatch.setattr(tx, "EXAMPLES", 20)
+    monkeypatch.setattr(tx, "CALIBRATION_TEXTS", 20)
+    rows = [(i, "the same words again", 0) for i in range(300)] + [
+        (1000 + i, f"the {'grolk' if i % 2 else 'plain'} story {'abcdefghij'[i % 10]}{'klmn'[i // 10]}", i % 2) for i in range(39)]
+    model = tx.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert len(model.names) == len(set(model.names)) == 20 and sum(name < 1000 for name in model.names) <= 1
+    (score, evidence), (other, _) = model.score("the grolk"), model.score("the plain")
+    assert evidence and score > 0.9 and other < 0.1
+    assert model.score("story")[1]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     model = tx.learn_toxicity(empty)
