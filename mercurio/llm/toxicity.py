@@ -148,18 +148,22 @@ def monotone_steps(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray | No
     return np.array([p[2] for p in pools]), np.array([p[0] / p[1] for p in pools])
 
 
+def _unpacked(found: tuple[pa.ListScalar, pa.ListScalar]) -> dict[str, int]:
+    return dict(zip(found[0].as_py(), found[1].as_py()))
+
+
 class ToxicityModel:
     """Vocabulary, index, labels of the examples, and calibration of their votes.
 
-    ``examples`` and ``calibration`` hold (id, terms with counts, toxic share, equal texts) of distinct texts.
+    ``examples`` and ``calibration`` hold (id, Arrow lists of terms and counts, toxic share, equal texts) of distinct texts.
     """
 
     def __init__(self, vocabulary: Vocabulary, examples: list[tuple], calibration: list[tuple], toxic_share: float):
         self.vocabulary = vocabulary
         self.names = [name for name, *_ in examples]
         self.labels = np.array([toxic for _, _, toxic, _ in examples], float)
-        self.index = ExampleIndex([vocabulary.vector(found) for _, found, _, _ in examples], len(vocabulary.place))
-        votes = [(self._vote(found)[0], toxic, n) for _, found, toxic, n in calibration]
+        self.index = ExampleIndex([vocabulary.vector(_unpacked(found)) for _, found, _, _ in examples], len(vocabulary.place))
+        votes = [(self._vote(_unpacked(found))[0], toxic, n) for _, found, toxic, n in calibration]
         self.votes, self.shares = monotone_steps(*np.array([v for v in votes if v[0] is not None], float).reshape(-1, 3).T)
         alone = [(toxic * n, n) for vote, toxic, n in votes if vote is None]
         self.without_terms = sum(t for t, _ in alone) / sum(n for _, n in alone) if alone else toxic_share
@@ -194,12 +198,14 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     digests = labelled.sparkSession.createDataFrame([(r["digest"], r["doc_id"]) for r in chosen], "chosen string, chosen_id long")
     texts = labelled.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256)).join(
         F.broadcast(digests), (F.col("digest") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
-    found = {r["digest"]: dict(zip(r["names"], r["counts"])) for r in texts.select("digest", "text").mapInArrow(
-        _list_terms, "digest string, names array<string>, counts array<long>").collect()}
+    # Kept as Arrow lists: millions of Python strings would fill the driver's memory.
+    listed = texts.select("digest", "text").mapInArrow(
+        _list_terms, "digest string, names array<string>, counts array<long>").toArrow()
+    found = {digest: lists for digest, *lists in zip(listed["digest"].to_pylist(), listed["names"], listed["counts"])}
     sample = [(r["doc_id"], found[r["digest"]], r["toxic"], r["n"]) for r in chosen]
     examples, calibration = sample[::2], sample[1::2]
 
-    names = sorted({t for _, listed, _, _ in examples for t in listed})
+    names = sorted({t for _, (terms_of_text, _), _, _ in examples for t in terms_of_text.as_py()})
     counts = labelled.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, texts long").groupBy(
         "term").agg(F.sum("toxic").alias("a"), F.sum("texts").alias("n"))
     wanted = labelled.sparkSession.createDataFrame(pa.table({"term": pa.array(names, pa.string())}))
