@@ -1,10 +1,14 @@
 """Toxicity scores by the nearest labelled examples.
 
-Terms are words, and the first letters of longer words, which catch inflected forms. Texts are
-TF-IDF vectors of all their terms. From all labelled texts Spark counts in how many toxic and
-other texts each term occurs; a term whose share differs between them weighs more, none is left
-out. Up to ``EXAMPLES`` distinct labelled texts are examples in an inverted index, in which a
-search adds up the cosines of all examples that share a term: the neighbours are the exact nearest.
+Terms are words, and the first letters of longer words, which catch inflected forms; each is kept as
+a 63-bit hash. Texts are TF-IDF vectors of all their terms. From all labelled texts Spark counts in
+how many toxic and other texts each term occurs; a term whose share differs between them weighs
+more, none is left out. Up to ``EXAMPLES`` distinct labelled texts are examples in an inverted index.
+
+The index holds examples in blocks, with the greatest weight of each term in each block. A search
+bounds the cosines of every block from these, reads the most promising blocks first and then only
+blocks whose bound reaches the neighbours found so far, so the neighbours are the exact nearest.
+Examples with the same weightiest shared term lie together, which keeps the bounds of most blocks low.
 Terms of no example change no neighbour and no score; in a text's length they count as never seen.
 
 Neighbours vote with their cosine, and the vote is calibrated: distinct labelled texts that are not
@@ -21,7 +25,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,107 +32,114 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercurio.llm.hashed_terms import TermCounts, count_terms, parts, ranges
+
 STEM_LETTERS = 5
 EXAMPLES = 4_096
 CALIBRATION_TEXTS = 4_096
-COMMON_SHARE = 1 / 8   # of the examples; terms of more have a row of weights for all
+BLOCK = 64             # examples
+READ_FIRST = 8         # blocks
+SHARED_BY = 16         # examples that make a term a reason to lie together
 SMOOTHING = 2.0        # texts added to both counts of a term
 NEIGHBOURS = 15
 TOXIC_FROM = 0.7
-COUNTED_AT_ONCE = 300_000
 
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
-def terms(text: str | None) -> Counter:
+def terms(texts: list[str | None]) -> TermCounts:
     """Lower-case words with their counts, and the stems of longer words, marked by a star."""
-    words = Counter(_WORDS((text or "").lower()))
-    stems: Counter = Counter()
-    for word, n in words.items():
-        if len(word) > STEM_LETTERS:
-            stems[word[:STEM_LETTERS] + "*"] += n
-    words.update(stems)
-    return words
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(term, toxic texts, texts), summed over a part of a task."""
-    counts = Counter(), Counter()
-
-    def flush() -> pa.RecordBatch:
-        names = list(counts[1])
-        return pa.record_batch([pa.array(names, pa.string()), pa.array([counts[0][t] for t in names], pa.int64()),
-                                pa.array([counts[1][t] for t in names], pa.int64())], ["term", "toxic", "texts"])
+    return count_terms(texts, lambda text: _WORDS(text.lower()),
+                       lambda word: [word, word[:STEM_LETTERS] + "*"] if len(word) > STEM_LETTERS else [word])
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(term, toxic texts, texts) of parts of a task."""
     for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            found = terms(text.as_py()).keys()
-            counts[1].update(found)
-            if toxic:
-                counts[0].update(found)
-            if len(counts[1]) > COUNTED_AT_ONCE:
-                yield flush()
-                counts[0].clear()
-                counts[1].clear()
-    yield flush()
+        at = 0
+        for part in parts(batch.column(0)):
+            bounds, found, _ = terms(part)
+            toxic = np.repeat(batch.column(1)[at:at + len(part)].to_numpy(), np.diff(bounds))
+            at += len(part)
+            names, place = np.unique(found, return_inverse=True)
+            yield pa.record_batch([pa.array(names), pa.array(np.bincount(place, toxic, len(names)).astype(np.int64)),
+                                   pa.array(np.bincount(place, minlength=len(names)).astype(np.int64))], ["term", "toxic", "texts"])
 
 
 class Vocabulary:
-    """Weights of terms from the toxic texts and all texts they occur in; turns texts into unit vectors."""
+    """Weights of terms from the toxic texts and all texts they occur in; turns term counts into unit vectors."""
 
-    def __init__(self, names: list[str], toxic: list[int], texts: list[int], total_toxic: int, total: int):
-        self.place = {t: i for i, t in enumerate(names)}
-        a, n = np.array(toxic, float), np.array(texts, float)
+    def __init__(self, names: np.ndarray, toxic: np.ndarray, texts: np.ndarray, total_toxic: int, total: int):
+        order = np.argsort(names)
+        self.names = names[order]
+        a, n = toxic[order].astype(float), texts[order].astype(float)
         rate = (total_toxic + 1) / (total + 2)
         told = np.log2((a + SMOOTHING * rate) / (n - a + SMOOTHING * (1 - rate)) * (1 - rate) / rate)
         self.weight = np.log((2 + total) / (1 + n)) * (1 + np.abs(told))
         self.unseen = math.log(2 + total)
 
-    def vector(self, found: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(places, weights) of the known terms, of length one together with the unknown ones."""
-        known = [(self.place[t], n) for t, n in found.items() if t in self.place]
-        if not known:
+        if not len(self.names) or not len(found):
             return np.zeros(0, int), np.zeros(0)
-        places, counts = np.array(known).T
-        weights = (1 + np.log(counts)) * self.weight[places]
-        others = sum((1 + math.log(n)) ** 2 for t, n in found.items() if t not in self.place)
-        return places, weights / math.sqrt((weights ** 2).sum() + others * self.unseen ** 2)
+        places = np.searchsorted(self.names, found)
+        known = self.names[np.minimum(places, len(self.names) - 1)] == found
+        often = 1 + np.log(counts)
+        weights = often[known] * self.weight[places[known]]
+        return places[known], weights / math.sqrt((weights ** 2).sum() + (often[~known] ** 2).sum() * self.unseen ** 2 or 1)
 
 
 class ExampleIndex:
-    """Inverted index of unit vectors; terms of many examples are rows of a full matrix."""
+    """Inverted index of unit vectors, with the greatest weight of each term in each block of examples."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], size: int):
         self.count = len(vectors)
-        places = np.concatenate([np.zeros(0, int), *(p for p, _ in vectors)])
-        weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
-        rows = np.repeat(np.arange(self.count), [len(p) for p, _ in vectors])
-        held = np.bincount(places, minlength=size)
-        common = held > COMMON_SHARE * self.count
-        self.full_row = np.where(common, np.cumsum(common) - 1, -1)
-        self.full = np.zeros((int(common.sum()), self.count))
-        often = common[places]
-        self.full[self.full_row[places[often]], rows[often]] = weights[often]
-        order = np.argsort(places[~often], kind="stable")
-        self.rows, self.weights = rows[~often][order], weights[~often][order]
-        self.starts = np.concatenate([[0], np.cumsum(np.where(common, 0, held))])
+        self.blocks = -(-self.count // BLOCK)
+        held = np.bincount(np.concatenate([np.zeros(0, int), *(p for p, _ in vectors)]), minlength=size)
+        reasons = [places[np.argmax(np.where(held[places] >= SHARED_BY, weights, 0))] if len(places) else -1 for places, weights in vectors]
+        self.original = np.argsort(reasons, kind="stable") if vectors else np.zeros(0, int)
+        places = np.concatenate([np.zeros(0, int), *(vectors[i][0] for i in self.original)])
+        weights = np.concatenate([np.zeros(0), *(vectors[i][1] for i in self.original)])
+        rows = np.repeat(np.arange(self.count), [len(vectors[i][0]) for i in self.original])
+        order = np.argsort(places, kind="stable")
+        places, self.rows, self.weights = places[order], rows[order].astype(np.int32), weights[order].astype(np.float32)
+        block = self.rows // BLOCK
+        new = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]) | (block[1:] != block[:-1])])[:len(places)])
+        self.lists = np.append(new, len(places))  # where the examples of one term in one block begin
+        self.list_block = block[new]
+        self.list_max = np.maximum.reduceat(self.weights, new) if len(new) else self.weights
+        self.term_lists = np.searchsorted(places[new], np.arange(size + 1))
+
+    def search(self, places: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray, int]:
+        """(rows, cosines, blocks read) for the k nearest examples with a cosine above 0; ties by row."""
+        first = self.term_lists[places]
+        sizes = self.term_lists[places + 1] - first
+        lists = ranges(first, sizes)
+        if not len(lists):
+            return np.zeros(0, int), np.zeros(0), 0
+        weight, block = np.repeat(weights, sizes), self.list_block[lists]
+        bound = np.bincount(block, weight * self.list_max[lists], self.blocks)
+        found = np.zeros(self.count)
+        read = np.zeros(self.blocks, bool)
+        read[np.argsort(-bound, kind="stable")[:READ_FIRST]] = True
+        chosen = read
+        for _ in range(2):
+            taken = np.flatnonzero(chosen[block])
+            start = self.lists[lists[taken]]
+            size = self.lists[lists[taken] + 1] - start
+            at = ranges(start, size)
+            found += np.bincount(self.rows[at], np.repeat(weight[taken], size) * self.weights[at], self.count)
+            least = np.partition(found, -k)[-k] - 1e-6 if self.count > k else 0
+            chosen = ~read & (bound > 0) & (bound >= least)
+            read = read | chosen
+        rows = np.flatnonzero((found > 0) & (found >= least))
+        original = self.original[rows]
+        rows = rows[np.lexsort((original, -np.round(found[rows], 6)))[:k]]
+        return self.original[rows], found[rows], int(read.sum())
 
     def nearest(self, places: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """(rows, cosines) of the k nearest examples with a cosine above 0; ties by row."""
-        if not self.count or not len(places):
-            return np.zeros(0, int), np.zeros(0)
-        first = self.starts[places]
-        listed = self.starts[places + 1] - first
-        ends = np.cumsum(listed)
-        at = np.arange(ends[-1]) + np.repeat(first - ends + listed, listed)
-        found = np.bincount(self.rows[at], np.repeat(weights, listed) * self.weights[at], self.count).astype(float)
-        full = self.full_row[places]
-        common = np.zeros(len(self.full))
-        common[full[full >= 0]] = weights[full >= 0]
-        found += common @ self.full
-        least = np.partition(found, -k)[-k] - 1e-9 if self.count > k else 0
-        rows = np.flatnonzero((found > 0) & (found >= least))
-        rows = rows[np.lexsort((rows, -np.round(found[rows], 9)))[:k]]
-        return rows, found[rows]
+        return self.search(places, weights, k)[:2]
 
 
 def monotone_steps(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -148,78 +158,88 @@ def monotone_steps(votes: np.ndarray, labels: np.ndarray, texts: np.ndarray | No
     return np.array([p[2] for p in pools]), np.array([p[0] / p[1] for p in pools])
 
 
-def _unpacked(found: tuple[pa.ListScalar, pa.ListScalar]) -> dict[str, int]:
-    return dict(zip(found[0].as_py(), found[1].as_py()))
-
-
 class ToxicityModel:
     """Vocabulary, index, labels of the examples, and calibration of their votes.
 
-    ``examples`` and ``calibration`` hold (id, Arrow lists of terms and counts, toxic share, equal texts) of distinct texts.
+    ``examples`` and ``calibration`` hold (id, terms, counts, toxic share, equal texts) of distinct texts.
     """
 
     def __init__(self, vocabulary: Vocabulary, examples: list[tuple], calibration: list[tuple], toxic_share: float):
         self.vocabulary = vocabulary
         self.names = [name for name, *_ in examples]
-        self.labels = np.array([toxic for _, _, toxic, _ in examples], float)
-        self.index = ExampleIndex([vocabulary.vector(_unpacked(found)) for _, found, _, _ in examples], len(vocabulary.place))
-        votes = [(self._vote(_unpacked(found))[0], toxic, n) for _, found, toxic, n in calibration]
+        self.labels = np.array([toxic for *_, toxic, _ in examples], float)
+        self.index = ExampleIndex([vocabulary.vector(found, counts) for _, found, counts, _, _ in examples], len(vocabulary.names))
+        votes = [(self._vote(found, counts)[0], toxic, n) for _, found, counts, toxic, n in calibration]
         self.votes, self.shares = monotone_steps(*np.array([v for v in votes if v[0] is not None], float).reshape(-1, 3).T)
         alone = [(toxic * n, n) for vote, toxic, n in votes if vote is None]
         self.without_terms = sum(t for t, _ in alone) / sum(n for _, n in alone) if alone else toxic_share
 
-    def _vote(self, found: dict[str, int]) -> tuple[float | None, np.ndarray, np.ndarray]:
+    def _vote(self, found: np.ndarray, counts: np.ndarray) -> tuple[float | None, np.ndarray, np.ndarray]:
         """Cosine-weighted share of toxic neighbours (None without any), and the neighbours."""
-        rows, cosines = self.index.nearest(*self.vocabulary.vector(found))
+        rows, cosines = self.index.nearest(*self.vocabulary.vector(found, counts))
         return (float(cosines @ self.labels[rows] / cosines.sum()) if len(rows) else None), rows, cosines
 
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[dict]]]:
+        """Calibrated score from 0 to 1 of each text, and its neighbours as evidence."""
+        bounds, found, counts = terms(texts)
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            vote, rows, cosines = self._vote(found[start:end], counts[start:end])
+            if vote is None:
+                yield self.without_terms, []
+                continue
+            # Between two steps the score rises evenly, so that better votes keep better scores.
+            score = float(np.interp(vote, self.votes, self.shares)) if len(self.votes) else vote
+            yield score, [{"doc_id": self.names[r], "cosine": float(c), "toxic": int(self.labels[r] >= 0.5)}
+                          for r, c in zip(rows.tolist(), cosines.tolist())]
+
     def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """Calibrated score from 0 to 1, and the neighbours as evidence."""
-        vote, rows, cosines = self._vote(terms(text))
-        if vote is None:
-            return self.without_terms, []
-        # Between two steps the score rises evenly, so that better votes keep better scores.
-        score = float(np.interp(vote, self.votes, self.shares)) if len(self.votes) else vote
-        return score, [{"doc_id": self.names[r], "cosine": float(c), "toxic": int(self.labels[r] >= 0.5)}
-                       for r, c in zip(rows.tolist(), cosines.tolist())]
-
-
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit on ``labelled``: ``doc_id``, ``text`` and ``toxic`` (0 or 1)."""
+        """Score and evidence of one text."""
+        return next(self.scores([text]))
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(digest, terms, counts) of each text, so that long texts stay small."""
+    for batch in batches:
+        at = 0
+        for part in parts(batch.column(1)):
+            bounds, found, counts = terms(part)
+            offsets = pa.array(bounds, pa.int32())
+            yield pa.record_batch([batch.column(0)[at:at + len(part)], pa.ListArray.from_arrays(offsets, pa.array(found)),
+                                   pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64)))], ["digest", "terms", "counts"])
+            at += len(part)
+
+
+def learn_toxicity(labelled: DataFrame, examples: int | None = None, calibration: int | None = None) -> ToxicityModel:
+    """Fit on ``labelled``: ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+
+    At most ``examples`` distinct texts (``EXAMPLES`` if None) are searched and as many as
+    ``calibration`` (``CALIBRATION_TEXTS``) set the scores; terms are counted over all texts.
+    """
+    sampled = (EXAMPLES if examples is None else examples) + (CALIBRATION_TEXTS if calibration is None else calibration)
     labelled = labelled.where(F.col("toxic").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("toxic") > 0).cast("int").alias("toxic"))
     total, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
-        return ToxicityModel(Vocabulary([], [], [], 0, 0), [], [], 0.0)
+        return ToxicityModel(Vocabulary(*[np.zeros(0, np.int64)] * 3, 0, 0), [], [], 0.0)
     # Equal texts are one, however many there are, so that they neither crowd out others nor meet themselves.
     distinct = labelled.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).agg(
         F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
-    chosen = distinct.orderBy("digest").limit(EXAMPLES + CALIBRATION_TEXTS).collect()
+    chosen = distinct.orderBy("digest").limit(sampled).collect()
     digests = labelled.sparkSession.createDataFrame([(r["digest"], r["doc_id"]) for r in chosen], "chosen string, chosen_id long")
     texts = labelled.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256)).join(
         F.broadcast(digests), (F.col("digest") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
-    # Kept as Arrow lists: millions of Python strings would fill the driver's memory.
-    listed = texts.select("digest", "text").mapInArrow(
-        _list_terms, "digest string, names array<string>, counts array<long>").toArrow()
-    found = {digest: lists for digest, *lists in zip(listed["digest"].to_pylist(), listed["names"], listed["counts"])}
-    sample = [(r["doc_id"], found[r["digest"]], r["toxic"], r["n"]) for r in chosen]
-    examples, calibration = sample[::2], sample[1::2]
-
-    names = sorted({t for _, (terms_of_text, _), _, _ in examples for t in terms_of_text.as_py()})
-    counts = labelled.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, texts long").groupBy(
-        "term").agg(F.sum("toxic").alias("a"), F.sum("texts").alias("n"))
-    wanted = labelled.sparkSession.createDataFrame(pa.table({"term": pa.array(names, pa.string())}))
-    known = counts.join(F.broadcast(wanted), "term").orderBy("term").collect()
-    vocabulary = Vocabulary([r["term"] for r in known], [r["a"] for r in known], [r["n"] for r in known], toxic, total)
-    return ToxicityModel(vocabulary, examples, calibration, toxic / total)
-
+    listed = texts.select("digest", "text").mapInArrow(_list_terms, "digest string, terms array<long>, counts array<long>").toArrow()
+    found = {digest: (names.values.to_numpy(), counts.values.to_numpy())
+             for digest, names, counts in zip(listed["digest"].to_pylist(), listed["terms"], listed["counts"])}
+    sample = [(r["doc_id"], *found[r["digest"]], r["toxic"], r["n"]) for r in chosen]
 
-def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(digest, terms, counts) of each text, so that long texts stay small."""
-    for batch in batches:
-        found = [terms(t.as_py()) for t in batch.column(1)]
-        yield pa.record_batch([batch.column(0), pa.array([list(f) for f in found], pa.list_(pa.string())),
-                               pa.array([list(f.values()) for f in found], pa.list_(pa.int64()))], ["digest", "names", "counts"])
+    names = np.unique(np.concatenate([terms_of_text for _, terms_of_text, *_ in sample[::2]]))
+    counts = labelled.select("text", "toxic").mapInArrow(_count_texts, "term long, toxic long, texts long").groupBy(
+        "term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+    wanted = labelled.sparkSession.createDataFrame(pa.table({"term": pa.array(names, pa.int64())}))
+    known = counts.join(F.broadcast(wanted), "term").toArrow()
+    vocabulary = Vocabulary(*(known[name].to_numpy() for name in ("term", "toxic", "texts")), toxic, total)
+    return ToxicityModel(vocabulary, sample[::2], sample[1::2], toxic / total)
 
 
 _EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
@@ -231,7 +251,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = zip(*(shared.value.score(t.as_py()) for t in batch.column(1))) if len(batch) else ((), ())
+            scored = [pair for part in parts(batch.column(1)) for pair in shared.value.scores(part)]
+            scores, evidence = zip(*scored) if scored else ((), ())
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(
                 [int(s >= TOXIC_FROM) for s in scores], pa.int32()), pa.array(evidence, _EVIDENCE)],
                 ["doc_id", "score", "predicted", "evidence"])
@@ -248,5 +269,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
-            yield batch.filter(pa.array([shared.value.score(t.as_py())[0] < TOXIC_FROM for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([score < TOXIC_FROM for part in parts(texts) for score, _ in shared.value.scores(part)],
+                                        pa.bool_()))
     return docs.mapInArrow(run, docs.schema)

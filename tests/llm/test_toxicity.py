@@ -76,3 +76,23 @@ def test_without_labels_nothing_is_toxic(spark):
     df = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert [(r.score, r.predicted) for r in tx.score_toxicity(df, model).collect()] == [(0.0, 0)]
     assert tx.score_toxicity(df.limit(0), model).collect() == []
+
+
+def test_search_skips_blocks_that_cannot_hold_neighbours():
+    """Examples of 40 subjects with words of their own, beside a few words that all share; made up for the test."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for _ in range(tx.BLOCK * 40):
+        places = np.unique(np.concatenate([rng.choice(20, 4), 20 + 30 * rng.integers(40) + rng.choice(30, 6)]))
+        weights = np.where(places < 20, 0.2, 1) * rng.uniform(0.8, 1.2, len(places))
+        rows.append((places, weights / np.linalg.norm(weights)))
+    dense = np.zeros((len(rows), 20 + 30 * 40))
+    for i, (p, w) in enumerate(rows):
+        dense[i, p] = w
+    index = tx.ExampleIndex(rows, dense.shape[1])
+    read = 0
+    for i in range(0, len(rows), 50):
+        found, cosines, blocks = index.search(*rows[i])
+        assert np.allclose(cosines, np.sort(dense @ dense[i])[::-1][:tx.NEIGHBOURS], atol=1e-5)
+        read += blocks
+    assert read < len(range(0, len(rows), 50)) * index.blocks / 2
