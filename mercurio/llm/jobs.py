@@ -1,7 +1,7 @@
 """One job per operator: ``(spark, data_dir) -> DataFrame`` over whole stored tables.
 
 ``<data_dir>/<table>.parquet`` holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``,
-``toxic``), ``embeddings`` (``vec_id``, ``embedding``, ``label``) and ``pages`` (``page_id``, ``url``,
+``toxic``, ``quality``), ``embeddings`` (``vec_id``, ``embedding``, ``label``) and ``pages`` (``page_id``, ``url``,
 ``html``). The jobs add short digests of ids, spans and texts, by which two runs can be compared.
 """
 
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercurio.llm import (byte_bpe, embedding_dedup, exact_dedup, language_model, main_text, packing, personal_data,
-                          simhash_dedup, token_blocks, toxicity)
+                          simhash_dedup, text_quality, token_blocks, toxicity)
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 3, 1
+QUALITY_FOLDS, QUALITY_HELD_OUT = 3, 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +48,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(TOXICITY_FOLDS, TOXICITY_HELD_OUT).alias("held_out"), "score", "predicted", "evidence")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether its label was kept out of learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _in_fold(QUALITY_FOLDS, QUALITY_HELD_OUT)
+    labelled = docs.select("doc_id", "text").where(~held_out).join(_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    scored = text_quality.score_quality(docs, text_quality.learn_quality(docs, labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digest and list of the spans of personal data in every document."""
     found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
