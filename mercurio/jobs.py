@@ -16,8 +16,8 @@ from mercurio import params
 from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS
 from mercurio.functions import alnum_key, nonempty
-from mercurio.plans import (approx, batch, budget, customers, families, inventory, learning, periods, pricing,
-                            quality, sales)
+from mercurio.plans import (approx, baskets, batch, budget, customers, families, inventory, learning, list_prices,
+                            periods, pricing, quality, sales)
 from mercurio.session import checkpoint_root
 from mercurio.sources import delimited, pdf_text, price_lists, sheets, workbooks
 from mercurio.sources import read_table
@@ -342,6 +342,32 @@ def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                                             params.FORECAST_MONTHS)
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that does not exist yet, under the cluster's checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of one price for every code of every list, from a newly stored history table."""
+    path = _new_folder(spark, "price-history")
+    list_prices.merge_price_versions(_table(spark, data_dir, "price_rows"), path)
+    return list_prices.read_price_history(spark, path)
+
+
+def discount_by_seller_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each seller's prices lie below the list price of the day, per month."""
+    return list_prices.discount_by_seller_month(_lines(spark, data_dir, "sold_at", "item", "seller", "qty", "net"),
+                                                price_history(spark, data_dir))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share invoices more often than the default bound."""
+    return baskets.items_bought_together(_lines(spark, data_dir, "invoice_no", "item", "qty"))
+
+
 REPORTS_DIR_SETTING = "spark.mercurio.reports.dir"
 
 

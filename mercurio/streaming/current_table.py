@@ -30,7 +30,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from pyspark.sql.utils import AnalysisException
 
 from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS, clustered, materialize, release_kept
+from mercurio.operators.current import LINE_COLUMNS, materialize, overwrite_partitions, release_kept
 
 LINE_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("row_no", LongType()),
@@ -57,12 +57,6 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None
         return None
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (clustered(df, *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 def _is_written(spark: SparkSession, folder: str) -> bool:
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)

@@ -20,7 +20,8 @@ from mercurio.functions import nonempty, trimmed_key, unit_price
 from mercurio.functions.measures import sum_or_zero
 from mercurio.operators import bounded_broadcast, latest_per_key
 from mercurio.plans.pricing import real_sales
-from mercurio.streaming.current_table import overwrite_partitions, read_current_table
+from mercurio.operators.current import overwrite_partitions
+from mercurio.streaming.current_table import read_current_table
 
 KEY_BUCKETS = 64
 AFFECTED_BROADCAST_MAX_ROWS = 1_000_000
