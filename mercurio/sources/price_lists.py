@@ -15,13 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercurio.functions import clean_price, comma_price, nonempty, normalize_header, strip_ws, trimmed_key
+from mercurio.functions import clean_price, comma_price, nonempty, strip_ws, trimmed_key
 from mercurio.operators import bounded_broadcast, first_per_key
-from mercurio.sources.delimited import delimited_scan
+from mercurio.sources.delimited import price_file_roles, price_file_rows
 from mercurio.sources.pdf_text import first_nonempty_source
-from mercurio.sources.sheets import (CODE_SYNONYMS, DESCRIPTION_SYNONYMS, HEADER_BROADCAST_MAX_ROWS,
-                                     PRICE_LIST_PREFIX, PRICE_SYNONYMS, key_column_by_overlap,
-                                     map_columns)
+from mercurio.sources.sheets import HEADER_BROADCAST_MAX_ROWS, PRICE_LIST_PREFIX, key_column_by_overlap, map_columns
 
 STANDARD_COLUMNS = ["source_kind", "source", "page", "position", "item", "description", "list_price"]
 
@@ -47,33 +45,11 @@ def price_from_text(text: F.Column, reading: str = "auto") -> F.Column:
             .otherwise(clean_price(text)))
 
 
-def _roles_from_headers(fields: DataFrame, keys: list[str]) -> DataFrame:
-    """Pick code, price and description positions from header names (see map_columns)."""
-    named = fields.withColumn("name", normalize_header("header"))
-    aggs = []
-    for role, syn in (("code", CODE_SYNONYMS), ("price", PRICE_SYNONYMS), ("description", DESCRIPTION_SYNONYMS)):
-        contains = F.lit(False)
-        for s in syn:
-            contains = contains | F.contains(F.col("name"), F.lit(s))
-        aggs += [F.min(F.when(F.col("name").isin(list(syn)), F.col("col_no"))).alias(f"_{role}_e"),
-                 F.min(F.when(contains, F.col("col_no"))).alias(f"_{role}_p")]
-    per = named.groupBy(*keys).agg(*aggs)
-    return per.select(*keys, *[F.coalesce(f"_{r}_e", f"_{r}_p").alias(f"{r}_col")
-                               for r in ("code", "price", "description")])
-
-
 def _from_delimited(list_lines: DataFrame, reading: str) -> DataFrame:
-    fields = delimited_scan(list_lines)
-    heads = fields.select("file", "col_no", "header").distinct().where(F.col("header").isNotNull())
-    roles = _roles_from_headers(heads, ["file"])
-    tagged = fields.join(bounded_broadcast(roles, HEADER_BROADCAST_MAX_ROWS), "file")
-    rows = tagged.groupBy("file", "line_no").agg(
-        F.max(F.when(F.col("col_no") == F.col("code_col"), F.col("value"))).alias("code"),
-        F.max(F.when(F.col("col_no") == F.col("price_col"), F.col("value"))).alias("price_text"),
-        F.max(F.when(F.col("col_no") == F.col("description_col"), F.col("value"))).alias("description"))
+    rows = price_file_rows(list_lines, price_file_roles(list_lines))
     return rows.select(F.lit("delimited").alias("source_kind"), F.col("file").alias("source"),
-                       F.lit(1).cast("long").alias("page"), F.col("line_no").alias("position"), "code", "description",
-                       price_from_text(F.col("price_text"), reading).alias("list_price"))
+                       F.lit(1).cast("long").alias("page"), F.col("line_no").alias("position"), F.col("item").alias("code"),
+                       "description", price_from_text(F.col("price_text"), reading).alias("list_price"))
 
 
 def _from_sheets(cells: DataFrame, reading: str, sold_keys: DataFrame | None) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from mercurio.functions import read_cell_number, strip_ws
 from mercurio.functions.numbers import truncate_long
 from mercurio.operators import bounded_broadcast
+from mercurio.operators.current import discard, materialize
+from mercurio.sources.load_log import LoadLog
 from mercurio.sources.sheets import HEADER_BROADCAST_MAX_ROWS, SHEET, header_cells, pivot_columns
 
 INVOICE_SHEET = "Facturacion"
@@ -46,8 +47,8 @@ def _invoice_headers(cells: DataFrame) -> DataFrame:
 
 
 def invoice_sheet_rejects(cells: DataFrame) -> DataFrame:
-    """Invoice sheets that cannot load: each missing required header or repeated header name."""
-    heads = _invoice_headers(cells)
+    """Invoice sheets that cannot load: each required header that is missing or repeated."""
+    heads = _invoice_headers(cells).where(F.col("name").isin(list(INVOICE_HEADERS)))
     sheets = cells.where(F.col("sheet") == INVOICE_SHEET).select(*SHEET).distinct()
     present = heads.groupBy(*SHEET).agg(F.collect_set("name").alias("_names"))
     missing = (sheets.join(present, SHEET, "left")
@@ -64,8 +65,8 @@ def invoice_ingest(cells: DataFrame) -> DataFrame:
     """Typed invoice lines from every accepted 'Facturacion' sheet.
 
     Headers are matched after trimming, upper-casing and deleting non-breaking spaces.
-    A sheet missing a required header, or naming two columns alike, is left out whole
-    (see :func:`invoice_sheet_rejects`). Every later row with any cell gives one line;
+    A sheet that lacks a required header, or has one twice, is left out whole (see
+    :func:`invoice_sheet_rejects`); other headers may repeat. Every later row with any cell gives one line;
     dates and numbers that do not read cleanly become NULL.
     """
     sheet_cells = cells.where(F.col("sheet") == INVOICE_SHEET)
@@ -87,27 +88,66 @@ def invoice_ingest(cells: DataFrame) -> DataFrame:
         read_cell_number(F.col("COST"), "decimal(18,4)").alias("unit_cost"))
 
 
-def _loaded_files(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("file").distinct()
-    except AnalysisException:
-        return None
+def ingest_new_workbooks(cells: DataFrame, lines_path: str, rejects_path: str) -> None:
+    """Load the invoice lines and rejects of workbooks not loaded before.
+
+    Both become visible together through the log beside ``lines_path`` (see :func:`invoice_log`), so a
+    run that stops part-way resumes with its workbooks and never loads one twice.
+    """
+    log = invoice_log(cells.sparkSession, lines_path)
+    files = cells.where(F.col("sheet") == INVOICE_SHEET).select("file", F.lit("").alias("fingerprint")).distinct()
+    new = materialize(log.pending(files))
+    if not new.isEmpty():
+        fresh = cells.join(bounded_broadcast(new.select("file"), HEADER_BROADCAST_MAX_ROWS), "file", "left_semi")
+        log.add(new, {rejects_path: invoice_sheet_rejects(fresh), lines_path: invoice_ingest(fresh)})
+    discard(new)
 
 
-def ingest_new_workbooks(cells: DataFrame, lines_path: str, rejects_path: str) -> None:
-    """Append the invoice lines and rejects of workbooks not loaded before.
+def invoice_log(spark: SparkSession, lines_path: str) -> LoadLog:
+    """Log of the loads of :func:`ingest_new_workbooks`; read its tables with ``log.read(path)``."""
+    return LoadLog(spark, f"{lines_path.rstrip('/')}-loads")
 
-    A workbook counts as loaded once its lines or its rejection are committed, so a run
-    that stops part-way resumes with the remaining workbooks and never loads one twice.
-    Rejects are committed before lines: a workbook is never both.
+
+def take_in_workbooks(cells: DataFrame, folder: str) -> None:
+    """Load the invoice lines, stock and budget of whole workbooks into typed tables under ``folder``.
+
+    ``cells`` are all cells of the arriving workbooks. Each of them replaces its earlier rows in every
+    table at one moment (see :class:`LoadLog`); a rejected invoice sheet does not hold back the others.
     """
-    spark = cells.sparkSession
-    pending = cells
-    for done in (_loaded_files(spark, lines_path), _loaded_files(spark, rejects_path)):
-        if done is not None:
-            pending = pending.join(done, "file", "left_anti")
-    invoice_sheet_rejects(pending).write.mode("append").parquet(rejects_path)
-    invoice_ingest(pending).write.mode("append").parquet(lines_path)
+    log = LoadLog(cells.sparkSession, f"{folder}/loads")
+    files = cells.groupBy("file").agg(F.sum(F.xxhash64(*cells.columns).cast("decimal(38,0)")).cast("string").alias("fingerprint"))
+    new = materialize(log.pending(files))
+    if not new.isEmpty():
+        fresh = cells.join(bounded_broadcast(new.select("file"), HEADER_BROADCAST_MAX_ROWS), "file", "left_semi")
+        sheets = fresh.where(F.col("sheet") == INVOICE_SHEET).select(*SHEET).distinct()
+        log.add(new, {f"{folder}/invoice_sheets": sheets, f"{folder}/rejects": invoice_sheet_rejects(fresh),
+                      f"{folder}/lines": invoice_ingest(fresh), f"{folder}/stock": stock_sheet_load(fresh),
+                      f"{folder}/budget": budget_sheet(fresh)})
+    discard(new)
+
+
+def intake_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of every workbook taken in: lines and net, stock and budget; 0 for what is missing."""
+    log = LoadLog(spark, f"{folder}/loads")
+
+    def per_file(table: str, **sums: F.Column) -> DataFrame:
+        return log.read(f"{folder}/{table}").groupBy("file").agg(*[value.alias(name) for name, value in sums.items()])
+
+    rejected = log.read(f"{folder}/rejects").select(*SHEET).distinct()
+    accepted = log.read(f"{folder}/invoice_sheets").join(rejected, SHEET, "left_anti").select(
+        "file", F.lit(True).alias("sales_accepted")).distinct()
+    totals = log.newest().select("file").join(accepted, "file", "left")
+    for part in (per_file("lines", lines=F.count(F.lit(1)), undated_lines=F.count_if(F.col("sold_at").isNull()), net=F.sum("net")),
+                 per_file("stock", stock_lines=F.count(F.lit(1)), stock=F.sum("stock")),
+                 per_file("budget", budget=F.sum("budget"))):
+        totals = totals.join(part, "file", "left")
+
+    def known(name: str, to: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(to).alias(name)
+
+    return totals.select("file", F.coalesce("sales_accepted", F.lit(False)).alias("sales_accepted"), known("lines", "long"),
+                         known("undated_lines", "long"), known("net", "decimal(28,4)"), known("stock_lines", "long"),
+                         known("stock", "decimal(22,2)"), known("budget", "long"))
 
 
 def stock_sheet_load(cells: DataFrame, first_row: int = 7) -> DataFrame:
@@ -174,12 +214,13 @@ def _norm_header_sql(c: str) -> str:
     return f"replace(upper(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')), chr(160), '')"
 
 
+_REQUIRED_SQL = ", ".join(f"'{h}'" for h in INVOICE_HEADERS)
+
 INVOICE_INGEST_SQL = f"""
 WITH heads AS (SELECT file, sheet_no, col_no, {_norm_header_sql('value')} AS name FROM sheet_cells
                WHERE sheet = 'Facturacion' AND row_no = 1),
-bad AS (SELECT file, sheet_no FROM heads GROUP BY 1, 2
-        HAVING count(DISTINCT name) FILTER (WHERE name IN ('FECHA','ITEM','DESCRIPCION','VENDEDOR','CITY',
-               'DEPARTAMENTO','DESCLINEA','QTYSHIP','NETO','COST')) < 10 OR count(*) > count(DISTINCT name)),
+bad AS (SELECT file, sheet_no FROM (SELECT *, name IN ({_REQUIRED_SQL}) AS required FROM heads) GROUP BY 1, 2
+        HAVING count(DISTINCT name) FILTER (WHERE required) < 10 OR count(*) FILTER (WHERE required) > 10),
 ok AS (SELECT DISTINCT file, sheet_no FROM heads WHERE (file, sheet_no) NOT IN (SELECT (file, sheet_no) FROM bad)),
 body AS (SELECT c.file, c.sheet_no, c.row_no, h.name, c.value FROM sheet_cells c
          JOIN ok USING (file, sheet_no)
@@ -238,5 +279,5 @@ SELECT s.file, s.sheet_no, r.header, 'missing' AS problem
 FROM sheets s, req r
 WHERE NOT EXISTS (SELECT 1 FROM heads h WHERE h.file = s.file AND h.sheet_no = s.sheet_no AND h.name = r.header)
 UNION ALL
-SELECT file, sheet_no, name, 'repeated' FROM heads GROUP BY file, sheet_no, name HAVING count(*) > 1
+SELECT file, sheet_no, name, 'repeated' FROM heads WHERE name IN ({_REQUIRED_SQL}) GROUP BY file, sheet_no, name HAVING count(*) > 1
 """

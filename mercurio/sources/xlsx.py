@@ -17,6 +17,7 @@ import zipfile
 import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,16 @@ def date_text(number: str, first_day: dt.datetime) -> str:
     return moment.isoformat(" ") if moment.time() != dt.time() else moment.date().isoformat()
 
 
+def number_text(stored: str) -> str:
+    """A stored number in plain digits: ``324452.34999999998`` is 324452.35, and ``1.5E-3`` is 0.0015.
+
+    Files hold up to 17 digits of a binary number; the fewest digits that name it are what was typed.
+    """
+    if len(stored) <= 15 and "e" not in stored.lower():
+        return stored
+    return format(Decimal(repr(float(stored))), "f").removesuffix(".0")
+
+
 def _cells(data: bytes, shared: list[str], date_styles: set[str], first_day: dt.datetime) -> Iterator[tuple[int, int, str]]:
     """(row, column, text) of every non-empty cell of one sheet part."""
     for c in ET.fromstring(data).iter(f"{_MAIN}c"):
@@ -112,8 +123,8 @@ def _cells(data: bytes, shared: list[str], date_styles: set[str], first_day: dt.
             value = "TRUE" if v is not None and v.text == "1" else "FALSE"
         else:
             value = v.text if v is not None and v.text is not None else ""
-            if kind == "n" and value and c.get("s", "0") in date_styles:
-                value = date_text(value, first_day)
+            if kind == "n" and value:
+                value = date_text(value, first_day) if c.get("s", "0") in date_styles else number_text(value)
         if value != "":
             yield int(m.group(2)), column_number(m.group(1)), value
 
@@ -138,19 +149,21 @@ def decode_workbook(name: str, content: bytes, skip_unreadable: bool = False) ->
     return rows
 
 
-def workbook_decode(spark: SparkSession, directory: str, skip_unreadable: bool = False) -> DataFrame:
-    """The non-empty cells of every ``.xlsx`` under ``directory``; ``file`` is the path below it."""
-    root = directory.rstrip("/")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(root).select("path", "content"))
-
+def decode_files(files: DataFrame, skip_unreadable: bool = False) -> DataFrame:
+    """The non-empty cells of workbooks given as ``file`` (name) and ``content`` (bytes)."""
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = path.split(root + "/", 1)[-1] if (root + "/") in path else path
+            for name, content in zip(batch["file"], batch["content"]):
                 rows = decode_workbook(name, bytes(content), skip_unreadable)
                 yield pd.DataFrame(rows, columns=["file", "sheet", "sheet_no", "row_no", "col_no", "value"])
 
-    return files.mapInPandas(decode, CELL_SCHEMA).select(
-        "file", "sheet", F.col("sheet_no").cast("int"), F.col("row_no").cast("long"),
-        F.col("col_no").cast("int"), "value")
+    return files.select("file", "content").mapInPandas(decode, CELL_SCHEMA)
+
+
+def workbook_decode(spark: SparkSession, directory: str, skip_unreadable: bool = False) -> DataFrame:
+    """The non-empty cells of every ``.xlsx`` under ``directory``; ``file`` is the path below it."""
+    root = directory.rstrip("/")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").load(root))
+    below = F.substring_index("path", f"{root}/", -1)  # the whole path where it does not hold the folder's name
+    return decode_files(files.select(below.alias("file"), "content"), skip_unreadable)
