@@ -6,10 +6,11 @@ tags. The densities are smoothed with a Gaussian window and split by a threshold
 deviation, into a dense and a thin cluster. The innermost element that holds nearly all text of
 the dense lines is widened to the article or main element around it, or else to the outermost
 element that adds no line made of links. Every line in it is returned in page order, so headings,
-leads and short paragraphs stay. Elements that never hold an article's text (navigation, headers, footers, asides,
-forms, scripts, styles) and elements whose class, id or role names a menu, an advert, a notice or
-comments are left out wherever they are. Such a name does not count on an element around the page's
-article or around most of its text, as in a wrapper called ``with-sidebar``.
+leads and short paragraphs stay. Elements that never hold an article's text (navigation, page headers,
+footers, asides, forms, scripts, styles) and elements whose class, id or role names a menu, an advert,
+a notice or comments are left out wherever they are. Such a name does not count on an element around
+the page's article or around most of its text, as in a wrapper called ``with-sidebar``, nor an id made
+from a heading, as in ``social-impact``. The header inside an article holds its title and stays.
 
 Null and empty pages, and pages without content, give the empty text. Rows that repeat are each
 returned; an empty table gives no rows.
@@ -36,6 +37,7 @@ SKIPPED = frozenset("head script style noscript template nav header footer aside
 BLOCKS = frozenset("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead "
                    "tbody tfoot tr td th caption figure figcaption address hr details summary fieldset center".split())
 CONTENT = frozenset(("main", "article"))
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Words in a class, id or role that name something beside the article.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|aside|header|masthead|footer|"
@@ -44,17 +46,28 @@ BESIDE = re.compile(
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, elements around it) of every block, and which lines are mostly links."""
+    """Collects (text, tags, innermost block element) of every line, and which are mostly links.
+
+    Elements are numbered as they open, so those inside element e have the numbers from e to
+    ``last[e]``; 0 stands for the page. Work and memory do not depend on how deep elements lie.
+    """
 
     def __init__(self, ignored: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.ignored = ignored  # elements whose class, id and role do not count
         self.open: list[tuple[str, int, bool]] = []  # name, number, left out
-        self.named: list[int] = []  # open elements named like something beside the article
-        self.named_text: Counter = Counter()  # characters by the named elements around them
-        self.articles: list[tuple[bool, tuple[int, ...]]] = []  # whether main, named elements around it
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.names: Counter = Counter()  # of the open elements
+        self.skipped: set[int] = set()  # open elements that never hold an article's text
+        self.blocks, self.named = [0], [0]  # open block elements, and those named like something beside the article
+        self.parent, self.last = {0: 0}, {}  # of blocks and named elements: the next one around
+        self.named_parent = {0: 0}
+        self.named_text: Counter = Counter()  # characters by innermost named element
+        self.articles: list[tuple[bool, int, int]] = []  # whether main, how many named elements around it, the innermost
+        self.ids: dict[str, list[int]] = {}  # open elements that only their id names, by id
+        self.headed: set[int] = set()  # those whose id repeats a heading in them
+        self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
+        self.heading: list[str] = []
         self.content: set[int] = set()  # article and main elements
         self.menu_like: list[bool] = []
         self.tags = self.made = self.linked = 0
@@ -62,57 +75,114 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for name, n, _ in self.open if name in BLOCKS)))
+            self.lines.append((text, self.tags, self.blocks[-1]))
             self.menu_like.append(2 * self.linked > len(text))
         self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS or tag in SKIPPED:
             self.end_line()
-            names = [name for name, _, _ in self.open]
-            if "p" in names:  # a block ends an open paragraph
-                self.leave(len(names) - 1 - names[::-1].index("p"))
-        if tag in CONTENT and any(name in SKIPPED for name, _, _ in self.open):
+            if self.names["p"]:  # a block ends an open paragraph
+                self.leave(self.level("p"))
+        if tag in BLOCKS and self.names["head"]:  # and the head, which need not be closed
+            self.leave(self.level("head"))
+        if tag in CONTENT and self.skipped:
             # An element that was never closed; an article does not lie in a menu or a header.
-            self.leave(min(i for i, (name, _, _) in enumerate(self.open) if name in SKIPPED))
+            self.leave(next(i for i, (_, number, _) in enumerate(self.open) if number in self.skipped))
         self.tags += 1
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         self.made += 1
-        beside = bool(named and tag not in ("html", "body", *CONTENT) and BESIDE.search(named)) and self.made not in self.ignored
+        # The header of an article holds its title; that of the page does not.
+        skipped = tag in SKIPPED and not (tag == "header" and self.names["article"])
+        beside = skipped or tag not in ("html", "body", *CONTENT, *HEADINGS) and self.made not in self.ignored and self.is_beside(attrs)
+        if tag in BLOCKS:
+            self.parent[self.made] = self.blocks[-1]
+            self.blocks.append(self.made)
         if tag in CONTENT:
             self.content.add(self.made)
-            self.articles.append((tag == "main", tuple(self.named)))
-        if beside and tag not in SKIPPED:
+            self.articles.append((tag == "main", len(self.named), self.named[-1]))
+        if beside and not skipped:
+            self.named_parent[self.made] = self.named[-1]
             self.named.append(self.made)
-        beside = beside or tag in SKIPPED
+        if tag in HEADINGS:
+            self.heading = []
+        self.names[tag] += 1
+        if skipped:
+            self.skipped.add(self.made)
         self.open.append((tag, self.made, beside or bool(self.open) and self.open[-1][2]))
 
+    def is_beside(self, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether class, id or role name something beside the article."""
+        values = {k: v for k, v in attrs if v}
+        if BESIDE.search(f"{values.get('class', '')} {values.get('role', '')}"):
+            return True
+        if not BESIDE.search(values.get("id", "")):
+            return False
+        self.ids.setdefault(_slug(values["id"]), []).append(self.made)
+        return True
+
+    def level(self, tag: str) -> int:
+        """Place of the innermost open ``tag``."""
+        level = len(self.open) - 1
+        while self.open[level][0] != tag:
+            level -= 1
+        return level
+
     def leave(self, level: int) -> None:
-        while self.named and self.named[-1] >= self.open[level][1]:
-            self.named.pop()
+        for name, number, _ in self.open[level:]:
+            self.names[name] -= 1
+            self.skipped.discard(number)
+            self.last[number] = self.made
+        first = self.open[level][1]
+        for stack in (self.blocks, self.named):
+            while stack[-1] >= first:
+                stack.pop()
         del self.open[level:]
 
     def handle_endtag(self, tag):
         self.tags += 1
-        for level in range(len(self.open) - 1, -1, -1):
-            if self.open[level][0] == tag:
-                if any(name in BLOCKS or name in SKIPPED for name, _, _ in self.open[level:]):
-                    self.end_line()
-                self.leave(level)
-                return
+        if not self.names[tag]:
+            return
+        level = self.level(tag)
+        if any(name in BLOCKS or name in SKIPPED for name, _, _ in self.open[level:]):
+            self.end_line()
+        if tag in HEADINGS:
+            self.headed.update(number for number in self.ids.get(_slug("".join(self.heading)), ()) if number not in self.last)
+        self.leave(level)
 
     def handle_data(self, data):
-        if not any(name in SKIPPED for name, _, _ in self.open):
-            self.named_text[tuple(self.named)] += len(data.strip())
+        if self.names and any(self.names[h] for h in HEADINGS):
+            self.heading.append(data)
+        if not self.skipped:
+            self.named_text[self.named[-1]] += len(data.strip())
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
-            if any(name == "a" for name, _, _ in self.open):
+            if self.names["a"]:
                 self.linked += len(data.strip())
 
+    def close(self) -> None:
+        super().close()
+        self.end_line()
+        for _, number, _ in self.open:
+            self.last[number] = self.made
+        self.last[0] = self.made
+
+
+def _slug(text: str) -> str:
+    """A heading as ids spell it: lower-case words joined by hyphens."""
+    return "-".join(re.findall(r"\w+", text.lower().replace("_", " ")))
+
+
+def _summed(own: Counter, parent: dict[int, int]) -> Counter:
+    """Sums over each element and those inside it."""
+    total = Counter(own)
+    for element in sorted(parent, reverse=True)[:-1]:  # what lies inside has the greater number; 0 is last
+        total[parent[element]] += total[element]
+    return total
+
 
 def smooth(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
     """Gaussian average over neighbouring lines; at the ends over those that exist."""
@@ -124,28 +194,30 @@ def smooth(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
 
 def _wrappers(parser: _Lines) -> frozenset[int]:
     """Named elements around the article that has the fewest of them, or around most of the text."""
-    total = sum(parser.named_text.values())
-    held: Counter = Counter()
-    for named, n in parser.named_text.items():
-        held.update(dict.fromkeys(named, n))
-    most = [element for element, n in held.items() if 2 * n > total]
+    held = _summed(parser.named_text, parser.named_parent)
+    total = held[0]
     if not parser.articles:
-        return frozenset(most)
-    is_main, around = min(parser.articles, key=lambda a: (not a[0], len(a[1])))
+        return frozenset(element for element, n in held.items() if element and 2 * n > total)
+    is_main, _, element = min(parser.articles, key=lambda a: (not a[0], a[1]))
+    around = set()
     # Without a main element, articles beside a longer text can be comments.
-    return frozenset(around if is_main or 2 * parser.named_text[()] <= total else ())
+    while element and (is_main or 2 * parser.named_text[0] <= total):
+        around.add(element)
+        element = parser.named_parent[element]
+    return frozenset(around)
 
 
 def _widened(region: int, parser: _Lines) -> int:
     """The article or main element around a region, or the outermost element that adds no menu-like line."""
-    around = next(around for _, _, around in parser.lines if region in around)
-    outward = around[around.index(region)::-1]
+    outward = [region]
+    while parser.parent[outward[-1]]:
+        outward.append(parser.parent[outward[-1]])
     content = next((element for element in outward if element in parser.content), None)
     if content is not None:
         return content
+    menus = _summed(Counter(element for (_, _, element), menu in zip(parser.lines, parser.menu_like) if menu), parser.parent)
     for element in outward[1:]:
-        if any(menu and element in around and region not in around
-               for (_, _, around), menu in zip(parser.lines, parser.menu_like)):
+        if menus[element] > menus[region]:
             break
         region = element
     return region
@@ -154,35 +226,41 @@ def _widened(region: int, parser: _Lines) -> int:
 def _read(html: str, ignored: frozenset[int] = frozenset()) -> _Lines:
     parser = _Lines(ignored)
     parser.feed(html)
-    HTMLParser.close(parser)
-    parser.end_line()
+    parser.close()
     return parser
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line, white space in a block turned into single spaces."""
     parser = _read(html or "")
-    wrappers = _wrappers(parser) if parser.named_text.keys() - {()} else None
+    if parser.headed:
+        ignored = frozenset(parser.headed)
+        parser = _read(html or "", ignored)
+    else:
+        ignored = frozenset()
+    wrappers = _wrappers(parser) if parser.named_text.keys() - {0} else None
     if wrappers:
-        parser = _read(html or "", wrappers)
+        parser = _read(html or "", wrappers | ignored)
     lines = parser.lines
     if not lines:
         return ""
     density = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
     dense = density >= min(density.std(), density.max())
-    held: Counter = Counter()
-    for (text, _, around), is_dense in zip(lines, dense.tolist()):
-        if is_dense:
-            held.update({element: len(text) for element in around})
-    total = sum(len(text) for (text, _, _), is_dense in zip(lines, dense.tolist()) if is_dense)
-    region = max((e for e, n in held.items() if n >= REGION_SHARE * total), default=None)
-    if region is not None and len({around for _, _, around in lines if region in around}) == 1:
+    own: Counter = Counter()
+    for (text, _, element), is_dense in zip(lines, dense.tolist()):
+        own[element] += len(text) * is_dense
+    held = _summed(own, parser.parent)
+    region = max(element for element, n in held.items() if n >= REGION_SHARE * held[0])
+
+    def inside(element: int) -> bool:
+        return region <= element <= parser.last[region]
+
+    if region and len({element for _, _, element in lines if inside(element)}) == 1:
         # The region is one block: its parent holds the short blocks beside it.
-        around = next(around for _, _, around in lines if region in around)
-        region = around[around.index(region) - 1] if around.index(region) else region
-    if region is not None:
+        region = parser.parent[region] or region
+    if region:
         region = _widened(region, parser)
-    return "\n".join(text for text, _, around in lines if region is None or region in around)
+    return "\n".join(text for text, _, element in lines if inside(element))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """Main text of pages made up for the test, with the article known."""
 
+import time
+
 import pytest
 
 from mercurio.llm.main_text import extract_main_text, main_text
@@ -29,12 +31,26 @@ def page(article: str, before: str = "", after: str = "") -> str:
     (page(f'<div class="with-sidebar"><article><p>{LONG}</p></article><div class="sidebar"><p>Other.</p></div></div>'), LONG.strip()),
     (page(f'<div id="no-sidebar"><div><h1>T</h1><p>{LONG}</p></div><div class="comments"><p>Nice.</p></div></div>'), f"T\n{LONG.strip()}"),
     (page(f"<article><p>{LONG}</p></article>", after=f'<div class="comments">{f"<article><p>{LONG}</p></article>" * 5}</div>'), LONG.strip()),
+    (f"<html><head><title>T</title><meta charset=utf-8><body><div><h1>T</h1><p>{LONG}</p></div>", f"T\n{LONG.strip()}"),
+    (page(f'<article><header><h1>T</h1></header><p>{LONG}</p><h2 id="social-impact">Social impact</h2><p>{LONG}</p>'
+          f'<section id="search-algorithms"><h2>Search algorithms</h2><p>{LONG}</p></section><div id="share"><p>Share</p></div></article>'),
+     f"T\n{LONG.strip()}\nSocial impact\n{LONG.strip()}\nSearch algorithms\n{LONG.strip()}"),
+    (f"<body><article><header><h1>T</h1><p>{LONG}</p></article><nav>Menu</nav><div class=comments>Nice.</div>", f"T\n{LONG.strip()}"),
     (None, ""), ("", ""), ("<p>", ""), ("plain text", "plain text"), (page(""), ""),
 ])
 def test_article_is_whole_and_alone(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<b>", "<section id=search>x"])
+def test_deep_pages_take_linear_time(tag):
+    started = time.process_time()
+    main_text(tag * 1_000 + f"<p>{LONG}</p>")
+    short = time.process_time() - started
+    main_text(tag * 20_000 + f"<p>{LONG}</p>")
+    assert time.process_time() - started - short < 80 * short + 0.5
+
+
 def test_table_keeps_every_page(spark):
     rows = [("t", None, 1, "u"), ("t", page(f"<p>{LONG}</p>" * 2000), 2, None), ("t", "<p>a</p>", 3, "u"), ("t", "<p>a</p>", 3, "u")]
     df = spark.createDataFrame(rows, "text string, html string, page_id long, url string")
