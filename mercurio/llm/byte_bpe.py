@@ -19,6 +19,7 @@ import functools
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ WORDS_AT_ONCE = 50_000
 # The split rule of byte-level tokenizers: contractions, then letters, digits or other signs with
 # one space before them, then white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters whose class is the same in every Unicode version; with others, the tokenizers library splits.
+UNCOMMON = re.compile("[^\x00-\u024f\u2000-\u206f\u4e00-\u9fa5]")
 
 _BITS = 20           # enough for the ids of any vocabulary
 _MASK = (1 << _BITS) - 1
@@ -71,10 +74,23 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.token_bytes = {i: b"".join(value.get(c, c.encode()) for c in token) for token, i in vocabulary.items()}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
-        self.split = regex.compile(SPLIT).findall
+        self.path = path
+        self.split_common = regex.compile(SPLIT).findall
         self.by_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def library_split(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path).pre_tokenizer.pre_tokenize_str
+
+    def split(self, text: str) -> list[str]:
+        """Words of a text, as the file's rule cuts them."""
+        if not UNCOMMON.search(text):
+            return self.split_common(text)
+        return [text[start:end] for _, (start, end) in self.library_split(text)]
+
     def merge_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, four bytes each, by one pass over the ranks active in them."""
         byte_ids, merges = self.byte_ids, self.merges

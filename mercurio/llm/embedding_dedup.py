@@ -13,14 +13,16 @@ Centres and code points are fitted on at most ``SAMPLE_ROWS`` vectors; every vec
 Equal vectors of a label are put together first and counted. A dense cluster leaves a task as
 one link per vector.
 
-Vectors without a label, and vectors that are null, zero, of another length than most or that
-hold null or non-finite components, link with nothing and are returned alone. Rows that repeat
+Vectors of different length never link; each length has an index of its own. Vectors without a
+label, and vectors that are null, zero or hold null or non-finite components, link with nothing
+and are returned alone. Rows that repeat
 a ``vec_id`` are each returned; their links are those of the id. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from mercurio.llm.links import group_starts, pair_slices, spanning_links
 from mercurio.operators.components import connected_components
-from mercurio.operators.current import materialize
+from mercurio.operators.current import discard, materialize
 
 MIN_COSINE = 0.98
 SAMPLE_ROWS = 8_192
@@ -181,6 +183,21 @@ def _compare(shared, min_cosine: float, radius: float):
     return run
 
 
+def _links_of_width(classes: DataFrame, width: int, min_cosine: float) -> DataFrame:
+    """``(src, dst, partners)`` of the distinct vectors of one length, found through their own index."""
+    total = classes.count()
+    sample = classes.orderBy(F.xxhash64("key1"), "key2").limit(SAMPLE_ROWS).select("vector").toArrow()
+    lists = int(min(MAX_LISTS, max(1, total // VECTORS_PER_LIST)))
+    index = VectorIndex(_matrix(sample.column(0).combine_chunks(), width), lists)
+    shared = classes.sparkSession.sparkContext.broadcast(index)
+    radius = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
+    placed = classes.select(F.xxhash64("label").alias("label"), F.col("first_id").alias("vec_id"), "copies", "vector").mapInArrow(
+        _place_rows(shared, radius),
+        "list long, visiting boolean, label long, vec_id long, copies long, vector array<double>")
+    return materialize(placed.repartition("label", "list").sortWithinPartitions("label", "list", "visiting").mapInArrow(
+        _compare(shared, min_cosine, radius), "src long, dst long, partners long"))
+
+
 def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col: str = "vec_id",
                     vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """``(vec_id, n_links, component_id, kept)``, one row per row of ``vectors``."""
@@ -190,27 +207,18 @@ def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col:
     sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists("vector", lambda x: x != 0), F.lit(False))
     usable = rows.where(sound & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
-    width = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if width is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.col("vec_id").isNotNull().alias("kept"))
-    usable = usable.where(F.size("vector") == width["width"])
     # Two independent 64-bit hashes stand for a vector, so vectors need not be grouping keys.
     keyed = usable.withColumns({"key1": F.xxhash64("label", "vector"), "key2": F.xxhash64("vector", F.lit(2), "label")})
     classes = materialize(keyed.groupBy("label", "key1", "key2").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector")))
-    total = classes.count()
-    sample = classes.orderBy(F.xxhash64("key1"), "key2").limit(SAMPLE_ROWS).select("vector").toArrow()
-    lists = int(min(MAX_LISTS, max(1, total // VECTORS_PER_LIST)))
-    index = VectorIndex(_matrix(sample.column(0).combine_chunks(), width["width"]), lists)
-    shared = spark.sparkContext.broadcast(index)
-    radius = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
-    label_number = F.xxhash64("label")
-    placed = classes.select(label_number.alias("label"), F.col("first_id").alias("vec_id"), "copies", "vector").mapInArrow(
-        _place_rows(shared, radius),
-        "list long, visiting boolean, label long, vec_id long, copies long, vector array<double>")
-    found = materialize(placed.repartition("label", "list").sortWithinPartitions("label", "list", "visiting").mapInArrow(
-        _compare(shared, min_cosine, radius), "src long, dst long, partners long"))
+    widths = [r["width"] for r in classes.select(F.size("vector").alias("width")).distinct().orderBy("width").collect()]
+    if not widths:
+        discard(classes)
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                           F.col("vec_id").isNotNull().alias("kept"))
+    # Vectors of different length are never alike; each length has an index of its own.
+    found = reduce(DataFrame.unionByName, [_links_of_width(classes.where(F.size("vector") == width), width, min_cosine)
+                                           for width in widths])
     counts = found.where("src = dst").groupBy("src").agg((F.sum("partners") - 1).alias("n_links"))
     labels = connected_components(found.where("src <> dst").select("src", "dst"),
                                   classes.select(F.col("first_id").alias("node")))
@@ -219,8 +227,7 @@ def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col:
         classes.select("label", "key1", "key2", "first_id"), ["label", "key1", "key2"])
     with_links = members.join(linked.withColumnRenamed("label", "component_id"), members["first_id"] == F.col("node")).select(
         "vec_id", "n_links", "component_id")
-    alone = rows.where(~(sound & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
-                         & (F.size("vector") == width["width"])) | F.col("vec_id").isNull() | F.col("vector").isNull()).select(
+    alone = rows.where(~(sound & F.col("label").isNotNull() & F.col("vec_id").isNotNull())).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return with_links.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))
                                                     & F.col("vec_id").isNotNull())

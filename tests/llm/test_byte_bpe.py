@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import numpy as np
 
-from mercurio.llm.byte_bpe import ByteBpe, bpe_decode, bpe_encode, default_tokenizer_path
+from mercurio.llm.byte_bpe import UNCOMMON, ByteBpe, bpe_decode, bpe_encode, default_tokenizer_path
 
 BPE = ByteBpe(default_tokenizer_path())
 LIBRARY = Tokenizer.from_file(default_tokenizer_path())
@@ -41,3 +41,12 @@ def test_table_matches_the_library(spark):
 def test_broken_utf8_and_null_ids_decode(spark):
     df = spark.createDataFrame([([BPE.byte_ids[0xE2], BPE.byte_ids[0x41]],), (None,)], "ids array<int>")
     assert [r.decoded for r in bpe_decode(df).collect()] == ["�A", ""]
+
+
+def test_every_character_is_split_as_the_library_does():
+    """All code points beside a contraction, a letter, a digit and spaces."""
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}'s {c}1{c} {c}" for c in characters[at:at + 64]) for at in range(0, len(characters), 64)]
+    texts += [f"a{c}'s {c}1{c} {c}" for c in characters if not UNCOMMON.match(c)][::7]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in BPE.encode(texts)]
+    assert got == [e.ids for e in LIBRARY.encode_batch(texts, add_special_tokens=False)]
