@@ -1,4 +1,4 @@
-"""Counts of the terms of many texts at once, with each term as a 63-bit hash instead of a string."""
+"""Counts of the terms of many texts at once, with each term as a 63-bit hash, and samples of labelled texts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CHARS_AT_ONCE = 4_000_000
 
@@ -47,13 +49,25 @@ def count_terms(texts: list[str | None], split: Callable[[str], list[str]], deri
     derived = [derive(word) for word in words.dictionary.to_pylist()]
     hashes = np.array([xxhash.xxh64_intdigest(term) >> 1 for part in derived for term in part], np.int64)
     size = np.array([len(part) for part in derived], int)
-    row = np.repeat(np.arange(len(texts)), [len(part) for part in listed])
-    keys, counts = np.unique(row * max(1, len(size)) + words.indices.to_numpy(), return_counts=True)
-    row, word = np.divmod(keys, max(1, len(size)))
-    terms = hashes[ranges((np.cumsum(size) - size)[word], size[word])]
-    row, counts = np.repeat(row, size[word]), np.repeat(counts, size[word])
-    order = np.lexsort((terms, row))
-    row, terms, counts = row[order], terms[order], counts[order]
-    new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])])[:len(row)])
-    counts = np.add.reduceat(counts, new) if len(new) else counts
-    return TermCounts(np.searchsorted(row[new], np.arange(len(texts) + 1)), terms[new], counts)
+    known, place = np.unique(hashes, return_inverse=True)
+    word = words.indices.to_numpy()
+    row = np.repeat(np.repeat(np.arange(len(texts)), [len(part) for part in listed]), size[word])
+    held = place[ranges((np.cumsum(size) - size)[word], size[word])]
+    keys, counts = np.unique(row * max(1, len(known)) + held, return_counts=True)
+    row, held = np.divmod(keys, max(1, len(known)))
+    return TermCounts(np.searchsorted(row, np.arange(len(texts) + 1)), known[held], counts)
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """``(digest, doc_id, label, n, text)`` of at most ``size`` distinct texts with a label.
+
+    ``label`` is the mean over the ``n`` labelled rows of that text. The sample is the same however rows
+    are stored. Only ids and digests are joined and grouped; texts are read where they lie.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
+        "digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    known = labels.where(F.col(label).isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), (F.col(label) > 0).cast("double").alias("label"))
+    chosen = rows.select("doc_id", "digest").join(known, "doc_id").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"), F.count(F.lit(1)).alias("n")).orderBy("digest").limit(size)
+    return rows.join(F.broadcast(chosen), ["digest", "doc_id"]).select("digest", "doc_id", "label", "n", "text").dropDuplicates(["digest"])

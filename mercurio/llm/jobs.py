@@ -36,9 +36,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Model of the stored labels, with one document in three kept out of learning."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    learning = docs.select("doc_id", "text").where(~_in_fold(TOXICITY_FOLDS, TOXICITY_HELD_OUT))
-    return toxicity.learn_toxicity(learning.join(labels, "doc_id"))
+    labels = _table(spark, data_dir, "labels").where(~_in_fold(TOXICITY_FOLDS, TOXICITY_HELD_OUT))
+    return toxicity.learn_toxicity(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +51,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether its label was kept out of learning."""
     docs = _table(spark, data_dir, "documents")
     held_out = _in_fold(QUALITY_FOLDS, QUALITY_HELD_OUT)
-    labelled = docs.select("doc_id", "text").where(~held_out).join(_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
-    scored = text_quality.score_quality(docs, text_quality.learn_quality(docs, labelled))
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scored = text_quality.score_quality(docs, text_quality.learn_quality(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

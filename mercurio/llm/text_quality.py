@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercurio.llm.hashed_terms import TermCounts, count_terms, parts
+from mercurio.llm.hashed_terms import TermCounts, count_terms, parts, sample_labelled
 
 BUCKETS = 8_192
 EXAMPLES = 4_096
@@ -127,8 +127,8 @@ def leading_axes(rows: np.ndarray, count: int) -> np.ndarray:
     return axes
 
 
-def learn_quality(docs: DataFrame, labelled: DataFrame, examples: int | None = None) -> QualityModel:
-    """Fit on ``labelled``: ``doc_id``, ``text`` and ``quality`` (0 or 1); ``docs`` (``text``) give the IDF.
+def learn_quality(docs: DataFrame, labels: DataFrame, examples: int | None = None) -> QualityModel:
+    """Fit on ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs`` (``doc_id``, ``text``), which also give the IDF.
 
     At most ``examples`` distinct labelled texts are compared with (``EXAMPLES`` if None).
     """
@@ -138,14 +138,9 @@ def learn_quality(docs: DataFrame, labelled: DataFrame, examples: int | None = N
     texts[found["bucket"].to_numpy()] = found["texts"].to_numpy()
     weight = np.log((docs.count() + 2) / (texts + 1))
 
-    known = labelled.where(F.col("quality").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("quality") > 0).cast("double").alias("quality"))
-    digest = F.xxhash64("text").alias("digest")
-    chosen = known.groupBy(digest).agg(F.min("doc_id").alias("example"), F.avg("quality").alias("label")).orderBy(
-        "digest").limit(EXAMPLES if examples is None else examples)
-    texts_of = known.join(F.broadcast(chosen), (digest == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("example")))
-    rows = texts_of.select("digest", "label", "text").dropDuplicates(["digest"]).mapInArrow(
-        _list_buckets(weight), "digest long, label double, bucket array<int>, weight array<float>").toArrow().sort_by("digest")
+    sample = sample_labelled(docs, labels, "quality", EXAMPLES if examples is None else examples)
+    rows = sample.select("digest", "label", "text").mapInArrow(
+        _list_buckets(weight), "digest string, label double, bucket array<int>, weight array<float>").toArrow().sort_by("digest")
     vectors = np.zeros((len(rows), BUCKETS), np.float32)
     for i, (bucket, own) in enumerate(zip(rows["bucket"], rows["weight"])):
         np.add.at(vectors[i], bucket.values.to_numpy(), own.values.to_numpy())
