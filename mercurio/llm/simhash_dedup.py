@@ -161,5 +161,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its component, with all their columns."""
     kept = simhash_components(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = kept.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped.distinct(), docs[id_col] == F.col("__dropped"), "left_anti")
+    dropped = kept.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
