@@ -2,19 +2,10 @@
 
 A window ``row_number() OVER (PARTITION BY key ORDER BY value)`` sends every value of a
 key to one task; a key holding a third of all rows would then be sorted by a single
-core. Instead the answer is bracketed, and only the bracket is ever ranked:
-
-1. A mergeable quantile sketch (``percentile_approx``, combined map-side) gives each
-   key a value bracket around the target rank, about ``6 n / accuracy`` values wide.
-   Exact counts of the values below and inside the bracket are then taken.
-2. While a key's bracket still holds more than ``band_limit`` values, it is cut into
-   ``buckets`` equal-width value ranges and exact counts per range (a grouped count,
-   combined map-side) pick the range holding the target rank.
-3. The values of each remaining bracket are counted per distinct value and ranked with
-   a window, which now sees at most ``band_limit`` distinct values per key.
-
-Every count is exact, so the result is exact; a bracket that misses its rank (not
-expected from the sketch's error bound) is widened to the whole key.
+core. Here the values are first counted per distinct value (combined map-side) and the
+counts range-partitioned by key and value, so a frequent key lies in many partitions, in
+the order of its values. One total per key and partition tells which partition holds the
+wanted rank; only the counts of that partition are ranked. Every step is exact.
 """
 
 from __future__ import annotations
@@ -24,96 +15,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercurio.operators.current import bounded_broadcast, keep, materialize
-
-DEFAULT_ACCURACY = 10_000
-DEFAULT_BAND_LIMIT = 200_000
-DEFAULT_BUCKETS = 1_000
-MAX_ROUNDS = 12
-KEYS_BROADCAST_MAX_ROWS = 1_000_000
-
-
-def _in_band(lo: str = "_lo", hi: str = "_hi") -> F.Column:
-    v = F.col("_v")
-    return (F.col(lo).isNull() | (v >= F.col(lo))) & (F.col(hi).isNull() | (v <= F.col(hi)))
-
-
-def _band_counts(values: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact count of values below and inside each key's bracket."""
-    joined = values.join(bounded_broadcast(state.select(*keys, "_lo", "_hi"), KEYS_BROADCAST_MAX_ROWS), keys)
-    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-    return joined.groupBy(*keys).agg(F.count(F.when(below, 1)).alias("_below"),
-                                     F.count(F.when(_in_band(), 1)).alias("_band_n"))
+from mercurio.operators.current import materialize
 
 
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, fraction: float,
-                 accuracy: int = DEFAULT_ACCURACY, band_limit: int = DEFAULT_BAND_LIMIT,
-                 buckets: int = DEFAULT_BUCKETS, input_materialized: bool = False) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Per key: ``n`` (non-NULL values) and ``kth``, the ``ceil(fraction * n)``-th smallest value.
 
-    Ranks start at 1; ``fraction`` 0.5 gives the lower median. The values are read
-    several times, so they are written once first unless ``input_materialized`` says
-    ``df`` is already a written table.
+    Ranks start at 1; ``fraction`` 0.5 gives the lower median. Rows with a NULL key are left out.
+    ``partitions`` is the number of value ranges, by default that of the session's shuffles.
     """
     keys = list(keys)
-    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not input_materialized:
-        values = materialize(values)
-    margin = 3.0 / accuracy
-    lo_p, hi_p = max(0.0, fraction - margin), min(1.0, fraction + margin)
-    sketch = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", [lo_p, hi_p], accuracy).alias("_b"))
-    state = keep(sketch.select(
-        *keys, "n", F.greatest(F.ceil(F.col("n") * F.lit(fraction)), F.lit(1)).cast("long").alias("_r"),
-        F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")))
-    state = keep(state.join(_band_counts(values, state, keys), keys))
-    # A bracket that misses the target rank is widened to all of the key's values.
-    state = keep(state.select(
-        *keys, "n", "_r",
-        *[F.when((F.col("_below") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_band_n")), F.col(c))
-           .alias(c) for c in ("_lo", "_hi")],
-        F.when((F.col("_below") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_band_n")),
-               F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-        F.when((F.col("_below") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_band_n")),
-               F.col("_band_n")).otherwise(F.col("n")).alias("_band_n")))
-    for _ in range(MAX_ROUNDS):
-        wide = state.where(F.col("_band_n") > band_limit)
-        if wide.limit(1).count() == 0:
-            break
-        state = _narrow(values, state, wide, keys, buckets)
-    return _rank_in_band(values, state, keys)
-
-
-def _narrow(values: DataFrame, state: DataFrame, wide: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """One exact refinement round for keys whose bracket is still wide."""
-    bounds = values.join(bounded_broadcast(wide.select(*keys, "_lo", "_hi"), KEYS_BROADCAST_MAX_ROWS), keys) \
-        .where(_in_band()).groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    ranges = keep(wide.join(bounds, keys))
-    joined = values.join(bounded_broadcast(ranges, KEYS_BROADCAST_MAX_ROWS), keys).where(_in_band())
-    width = (F.col("_max") - F.col("_min")) / F.lit(buckets)
-    bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_min")) / width), F.lit(buckets - 1))) \
-        .otherwise(F.lit(0)).cast("long")
-    hist = joined.groupBy(*keys, bucket.alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-    w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.join(ranges.select(*keys, "n", "_r", "_below"), keys).withColumn("_cum", F.sum("_c").over(w))
-    hit = cum.where(F.col("_below") + F.col("_cum") >= F.col("_r")).groupBy(*keys).agg(
-        F.min(F.struct("_bucket", "_bmin", "_bmax", "_c", "_cum")).alias("_h"))
-    narrowed = hit.join(ranges.select(*keys, "n", "_r", "_below"), keys).select(
-        *keys, "n", "_r", F.col("_h._bmin").alias("_lo"), F.col("_h._bmax").alias("_hi"),
-        (F.col("_below") + F.col("_h._cum") - F.col("_h._c")).alias("_below"), F.col("_h._c").alias("_band_n"))
-    # A bucket holding a single distinct value cannot be narrowed further: it is the answer.
-    narrowed = narrowed.withColumn("_band_n", F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.col("_band_n"))) \
-        .withColumn("_below", F.when(F.col("_lo") == F.col("_hi"), F.col("_r") - 1).otherwise(F.col("_below")))
-    kept = state.join(wide.select(*keys), keys, "left_anti")
-    return materialize(kept.unionByName(narrowed))
-
-
-def _rank_in_band(values: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
-    """Rank the distinct values of each (now small) bracket and pick the target rank."""
-    joined = values.join(bounded_broadcast(state.select(*keys, "_lo", "_hi"), KEYS_BROADCAST_MAX_ROWS), keys)
-    hist = joined.where(_in_band()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.join(state.select(*keys, "n", "_r", "_below"), keys).withColumn("_cum", F.sum("_c").over(w))
-    return (cum.where(F.col("_below") + F.col("_cum") >= F.col("_r"))
-            .groupBy(*keys, "n").agg(F.min("_v").alias("kth")))
+    split = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_v")).dropna()
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # Written once, as a range partitioning computed again could cut elsewhere.
+    ranged = materialize(counts.repartitionByRange(split, *keys, "_v").withColumn("_part", F.spark_partition_id()))
+
+    up_to_here = (Window.unboundedPreceding, Window.currentRow)
+    of_key = Window.partitionBy(*keys)
+    totals = ranged.groupBy(*keys, "_part").agg(F.sum("_c").alias("_in_part")).select(
+        "*", F.sum("_in_part").over(of_key).alias("n"),
+        (F.sum("_in_part").over(of_key.orderBy("_part").rowsBetween(*up_to_here)) - F.col("_in_part")).alias("_before"))
+    rank = F.greatest(F.ceil(F.col("n") * F.lit(fraction)), F.lit(1)) - F.col("_before")
+    wanted = totals.select(*keys, "_part", "n", "_in_part", rank.alias("_rank")).where(
+        F.col("_rank").between(1, F.col("_in_part")))
+
+    in_part = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(*up_to_here)
+    ranked = ranged.join(wanted, [*keys, "_part"]).withColumn("_through", F.sum("_c").over(in_part))
+    return ranked.where((F.col("_through") >= F.col("_rank")) & (F.col("_through") - F.col("_c") < F.col("_rank"))).select(
+        *keys, "n", F.col("_v").alias("kth"))

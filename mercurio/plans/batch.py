@@ -53,9 +53,9 @@ def catalogue(as_of: dt.datetime) -> dict[str, Report]:
     }
 
 
-def write_csv_with_header(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header line, also when it has no rows."""
-    write_report(df, path, "csv")
+def write_csv_with_header(df: DataFrame, path: str) -> int:
+    """Write ``df`` as CSV with a header line, also when it has no rows; returns the row count."""
+    return write_report(df, path, "csv")
 
 
 def run_report_catalogue(spark: SparkSession, data_dir: str, out_dir: str,
@@ -71,11 +71,8 @@ def run_report_catalogue(spark: SparkSession, data_dir: str, out_dir: str,
     (clustered(by_month, "sale_month").write.partitionBy("sale_month").parquet(lines_path))
     lines = spark.read.parquet(lines_path).select(*LINE_COLUMNS)
     tables = {n: read_table(spark, data_dir, n) for n in ("stock_rows", "price_rows", "sheet_cells")}
-    summary = None
+    summary = []
     for name, report in catalogue(as_of).items():
         path = f"{out}/{name}"
-        write_csv_with_header(report(lines, tables), path)
-        written = spark.read.option("header", "true").csv(path).agg(F.count(F.lit(1)).alias("rows"))
-        part = written.select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+        summary.append((name, path, write_csv_with_header(report(lines, tables), path)))
+    return spark.createDataFrame(summary, "report string, path string, rows long")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mercurio.functions import (alnum_key, is_service, line_cost, margin_pct, month_name,
                                 month_start, nonempty, strip_ws, trimmed_key, unit_price,
                                 week_of_month)
-from mercurio.operators import bounded_broadcast, current_lines
+from mercurio.operators import current_lines
 from mercurio.operators.current import LINE_COLUMNS, clustered, materialize
 from mercurio.operators.order_stats import kth_smallest
 from mercurio.plans import sql
@@ -121,13 +121,14 @@ def unit_price_outliers(lines: DataFrame, min_lines: int = 5, factor: float = 3.
     the item's median unit price (the ceil(n/2)-th smallest), for items with at least
     ``min_lines`` lines and a positive median.
     """
-    # The narrow priced lines are read three times (bracket, counts, outliers): compute once.
+    # The narrow priced lines are read twice (medians, outliers): compute once.
     priced = materialize(keyed(real_sales(lines)).select(
         "source_file", "row_no", "item", "sold_at", unit_price().alias("unit_price")))
-    medians = kth_smallest(priced, ["item"], "unit_price", 0.5, input_materialized=True)
-    medians = medians.where((F.col("n") >= min_lines) & (F.col("kth") > 0)).select(
-        "item", F.col("kth").alias("median_price"))
-    joined = priced.join(bounded_broadcast(medians, 1_000_000), "item")
+    medians = kth_smallest(priced, ["item"], "unit_price", 0.5)
+    # As a written table its size in bytes decides how it is joined, and a frequent item can be split.
+    medians = materialize(medians.where((F.col("n") >= min_lines) & (F.col("kth") > 0)).select(
+        "item", F.col("kth").alias("median_price")))
+    joined = priced.join(medians, "item")
     far = (F.col("unit_price") > F.col("median_price") * factor) | \
           (F.col("unit_price") < F.col("median_price") / factor)
     return joined.where(far).select(

@@ -71,14 +71,13 @@ def test_unsold_and_unlisted_share_no_key_with_their_exclusions(spark, sf_dir):
 @given(st.lists(st.tuples(st.sampled_from(["h", "h", "h", "a", "b"]),
                           st.one_of(st.integers(-50, 50).map(float), st.floats(-1e6, 1e6))),
                 min_size=1, max_size=300),
-       st.sampled_from([0.01, 0.5, 0.9, 1.0]), st.sampled_from([2, 5, 1000]))
-def test_kth_smallest_equals_sorting(spark, rows, fraction, band_limit):
+       st.sampled_from([0.01, 0.5, 0.9, 1.0]), st.sampled_from([1, 3, 8]))
+def test_kth_smallest_equals_sorting(spark, rows, fraction, partitions):
     import math
 
     from mercurio.operators.order_stats import kth_smallest
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: (r.n, r.kth) for r in kth_smallest(df, ["k"], "v", fraction, accuracy=50,
-                                                    band_limit=band_limit, buckets=3).collect()}
+    got = {r.k: (r.n, r.kth) for r in kth_smallest(df, ["k"], "v", fraction, partitions).collect()}
     by_key = {}
     for k, v in rows:
         by_key.setdefault(k, []).append(v)

@@ -31,9 +31,8 @@ def test_kth_smallest_matches_brute_force_on_a_hot_key(spark):
     rows = [("hot", float(i % 97)) for i in range(20_000)] + [("hot", None)] * 50
     rows += [("a", 5.0), ("b", 2.0), ("b", 1.0), ("c", 3.0), ("c", 3.0), ("c", 1.0), ("c", 9.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    for fraction, band_limit in ((0.5, 200_000), (0.9, 50), (0.01, 10), (0.5, 3)):
-        got = {r.k: (r.n, r.kth) for r in kth_smallest(df, ["k"], "v", fraction, accuracy=100,
-                                                        band_limit=band_limit, buckets=7).collect()}
+    for fraction, partitions in ((0.5, None), (0.9, 50), (0.01, 10), (0.5, 3)):
+        got = {r.k: (r.n, r.kth) for r in kth_smallest(df, ["k"], "v", fraction, partitions).collect()}
         by_key = {}
         for k, v in rows:
             if v is not None:
