@@ -3,13 +3,16 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their form. They
 are also the seeds of a bootstrap: the one or two words before a seed are a lexical pattern.
 Patterns and the identifiers after them (strings with many digits, seeds included) form a graph
-that Spark scores in rounds. An identifier is trusted as far as its best pattern, seeds fully; a
-pattern is as good as the share of *all* its occurrences in the corpus that trusted identifiers
-follow. So ``phone:`` can become a good pattern and ``the`` cannot. Identifiers after a pattern
-of ``MIN_CONFIDENCE`` or more are reported with kind ``id``, whatever their form.
+that Spark scores in rounds, until no score moves by ``SETTLED``. An identifier is trusted as far
+as its best pattern, seeds fully; a pattern is as good as the share of *all* its occurrences in
+the corpus that trusted identifiers follow. So ``phone:`` can become a good pattern and ``the``
+cannot. Identifiers after a pattern of ``MIN_CONFIDENCE`` or more are reported with kind ``id``,
+whatever their form.
 
-A pattern must precede at least ``MIN_SUPPORT`` seeds and one in ``MOST_PATTERNS`` of them, so
-there are at most twice ``MOST_PATTERNS`` patterns at any size and they fit in every task.
+A pattern must precede at least ``MIN_SUPPORT`` seeds, in a corpus of any size. Patterns stay in
+Spark tables. Tasks that count their occurrences get a bit map of fixed size, which only lets
+through some patterns too many; a join removes those. Up to ``SHARED_PATTERNS`` learned patterns
+are sent to the tasks that search texts; more are joined with the words before each identifier.
 
 Null texts count as empty and have no spans. Rows that repeat are each returned; an empty table
 gives no rows. Spans are in characters (code points), the end exclusive. Spans of different
@@ -20,20 +23,24 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from mercurio.operators.current import discard, materialize
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "id"
 MIN_SUPPORT = 5
-MOST_PATTERNS = 5_000
 MIN_CONFIDENCE = 0.5
-ROUNDS = 3
+SETTLED = 0.01
+SHARED_PATTERNS = 200_000
+MAP_BITS = 1 << 23
 MIN_DIGITS = 5
 CONTEXT_CHARS = 80
 
@@ -136,51 +143,68 @@ def _graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["pattern", "instance", "seed", "matches"])
 
 
-def _occurrences(patterns: frozenset[str]):
-    """(pattern, n) over all texts, whatever follows the pattern."""
-    last_words = frozenset(p.rpartition(" ")[2] for p in patterns)
+def _bit_map(patterns: DataFrame) -> np.ndarray:
+    """``MAP_BITS`` flags, set at the checksum of every pattern; put together by Spark."""
+    place = F.crc32(F.col("pattern").cast("binary")) % MAP_BITS
+    words = patterns.select(F.floor(place / 32).alias("word"), F.expr("1L").alias("one"), (place % 32).cast("int").alias("bit"))
+    rows = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas()
+    flags = np.zeros(MAP_BITS // 32, "<u4")
+    flags[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return np.unpackbits(flags.view(np.uint8), bitorder="little")
 
+
+def _occurrences(shared):
+    """(pattern, n) over all texts, whatever follows, for patterns that the bit map lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        flags = np.unpackbits(shared.value)
+
+        def passes(pattern: str) -> bool:
+            return bool(flags[crc32(pattern.encode()) % MAP_BITS])
         for batch in batches:
+            found: Counter = Counter()
+            seen, last_words = set(), set()
             for value in batch.column(0):
                 words = _words(value.as_py() or "")
+                new = set(words) - seen
+                seen |= new
+                # Whatever precedes enough seeds as two words does so as its last word, too.
+                last_words.update(filter(passes, new))
                 for at in [i for i, w in enumerate(words) if w in last_words]:
-                    found.update(p for p in {words[at], " ".join(words[max(0, at - 1):at + 1])} if p in patterns)
-        yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["pattern", "n"])
+                    found.update({words[at], " ".join(words[max(0, at - 1):at + 1])})
+            kept = {p: n for p, n in found.items() if passes(p)}
+            yield pa.record_batch([pa.array(list(kept), pa.string()), pa.array(list(kept.values()), pa.int64())], ["pattern", "n"])
     return run
 
 
-def learn_patterns(docs: DataFrame, text_col: str = "text", min_confidence: float = MIN_CONFIDENCE) -> dict[str, float]:
-    """Patterns of at least ``min_confidence`` with their confidence, from all texts."""
+def learn_patterns(docs: DataFrame, text_col: str = "text", min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """``(pattern, score)`` of the patterns of at least ``min_confidence``, from all texts; a written table."""
+    spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("text"))
     edges = materialize(texts.mapInArrow(_graph, "pattern string, instance string, seed boolean, matches long").groupBy(
         "pattern", F.xxhash64("instance").alias("instance")).agg(F.max("seed").alias("seed"), F.sum("matches").alias("matches")))
-    support = edges.groupBy("pattern").agg(F.sum(F.when(F.col("seed"), F.col("matches"))).alias("support"))
-    # A seed has two patterns at most, so this floor bounds how many patterns can pass.
-    total = edges.where("seed").agg(F.sum("matches")).first()[0] or 0
-    floor = max(MIN_SUPPORT, total / (2 * MOST_PATTERNS))
-    frequent = frozenset(r["pattern"] for r in support.where(F.col("support") >= floor).collect())
-    if not frequent:
-        discard(edges)
-        return {}
-    counts = texts.mapInArrow(_occurrences(frequent), "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
-    counts = materialize(counts)
-    graph = materialize(edges.join(counts, "pattern"))
-    discard(edges)
+    frequent = materialize(edges.where("seed").groupBy("pattern").agg(F.sum("matches").alias("support"))
+                           .where(F.col("support") >= MIN_SUPPORT).select("pattern"))
+    shared = spark.sparkContext.broadcast(np.packbits(_bit_map(frequent)))
+    counts = texts.mapInArrow(_occurrences(shared), "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+    graph = materialize(edges.join(counts.join(frequent, "pattern", "left_semi"), "pattern"))
     share = F.least(F.lit(1.0), F.sum(F.col("matches") * F.col("trust")) / F.max("n"))
-    scores = graph.withColumn("trust", F.col("seed").cast("double")).groupBy("pattern").agg(share.alias("score"))
-    for _ in range(ROUNDS):
+    scores = materialize(graph.withColumn("trust", F.col("seed").cast("double")).groupBy("pattern").agg(share.alias("score")))
+    moved = 1.0
+    while moved >= SETTLED:  # scores only rise, and not above one
         trust = graph.join(scores, "pattern").groupBy("instance").agg(
             F.when(F.max("seed"), 1.0).otherwise(F.max("score")).alias("trust"))
-        scores = graph.join(trust, "instance").groupBy("pattern").agg(share.alias("score"))
-    learned = {r["pattern"]: r["score"] for r in scores.where(F.col("score") >= min_confidence).collect()}
-    discard(graph)
-    discard(counts)
+        better = materialize(graph.join(trust, "instance").groupBy("pattern").agg(share.alias("score")))
+        moved = better.join(scores.withColumnRenamed("score", "before"), "pattern").agg(
+            F.max(F.col("score") - F.col("before"))).first()[0] or 0.0
+        discard(scores)
+        scores = better
+    learned = materialize(scores.where(F.col("score") >= min_confidence))
+    for written in (edges, frequent, graph, scores):
+        discard(written)
     return learned
 
 
-def all_spans(text: str | None, patterns: dict[str, float]) -> list[Span]:
+def all_spans(text: str | None, patterns: Collection[str]) -> list[Span]:
     """Spans by form, then identifiers that a learned pattern precedes."""
     spans = form_spans(text)
     if text and patterns:
@@ -201,33 +225,67 @@ def _redact(text: str | None, spans: list[Span]) -> str | None:
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_CONTEXT = pa.struct([("pattern", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_SPANS, _CONTEXTS = (ArrayType(StructType().add(name, "string").add("start", "integer").add("end", "integer"))
+                     for name in ("kind", "pattern"))
 
 
-def _find(patterns: dict[str, float]):
+def _find(patterns: Collection[str]):
+    """Adds the spans of the text in the last column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [all_spans(t.as_py(), patterns) for t in batch.column(1)]
+            found = [all_spans(t.as_py(), patterns) for t in batch.column("text")]
             rows = [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found]
-            yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(_SPAN))], ["doc_id", "spans"])
+            yield pa.record_batch([batch.column("row"), batch.column("text"), pa.array(rows, pa.list_(_SPAN))],
+                                  ["row", "text", "spans"])
     return run
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the spans by form, and the patterns before every other identifier."""
+    for batch in _find(())(batches):
+        contexts = []
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            others = _identifiers(text or "", [(s["kind"], s["start"], s["end"]) for s in spans])
+            contexts.append([{"pattern": p, "start": a, "end": b} for a, b in others for p in _patterns_before(text, a)])
+        yield batch.append_column("contexts", pa.array(contexts, pa.list_(_CONTEXT)))
+
+
+def _with_spans(docs: DataFrame, row: Column, text_col: str, shared_patterns: int) -> DataFrame:
+    """``(row, text, spans)`` of every document."""
+    learned = learn_patterns(docs, text_col)
+    rows = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    form = StructType(list(rows.schema.fields)).add("spans", _SPANS)
+    some = learned.select("pattern").limit(shared_patterns + 1).collect()
+    if len(some) <= shared_patterns:
+        discard(learned)
+        return rows.mapInArrow(_find(frozenset(r["pattern"] for r in some)), form)
+    # Written once, so that the numbers of the rows are the same on both sides of the join.
+    marked = rows.mapInArrow(_find_contexts, StructType(list(form.fields)).add("contexts", _CONTEXTS))
+    marked = materialize(marked.withColumn("number", F.monotonically_increasing_id()))
+    found = (marked.select("number", F.inline("contexts")).join(learned, "pattern", "left_semi")
+             .groupBy("number").agg(F.array_sort(F.collect_set(F.struct(F.lit(FOUND).alias("kind"), "start", "end"))).alias("found")))
+    every = F.when(F.col("found").isNull(), F.col("spans")).otherwise(F.concat("spans", "found"))
+    return marked.join(found, "number", "left").select("row", "text", every.alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       shared_patterns: int = SHARED_PATTERNS) -> DataFrame:
     """``(doc_id, spans array<struct<kind, start, end>>)``: by kind (``KINDS``, then ``id``), then start."""
-    patterns = learn_patterns(docs, text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(_find(patterns), f"doc_id {id_type}, spans array<struct<kind:string,start:int,end:int>>")
+    return _with_spans(docs, F.col(id_col), text_col, shared_patterns).select(F.col("row").alias("doc_id"), "spans")
 
 
-def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with each span of personal data replaced by its kind, as in ``<EMAIL>``."""
-    patterns = learn_patterns(docs, text_col)
+def _redact_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        clean = [_redact(text, [(s["kind"], s["start"], s["end"]) for s in spans])
+                 for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
+        yield pa.record_batch([batch.column("row"), pa.array(clean, pa.string())], ["row", "text"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index(text_col)
-            texts = [t.as_py() for t in batch.column(at)]
-            clean = pa.array([_redact(t, all_spans(t, patterns)) for t in texts], pa.string())
-            yield batch.set_column(at, text_col, clean)
-    return docs.mapInArrow(run, docs.schema)
+
+def redact_personal_data(docs: DataFrame, text_col: str = "text", shared_patterns: int = SHARED_PATTERNS) -> DataFrame:
+    """``docs`` with each span of personal data replaced by its kind, as in ``<EMAIL>``."""
+    others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != text_col}
+    row = F.struct(F.lit(0).alias("none"), *[F.col(c).alias(name) for c, name in others.items()])
+    found = _with_spans(docs, row, text_col, shared_patterns)
+    clean = found.mapInArrow(_redact_rows, found.select("row", "text").schema)
+    return clean.select(*[F.col("row")[others[c]].alias(c) if c in others else F.col("text").alias(c) for c in docs.columns])
