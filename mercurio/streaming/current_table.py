@@ -30,7 +30,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from pyspark.sql.utils import AnalysisException
 
 from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS, materialize, overwrite_partitions, release_kept
+from mercurio.operators.current import LINE_COLUMNS, discard, materialize, overwrite_partitions, release_kept
 
 LINE_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("row_no", LongType()),
@@ -62,11 +62,12 @@ def _is_written(spark: SparkSession, folder: str) -> bool:
     return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
 
 
-def upsert_current_lines(batch: DataFrame, table_path: str, replaced_path: str) -> DataFrame:
+def upsert_current_lines(batch: DataFrame, table_path: str, replaced_path: str) -> tuple[DataFrame, DataFrame]:
     """Merge one batch of loaded lines into the current table; returns the touched rows.
 
-    The returned frame (read from written tables) holds the touched workbooks' rows from before
-    the merge and after it, for refreshers to find what changed. The rows from before are saved
+    These are the touched workbooks' rows from after the merge and from before it, for refreshers
+    to find what changed. Both are read from written tables; the caller discards the first when
+    the batch is done. The rows from before are saved
     in ``replaced_path``, a folder of this batch alone; when the batch is replayed they are taken
     from there, as the table may already hold the merged rows.
     """
@@ -83,7 +84,7 @@ def upsert_current_lines(batch: DataFrame, table_path: str, replaced_path: str)
     before = spark.read.schema(LINE_SCHEMA).parquet(replaced_path)
     merged = materialize(current_lines(before.unionByName(batch)).select(*LINE_COLUMNS))
     overwrite_partitions(merged, table_path, ["source_file"])
-    return merged.unionByName(before)
+    return merged, before
 
 
 def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path: str,
@@ -101,11 +102,14 @@ def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        merged = None
         try:
-            changed = upsert_current_lines(batch, table_path, f"{checkpoint_dir}/replaced_rows/{batch_id}")
+            merged, before = upsert_current_lines(batch, table_path, f"{checkpoint_dir}/replaced_rows/{batch_id}")
             for refresh in refreshers:
-                refresh(spark, table_path, changed, batch_id)
+                refresh(spark, table_path, merged.unionByName(before), batch_id)
         finally:
+            if merged is not None:
+                discard(merged)
             # Small sides persisted for this batch's joins are not needed by the next one.
             release_kept()
 

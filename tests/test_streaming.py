@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -16,8 +17,13 @@ def _line(row_no, day, city, seller, item, loaded_at):
             None, None, Decimal(2), Decimal(10), Decimal(1))
 
 
+def _written_tables(root):
+    return set(Path(root.removeprefix("file:")).glob("mercurio-*"))
+
+
 def test_restart_between_upsert_and_refresh_forgets_removed_rows(spark):
-    work = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    root = spark.sparkContext.getCheckpointDir()
+    work, tables_before = f"{root}/{uuid.uuid4().hex}", _written_tables(root)
     first, second = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 2)
     results = {
         "city": (derived.refresh_daily_net_by_city, derived.daily_net_by_city, derived.DAILY_NET_BY_CITY_COLUMNS),
@@ -50,3 +56,4 @@ def test_restart_between_upsert_and_refresh_forgets_removed_rows(spark):
         got = derived.read_result(spark, f"{work}/{key}", key, columns).collect()
         assert got == compute(current_lines(current)).select(*columns).collect()
         assert len(got) == 1
+    assert _written_tables(root) == tables_before  # finished batches leave no merged tables
