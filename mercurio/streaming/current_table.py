@@ -8,14 +8,13 @@ current-lines table:
 * each batch touches only the partitions of the workbooks it carries: their stored rows
   are unioned with the batch, the newest load per workbook is kept (an older load never
   replaces a newer one) and repeated rows collapse;
-* the merged rows are first written to a table in the checkpoint folder, then the
-  touched partitions are replaced from it with dynamic partition overwrite, so the write
-  never reads the files it is replacing.
+* the stored rows are first saved beside the stream's checkpoint, and the merge reads them
+  there, so the dynamic partition overwrite never reads the files it is replacing.
 
 The merge is idempotent: replaying a batch after a failure rewrites the same partitions
 with the same rows, and the stream's checkpoint makes a restart resume after the last
-committed batch. The rows that a batch replaces are first saved beside that checkpoint, so a
-replay still knows which results the removed rows belonged to. Refreshers run after each upsert to bring derived result tables up to
+committed batch. From the saved rows, a replay still knows which results the removed rows
+belonged to. Refreshers run after each upsert to bring derived result tables up to
 date for the rows the batch touched.
 """
 
@@ -30,7 +29,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from pyspark.sql.utils import AnalysisException
 
 from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS, discard, materialize, overwrite_partitions, release_kept
+from mercurio.operators.current import LINE_COLUMNS, overwrite_partitions, release_kept
 
 LINE_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("row_no", LongType()),
@@ -66,25 +65,24 @@ def upsert_current_lines(batch: DataFrame, table_path: str, replaced_path: str)
     """Merge one batch of loaded lines into the current table; returns the touched rows.
 
     These are the touched workbooks' rows from after the merge and from before it, for refreshers
-    to find what changed. Both are read from written tables; the caller discards the first when
-    the batch is done. The rows from before are saved
-    in ``replaced_path``, a folder of this batch alone; when the batch is replayed they are taken
+    to find what changed. Both are read from written tables. The rows from before are saved in
+    ``replaced_path``, a folder of this batch alone; when the batch is replayed they are taken
     from there, as the table may already hold the merged rows.
     """
     spark = batch.sparkSession
     batch = batch.select(*LINE_COLUMNS)
+    # A micro-batch carries a bounded number of workbooks; naming them lets the reads of
+    # the stored table prune to exactly their partitions.
+    touched = F.col("source_file").isin([r.source_file for r in batch.select("source_file").distinct().collect()])
     if not _is_written(spark, replaced_path):
-        # A micro-batch carries a bounded number of workbooks; naming them lets the read of
-        # the stored table prune to exactly their partitions.
-        touched = [r.source_file for r in batch.select("source_file").distinct().collect()]
         stored = read_current_table(spark, table_path)
-        before = batch.limit(0) if stored is None else stored.where(F.col("source_file").isin(touched))
+        before = batch.limit(0) if stored is None else stored.where(touched)
         # Appending to what an interrupted attempt left is safe: repeated rows collapse in the merge.
         before.write.mode("append").parquet(replaced_path)
     before = spark.read.schema(LINE_SCHEMA).parquet(replaced_path)
-    merged = materialize(current_lines(before.unionByName(batch)).select(*LINE_COLUMNS))
+    merged = current_lines(before.unionByName(batch)).select(*LINE_COLUMNS)
     overwrite_partitions(merged, table_path, ["source_file"])
-    return merged, before
+    return read_current_table(spark, table_path).where(touched), before
 
 
 def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path: str,
@@ -102,14 +100,11 @@ def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merged = None
         try:
             merged, before = upsert_current_lines(batch, table_path, f"{checkpoint_dir}/replaced_rows/{batch_id}")
             for refresh in refreshers:
                 refresh(spark, table_path, merged.unionByName(before), batch_id)
         finally:
-            if merged is not None:
-                discard(merged)
             # Small sides persisted for this batch's joins are not needed by the next one.
             release_kept()
 

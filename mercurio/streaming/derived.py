@@ -91,10 +91,11 @@ def refresh_daily_net_by_city(result_path: str, late_days: int = params.LATE_DAY
         touched = _affected_parts(changed, {"sale_month": month_of(), "city_bucket": _bucket(F.col("city"))})
         current = (_current(spark, table_path).withColumn("sale_month", month_of())
                    .withColumn("city_bucket", _bucket(F.col("city"))))
-        scope = current.join(bounded_broadcast(touched, AFFECTED_BROADCAST_MAX_ROWS), parts, "left_semi")
+        touched = bounded_broadcast(touched, AFFECTED_BROADCAST_MAX_ROWS)
+        scope = current.join(touched, parts, "left_semi")
         result = (daily_net_by_city(scope, late_days).withColumn("sale_month", month_of("sale_date"))
                   .withColumn("city_bucket", _bucket(F.col("city"))))
-        overwrite_partitions(_with_empty(result, touched, parts), result_path, parts)
+        overwrite_partitions(_with_markers(result, touched, parts), result_path, parts)
         if final_path:
             _publish_final_days(spark, table_path, changed, batch_id, final_path, late_days)
     return refresh
@@ -142,10 +143,11 @@ def refresh_seller_running_net(result_path: str):
         touched = _affected_parts(changed, {"sale_year": F.year("sold_at"), "seller_bucket": _bucket(F.col("seller"))})
         current = (_current(spark, table_path).withColumn("sale_year", F.year("sold_at"))
                    .withColumn("seller_bucket", _bucket(F.col("seller"))))
-        scope = current.join(bounded_broadcast(touched, AFFECTED_BROADCAST_MAX_ROWS), parts, "left_semi")
+        touched = bounded_broadcast(touched, AFFECTED_BROADCAST_MAX_ROWS)
+        scope = current.join(touched, parts, "left_semi")
         result = (seller_running_net(scope).withColumn("sale_year", F.year("sale_date"))
                   .withColumn("seller_bucket", _bucket(F.col("seller"))))
-        overwrite_partitions(_with_empty(result, touched, parts), result_path, parts)
+        overwrite_partitions(_with_markers(result, touched, parts), result_path, parts)
     return refresh
 
 
@@ -156,21 +158,21 @@ def _bucket(key: F.Column) -> F.Column:
 def refresh_last_price(result_path: str):
     """Refresher of the latest sale per item, partitioned by a hash bucket of the item key."""
     def refresh(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int) -> None:
-        buckets = _affected(changed, _bucket(nonempty(trimmed_key("item"))), "bucket")
+        buckets = bounded_broadcast(_affected(changed, _bucket(nonempty(trimmed_key("item"))), "bucket"), KEY_BUCKETS)
         current = _current(spark, table_path).withColumn("bucket", _bucket(nonempty(trimmed_key("item"))))
-        scope = current.join(F.broadcast(buckets), "bucket", "left_semi")
+        scope = current.join(buckets, "bucket", "left_semi")
         result = last_price_per_item(scope).withColumn("bucket", _bucket(F.col("item")))
-        overwrite_partitions(_with_empty(result, buckets, "bucket"), result_path, ["bucket"])
+        overwrite_partitions(_with_markers(result, buckets, "bucket"), result_path, ["bucket"])
     return refresh
 
 
-def _with_empty(result: DataFrame, parts: DataFrame, cols) -> DataFrame:
+def _with_markers(result: DataFrame, parts: DataFrame, cols) -> DataFrame:
     """Dynamic overwrite only replaces partitions that receive rows; a partition whose
-    rows all disappeared keeps its old files. Such partitions get one marker row, NULL
-    except for the partition columns, dropped again by :func:`read_result`."""
+    rows all disappeared would keep its old files. So every touched partition gets one marker
+    row, NULL except for the partition columns, dropped again by :func:`read_result`. Marking
+    only the empty ones would compute ``result`` a second time to find them."""
     cols = [cols] if isinstance(cols, str) else list(cols)
-    empty = parts.select(*cols).join(result.select(*cols).distinct(), cols, "left_anti")
-    markers = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in cols else F.col(f.name)
+    markers = parts.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in cols else F.col(f.name)
                              for f in result.schema.fields])
     return result.unionByName(markers)
 

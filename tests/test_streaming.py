@@ -57,3 +57,11 @@ def test_restart_between_upsert_and_refresh_forgets_removed_rows(spark):
         assert got == compute(current_lines(current)).select(*columns).collect()
         assert len(got) == 1
     assert _written_tables(root) == tables_before  # finished batches leave no merged tables
+
+
+def test_results_are_computed_once_per_batch(spark):
+    parts = spark.createDataFrame([(1,), (2,)], "bucket int")
+    result = spark.createDataFrame([("A1", 1), ("B2", 1)], "item string, bucket int").localCheckpoint()
+    marked = derived._with_markers(result, parts, "bucket")
+    assert sorted(marked.collect(), key=str) == sorted([("A1", 1), ("B2", 1), (None, 1), (None, 2)], key=str)
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
