@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
 import os
 import re
@@ -30,11 +31,9 @@ from pyspark.sql import functions as F
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_KNOWN_WORDS = 400_000
 WORDS_AT_ONCE = 50_000
-# The split rule of byte-level tokenizers: contractions, then letters, digits or other signs with
-# one space before them, then white space.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Characters whose class is the same in every Unicode version; with others, the tokenizers library splits.
-UNCOMMON = re.compile("[^\x00-\u024f\u2000-\u206f\u4e00-\u9fa5]")
+COMMON = "\x00-\u024f\u2000-\u206f\u4e00-\u9fa5"
+UNCOMMON = re.compile(f"[^{COMMON}]")
 
 _BITS = 20           # enough for the ids of any vocabulary
 _MASK = (1 << _BITS) - 1
@@ -54,6 +53,32 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def common_split() -> re.Pattern:
+    """The split rule of byte-level tokenizers for common characters, with their classes written out.
+
+    Letters, contractions, digits or other signs, all but contractions with one space before them,
+    then white space. Letters come first because most words begin with one; no other part does.
+    """
+    import regex
+
+    common = "".join(filter(re.compile(f"[{COMMON}]").match, map(chr, range(0x10000))))
+
+    def ranges(kind: str) -> str:
+        return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for found in regex.findall(f"{kind}+", common)
+                       for run in _consecutive(found))
+    letter, digit, space = map(ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{digit}]+| ?[^{space}{letter}{digit}]+|[{space}]+(?![^{space}])|[{space}]+")
+
+
+def _consecutive(letters: str) -> Iterator[str]:
+    """``letters``, in order, cut where a character between two neighbours is missing."""
+    start = 0
+    for at in range(1, len(letters) + 1):
+        if at == len(letters) or ord(letters[at]) != ord(letters[at - 1]) + 1:
+            yield letters[start:at]
+            start = at
+
+
 class ByteBpe:
     """Encoder and decoder for one tokenizer file."""
 
@@ -74,8 +99,9 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.token_bytes = {i: b"".join(value.get(c, c.encode()) for c in token) for token, i in vocabulary.items()}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
+        self.bytes_by_id = pa.array([self.token_bytes.get(i) for i in range(max(self.token_bytes) + 1)], pa.large_binary())
         self.path = path
-        self.split_common = regex.compile(SPLIT).findall
+        self.split_common = common_split().findall
         self.by_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
@@ -148,7 +174,7 @@ class ByteBpe:
                 else:
                     words += self.split(part)
             cut.append(words)
-        new = list({word for words in cut for word in words if word not in known})
+        new = list(set(itertools.chain.from_iterable(cut)).difference(known))
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at:at + WORDS_AT_ONCE]
             known.update(zip(some, self.merge_words(some)))
@@ -158,6 +184,16 @@ class ByteBpe:
         """The text of the ids; bytes that are not UTF-8 become replacement characters."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids (null: empty), as :meth:`decode` gives it."""
+        found = self.bytes_by_id.take(lists.flatten())
+        if found.null_count:
+            raise KeyError("an id is null or not in the vocabulary")
+        ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+        _, offsets, data = found.buffers()
+        places = np.frombuffer(offsets, np.int64)[found.offset:][ends].tolist()
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(places, places[1:])] if data else [""] * len(lists)
+
 
 @functools.cache
 def worker_bpe(path: str) -> ByteBpe:
@@ -187,8 +223,7 @@ def _decode(path: str):
         for whole in batches:
             for at in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
-                texts = [bpe.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in batch.column("ids")]
-                columns = [pa.array(texts, pa.string()) if name == "decoded" else batch.column(name)
+                columns = [pa.array(bpe.decode_all(batch.column("ids")), pa.string()) if name == "decoded" else batch.column(name)
                            for name in (*batch.schema.names, "decoded")]
                 yield pa.record_batch(columns, [*batch.schema.names, "decoded"])
     return run

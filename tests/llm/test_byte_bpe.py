@@ -5,6 +5,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from mercurio.llm.byte_bpe import UNCOMMON, ByteBpe, bpe_decode, bpe_encode, default_tokenizer_path
 
@@ -43,6 +45,14 @@ def test_broken_utf8_and_null_ids_decode(spark):
     assert [r.decoded for r in bpe_decode(df).collect()] == ["�A", ""]
 
 
+def test_lists_decode_together_as_one_by_one():
+    texts = pa.array([np.frombuffer(ids, "<i4") for ids in BPE.encode(ODD)] + [None, [BPE.byte_ids[0xE2]]], pa.list_(pa.int32()))
+    assert BPE.decode_all(texts) == [BPE.decode(ids.as_py() or ()) for ids in texts]
+    assert BPE.decode_all(texts.slice(3, 2)) == ODD[3:5]
+    with pytest.raises(KeyError):
+        BPE.decode_all(pa.array([[0, None]], pa.list_(pa.int32())))
+
+
 def test_every_character_is_split_as_the_library_does():
     """All code points beside a contraction, a letter, a digit and spaces."""
     characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
