@@ -15,8 +15,9 @@ def test_each_distinct_row_stays_once(spark, max_keys):
     assert len(got) == len(set(got)) and set(got) == set(ROWS)
 
 
-def test_lines_with_unique_keys_are_not_shuffled(spark):
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_lines_with_unique_keys_are_not_shuffled(spark, max_keys):
     lines = spark.createDataFrame(ROWS, "source_file string, row_no long, item string")
-    branches = each_line_once(lines)._jdf.queryExecution().optimizedPlan().children()
+    branches = each_line_once(lines, max_keys)._jdf.queryExecution().optimizedPlan().children()
     unique, repeated = (branches.apply(i).toString() for i in range(2))
     assert "Aggregate [source_file" in repeated and "Aggregate [source_file" not in unique
