@@ -251,22 +251,27 @@ def _find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.append_column("contexts", pa.array(contexts, pa.list_(_CONTEXT)))
 
 
-def _with_spans(docs: DataFrame, row: Column, text_col: str, shared_patterns: int) -> DataFrame:
-    """``(row, text, spans)`` of every document."""
+def _with_spans(docs: DataFrame, row: Column, text_col: str, shared_patterns: int, redact: bool = False) -> DataFrame:
+    """``(row, text, spans)`` of every document; with ``redact``, ``(row, text)`` with the spans replaced.
+
+    Spans are found and replaced in one pass, as a second one would keep another Python process for each task.
+    """
     learned = learn_patterns(docs, text_col)
     rows = docs.select(row.alias("row"), F.col(text_col).alias("text"))
     form = StructType(list(rows.schema.fields)).add("spans", _SPANS)
     some = learned.select("pattern").limit(shared_patterns + 1).collect()
     if len(some) <= shared_patterns:
         discard(learned)
-        return rows.mapInArrow(_find(frozenset(r["pattern"] for r in some)), form)
+        find = _find(frozenset(r["pattern"] for r in some))
+        return rows.mapInArrow(lambda batches: _redact_rows(find(batches)), rows.schema) if redact else rows.mapInArrow(find, form)
     # Written once, so that the numbers of the rows are the same on both sides of the join.
     marked = rows.mapInArrow(_find_contexts, StructType(list(form.fields)).add("contexts", _CONTEXTS))
     marked = materialize(marked.withColumn("number", F.monotonically_increasing_id()))
     found = (marked.select("number", F.inline("contexts")).join(learned, "pattern", "left_semi")
              .groupBy("number").agg(F.array_sort(F.collect_set(F.struct(F.lit(FOUND).alias("kind"), "start", "end"))).alias("found")))
     every = F.when(F.col("found").isNull(), F.col("spans")).otherwise(F.concat("spans", "found"))
-    return marked.join(found, "number", "left").select("row", "text", every.alias("spans"))
+    spans = marked.join(found, "number", "left").select("row", "text", every.alias("spans"))
+    return spans.mapInArrow(_redact_rows, rows.schema) if redact else spans
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -286,6 +291,5 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text", shared_pattern
     """``docs`` with each span of personal data replaced by its kind, as in ``<EMAIL>``."""
     others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != text_col}
     row = F.struct(F.lit(0).alias("none"), *[F.col(c).alias(name) for c, name in others.items()])
-    found = _with_spans(docs, row, text_col, shared_patterns)
-    clean = found.mapInArrow(_redact_rows, found.select("row", "text").schema)
+    clean = _with_spans(docs, row, text_col, shared_patterns, redact=True)
     return clean.select(*[F.col("row")[others[c]].alias(c) if c in others else F.col("text").alias(c) for c in docs.columns])

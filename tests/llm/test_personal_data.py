@@ -68,3 +68,11 @@ def test_a_rare_context_counts_in_a_large_corpus(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     last = pd.find_personal_data(df).where(f"doc_id = {len(texts) - 1}").first()
     assert [tuple(s) for s in last.spans] == [("id", 17, 26)]
+
+
+def test_redaction_takes_one_python_pass(spark):
+    # Made-up text.
+    docs = spark.createDataFrame([(1, "write to ana@example.com now"), (2, None)], "doc_id long, text string")
+    clean = pd.redact_personal_data(docs)
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(clean.collect()) == [(1, "write to <EMAIL> now"), (2, None)]
