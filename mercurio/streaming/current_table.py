@@ -28,8 +28,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
                                TimestampNTZType)
 from pyspark.sql.utils import AnalysisException
 
-from mercurio.operators import current_lines
-from mercurio.operators.current import LINE_COLUMNS, overwrite_partitions, release_kept
+from mercurio.operators.current import LINE_COLUMNS, each_line_once, latest_loads, release_kept, write_partitions
 
 LINE_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("row_no", LongType()),
@@ -73,15 +72,20 @@ def upsert_current_lines(batch: DataFrame, table_path: str, replaced_path: str)
     batch = batch.select(*LINE_COLUMNS)
     # A micro-batch carries a bounded number of workbooks; naming them lets the reads of
     # the stored table prune to exactly their partitions.
-    touched = F.col("source_file").isin([r.source_file for r in batch.select("source_file").distinct().collect()])
+    loads = latest_loads(batch).collect()
+    touched = F.col("source_file").isin([r.source_file for r in loads])
     if not _is_written(spark, replaced_path):
         stored = read_current_table(spark, table_path)
         before = batch.limit(0) if stored is None else stored.where(touched)
         # Appending to what an interrupted attempt left is safe: repeated rows collapse in the merge.
         before.write.mode("append").parquet(replaced_path)
     before = spark.read.schema(LINE_SCHEMA).parquet(replaced_path)
-    merged = current_lines(before.unionByName(batch)).select(*LINE_COLUMNS)
-    overwrite_partitions(merged, table_path, ["source_file"])
+    loads += latest_loads(before).collect()
+    newest = latest_loads(spark.createDataFrame(loads, "source_file string, loaded_at timestamp_ntz").coalesce(1))
+    current = before.unionByName(batch).join(F.broadcast(newest), ["source_file", "loaded_at"], "left_semi")
+    merged = each_line_once(current.select(*LINE_COLUMNS), copies_by=["source_file"])
+    # A landing file holds one load or a few, so its lines are written from where they are read.
+    write_partitions(merged, table_path, ["source_file"])
     return read_current_table(spark, table_path).where(touched), before
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from mercurio.operators import current_lines
-from mercurio.streaming import derived
+from mercurio.streaming import current_table, derived
 from mercurio.streaming.current_table import LINE_SCHEMA, read_current_table, start_current_lines_stream
 
 
@@ -65,3 +65,20 @@ def test_results_are_computed_once_per_batch(spark):
     marked = derived._with_markers(result, parts, "bucket")
     assert sorted(marked.collect(), key=str) == sorted([("A1", 1), ("B2", 1), (None, 1), (None, 2)], key=str)
     assert marked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
+
+
+def test_streamed_lines_are_written_from_where_they_are_read(spark, tmp_path, monkeypatch):
+    plans, write = [], current_table.write_partitions
+
+    def written(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().children())
+        write(df, *args)
+
+    monkeypatch.setattr(current_table, "write_partitions", written)
+    loaded = dt.datetime(2024, 4, 1)
+    rows = [_line(1, 1, "Cali", "Ana", "A1", loaded), _line(2, 2, "Pasto", "Luis", "B2", loaded)]
+    batch = spark.createDataFrame([*rows, rows[0]], LINE_SCHEMA)
+    merged, _ = current_table.upsert_current_lines(batch, f"{tmp_path}/current", f"{tmp_path}/replaced")
+    assert sorted(r.row_no for r in merged.collect()) == [1, 2]
+    *unique, copied = ["Rebalance" in plans[0].apply(i).toString() for i in range(plans[0].size())]
+    assert unique and not any(unique) and copied
