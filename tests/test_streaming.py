@@ -67,6 +67,24 @@ def test_results_are_computed_once_per_batch(spark):
     assert marked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
 
 
+def test_lines_are_read_again_only_for_touched_workbooks(spark, tmp_path):
+    lines = spark.createDataFrame([("a", 1, "Cali"), ("b", 1, "Cali"), ("b", 2, "Pasto")],
+                                  "source_file string, row_no long, city string")
+    current = f"{tmp_path}/current"
+    lines.write.partitionBy("source_file").parquet(current)
+    read = []
+
+    def share(frame):
+        read.append(frame.select("source_file"))
+        return frame.groupBy("source_file", "city").count()
+
+    for touched, expected in (("a", {"a", "b"}), ("b", {"b"})):  # nothing is stored before the first call
+        shares = derived._updated_shares(spark, current, lines.where(f"source_file = '{touched}'"),
+                                         f"{tmp_path}/result", share)
+        assert {r.source_file for r in read[-1].collect()} == expected
+        assert {(r.source_file, r.city) for r in shares.collect()} == {("a", "Cali"), ("b", "Cali"), ("b", "Pasto")}
+
+
 def test_streamed_lines_are_written_from_where_they_are_read(spark, tmp_path, monkeypatch):
     plans, write = [], current_table.write_partitions
 
