@@ -5,6 +5,9 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
+from mercurio.operators import current_lines
 from mercurio.plans import batch
 
 
@@ -37,3 +40,20 @@ def test_empty_parquet_report_keeps_its_schema(spark, tmp_path):
     write_report(df, path)
     back = spark.read.parquet(path)
     assert back.count() == 0 and back.dtypes == [("item", "string"), ("stock", "decimal(12,2)")]
+
+
+def test_lines_are_written_where_they_are_read(spark, small_dir, tmp_path):
+    stored = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
+    for name in ("stock_rows", "price_rows", "sheet_cells"):
+        os.symlink(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    halves = [stored.where(F.col("row_no") % 2 == n).coalesce(1) for n in (0, 1)]
+    for half in halves:
+        half.write.mode("append").parquet(f"{tmp_path}/invoice_lines.parquet")
+    batch.run_report_catalogue(spark, str(tmp_path), f"{tmp_path}/reports", dt.datetime(2025, 8, 15))
+    written = spark.read.parquet(f"{tmp_path}/reports/_current_lines")
+    assert written.count() == current_lines(stored).count()
+    unique = stored.groupBy("source_file", "row_no").count().where("count = 1")
+    # Each stored file holds every other line of all months; no written file mixes them.
+    mixed = (written.withColumn("file", F.input_file_name()).join(unique, ["source_file", "row_no"])
+             .groupBy("file").agg(F.count_distinct(F.col("row_no") % 2).alias("stored_files")))
+    assert {r.stored_files for r in mixed.collect()} == {1}
