@@ -41,8 +41,11 @@ LINE_SCHEMA = StructType([
     StructField("unit_cost", DecimalType(18, 4)),
 ])
 
+# What tells the current rows from others.
+LINE_KEYS = ("source_file", "row_no", "loaded_at")
+
 # A refresher gets the session, the current table's path, the rows the batch touched
-# before and after the merge (all columns) and the micro-batch id, and updates its own
+# before and after the merge and the micro-batch id, and updates its own
 # results.
 Refresher = Callable[[SparkSession, str, DataFrame, int], None]
 
@@ -66,40 +69,43 @@ def upsert_current_lines(batch: DataFrame, table_path: str, replaced_path: str)
     These are the touched workbooks' rows from after the merge and from before it, for refreshers
     to find what changed. Both are read from written tables. The rows from before are saved in
     ``replaced_path``, a folder of this batch alone; when the batch is replayed they are taken
-    from there, as the table may already hold the merged rows.
+    from there, as the table may already hold the merged rows. The table holds the columns of the batch.
     """
     spark = batch.sparkSession
-    batch = batch.select(*LINE_COLUMNS)
+    columns = batch.columns
     # A micro-batch carries a bounded number of workbooks; naming them lets the reads of
     # the stored table prune to exactly their partitions.
     loads = latest_loads(batch).collect()
     touched = F.col("source_file").isin([r.source_file for r in loads])
     if not _is_written(spark, replaced_path):
         stored = read_current_table(spark, table_path)
-        before = batch.limit(0) if stored is None else stored.where(touched)
+        before = batch.limit(0) if stored is None else stored.where(touched).select(*columns)
         # Appending to what an interrupted attempt left is safe: repeated rows collapse in the merge.
         before.write.mode("append").parquet(replaced_path)
-    before = spark.read.schema(LINE_SCHEMA).parquet(replaced_path)
+    before = spark.read.schema(batch.schema).parquet(replaced_path)
     loads += latest_loads(before).collect()
     newest = latest_loads(spark.createDataFrame(loads, "source_file string, loaded_at timestamp_ntz").coalesce(1))
     current = before.unionByName(batch).join(F.broadcast(newest), ["source_file", "loaded_at"], "left_semi")
-    merged = each_line_once(current.select(*LINE_COLUMNS), copies_by=["source_file"])
+    merged = each_line_once(current.select(*columns), copies_by=["source_file"])
     # A landing file holds one load or a few, so its lines are written from where they are read.
     write_partitions(merged, table_path, ["source_file"])
-    return read_current_table(spark, table_path).where(touched), before
+    return read_current_table(spark, table_path).where(touched).select(*columns), before
 
 
 def start_current_lines_stream(spark: SparkSession, landing_dir: str, table_path: str,
                                checkpoint_dir: str, refreshers: Sequence[Refresher] = (),
                                max_files_per_trigger: int = 1_000,
-                               available_now: bool = True):
+                               available_now: bool = True, columns: Sequence[str] = LINE_COLUMNS):
     """Start the stream that keeps ``table_path`` current; returns the StreamingQuery.
 
     Landing files are read in arrival order; ``max_files_per_trigger`` bounds a batch.
-    With ``available_now`` the query processes what has landed and stops.
+    With ``available_now`` the query processes what has landed and stops. A table that only serves
+    some results can be kept to the ``columns`` they need; ``LINE_KEYS`` must be among them.
     """
     stream = (spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(landing_dir))
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(landing_dir)
+              # Every pass over a micro-batch reads all columns selected here.
+              .select(*columns))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -25,7 +25,7 @@ from mercurio.functions.measures import sum_or_zero
 from mercurio.operators import bounded_broadcast, latest_per_key
 from mercurio.plans.pricing import real_sales
 from mercurio.operators.current import overwrite_partitions
-from mercurio.streaming.current_table import read_current_table
+from mercurio.streaming.current_table import LINE_KEYS, read_current_table
 
 KEY_BUCKETS = 64
 AFFECTED_BROADCAST_MAX_ROWS = 1_000_000
@@ -252,3 +252,8 @@ def read_result(spark: SparkSession, result_path: str, key: str, columns: list[s
 DAILY_NET_BY_CITY_COLUMNS = ["city", "sale_date", "net", "on_time_lines", "late_lines"]
 SELLER_RUNNING_NET_COLUMNS = ["seller", "sale_date", "net", "ytd_net"]
 LAST_PRICE_COLUMNS = ["item", "last_sold_at", "last_unit_price", "source_file", "row_no"]
+
+# Columns of the current lines that each result is computed from.
+DAILY_NET_BY_CITY_INPUT = (*LINE_KEYS, "sold_at", "city", "net")
+SELLER_RUNNING_NET_INPUT = (*LINE_KEYS, "sold_at", "seller", "net")
+LAST_PRICE_INPUT = (*LINE_KEYS, "sold_at", "item", "qty", "net")

@@ -100,3 +100,18 @@ def test_streamed_lines_are_written_from_where_they_are_read(spark, tmp_path, mo
     assert sorted(r.row_no for r in merged.collect()) == [1, 2]
     *unique, copied = ["Rebalance" in plans[0].apply(i).toString() for i in range(plans[0].size())]
     assert unique and not any(unique) and copied
+
+
+def test_table_for_one_result_keeps_only_the_columns_it_needs(spark):
+    work = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    load = dt.datetime(2024, 4, 1)
+    lines = spark.createDataFrame([_line(1, 1, "Cali", "Ana", "A1", load), _line(1, 1, "Cali", "Ana", "A1", load),
+                                   _line(2, 2, "Pasto", "Luis", "B2", load)], LINE_SCHEMA)
+    lines.coalesce(1).write.parquet(f"{work}/landing")
+    start_current_lines_stream(spark, f"{work}/landing", f"{work}/current", f"{work}/stream",
+                               [derived.refresh_daily_net_by_city(f"{work}/city")],
+                               columns=derived.DAILY_NET_BY_CITY_INPUT).awaitTermination()
+    assert set(spark.read.parquet(f"{work}/current").columns) == set(derived.DAILY_NET_BY_CITY_INPUT)
+    got = derived.read_result(spark, f"{work}/city", "city", derived.DAILY_NET_BY_CITY_COLUMNS)
+    assert sorted(got.collect()) == sorted(derived.daily_net_by_city(lines.distinct()).collect())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
