@@ -51,7 +51,10 @@ Refresher = Callable[[SparkSession, str, DataFrame, int], None]
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current-lines table with its columns in the usual order, or None if not written yet."""
+    """The current-lines table with its columns in the usual order, or None if not written yet.
+
+    Columns that the table was not kept for are NULL.
+    """
     try:
         return spark.read.schema(LINE_SCHEMA).parquet(table_path).select(*LINE_COLUMNS)
     except AnalysisException:
